@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship the UDF code with each task, so executors need not have this package
 # installed on their Python path.
@@ -35,13 +36,13 @@ def _normalize(form: str, s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition of each value."""
     return _normalize("NFC", s)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfd(s: pd.Series) -> pd.Series:
     """Unicode NFD decomposition of each value."""
     return _normalize("NFD", s)

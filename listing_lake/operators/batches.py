@@ -126,3 +126,83 @@ def duplicate_record_report(listings: DataFrame) -> DataFrame:
 def dedup_batch_records(listings: DataFrame) -> DataFrame:
     """Distinct rows over all columns (nulls equal, NaN equal to NaN)."""
     return listings.select(*LISTING_COLUMNS).distinct()
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view, used to test the
+# reports above against an independent engine.
+
+BATCH_PROFILE_SQL = """
+SELECT object_name, min(batch_ts) AS batch_ts, min(landed_at) AS landed_at,
+  count(*) AS rows,
+  count(*) FILTER (WHERE product_id IS NOT NULL) AS id_rows,
+  count(DISTINCT product_id) AS products,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND name IS NULL) AS null_name,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND brand_name IS NULL) AS null_brand,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND (price IS NULL OR price < 0)) AS bad_price,
+  count(*) FILTER (WHERE product_id IS NOT NULL
+                     AND (original_price IS NULL OR original_price < 0)) AS bad_original_price,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND rating_average IS NOT NULL
+                     AND NOT (rating_average BETWEEN 0 AND 5)) AS rating_out_of_range,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND available IS NULL) AS null_available,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND quantity_sold IS NULL) AS null_quantity_sold,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND review_count IS NULL) AS null_review_count
+FROM listings GROUP BY object_name
+"""
+
+PRICE_CONSISTENCY_FLAGS_SQL = """
+WITH c AS (
+  SELECT object_name,
+    CASE WHEN price >= 0 THEN price ELSE CAST(0 AS DOUBLE) END AS price,
+    CASE WHEN original_price >= 0 THEN original_price
+         WHEN price >= 0 THEN price ELSE CAST(0 AS DOUBLE) END AS original_price
+  FROM listings WHERE product_id IS NOT NULL)
+SELECT object_name, count(*) AS rows,
+  count(*) FILTER (WHERE NOT isnan(price) AND NOT isnan(original_price)
+                     AND original_price < price) AS original_below_price,
+  count(*) FILTER (WHERE price = 0) AS zero_price,
+  count(*) FILTER (WHERE price = 0 AND original_price = 0) AS zero_both
+FROM c GROUP BY object_name
+"""
+
+LATE_BATCH_REPORT_SQL = """
+WITH o AS (SELECT object_name, min(batch_ts) AS batch_ts, min(landed_at) AS landed_at
+           FROM listings GROUP BY object_name)
+SELECT a.object_name, a.batch_ts, a.landed_at,
+  CAST(floor((epoch_us(a.landed_at) - epoch_us(a.batch_ts)) / 1000000) AS BIGINT) AS delay_seconds,
+  floor((epoch_us(a.landed_at) - epoch_us(a.batch_ts)) / 1000000) > 86400 AS late,
+  EXISTS (SELECT 1 FROM o b WHERE b.batch_ts > a.batch_ts AND b.landed_at < a.landed_at)
+    AS out_of_order
+FROM o a
+"""
+
+AVAILABILITY_BY_BATCH_SQL = """
+SELECT object_name,
+  count(*) FILTER (WHERE product_id IS NOT NULL) AS id_rows,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND available = 1) AS in_stock,
+  CASE WHEN count(*) FILTER (WHERE product_id IS NOT NULL) > 0 THEN
+    CAST(count(*) FILTER (WHERE product_id IS NOT NULL AND available = 1) AS DOUBLE)
+    / count(*) FILTER (WHERE product_id IS NOT NULL) END AS in_stock_share,
+  count(*) FILTER (WHERE product_id IS NOT NULL
+                     AND (available IS NOT NULL OR quantity_sold IS NOT NULL)) = 0
+    AS fields_missing
+FROM listings GROUP BY object_name
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+WITH r AS (SELECT * FROM listings WHERE product_id IS NOT NULL),
+d AS (SELECT object_name, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM r) GROUP BY object_name),
+p AS (SELECT object_name, product_id, count(*) AS n FROM r GROUP BY ALL)
+SELECT r.object_name, r.rows, d.distinct_rows, r.rows - d.distinct_rows AS duplicate_rows,
+  q.repeated_products, q.max_rows_per_product
+FROM (SELECT object_name, count(*) AS rows FROM r GROUP BY object_name) r
+JOIN d USING (object_name)
+JOIN (SELECT object_name, count(*) FILTER (WHERE n > 1) AS repeated_products,
+             max(n) AS max_rows_per_product FROM p GROUP BY object_name) q USING (object_name)
+"""
+
+DEDUP_BATCH_RECORDS_SQL = """
+SELECT DISTINCT batch_ts, object_name, landed_at, slot, product_id, name, brand_name, price,
+  original_price, available, rating_average, review_count, quantity_sold
+FROM listings
+"""

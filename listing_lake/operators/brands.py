@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.text import brand_key, display_form
-from listing_lake.operators.current import cleaned_rows, latest_product_state
+from listing_lake.operators.current import LATEST_PRODUCT_STATE_SQL, cleaned_rows, latest_product_state
 
 UNKNOWN_KEY = "unknown"
 UNKNOWN_DISPLAY = "Unknown"
@@ -181,3 +181,56 @@ def brand_daily_summary(listings: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.avg(F.when(_valid_price(), F.col("price"))).alias("avg_price"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view.
+
+TOP_RATED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rating_average DESC, review_count DESC, product_id)
+         AS INTEGER) AS rank,
+  product_id, rating_average, review_count, brand_name
+FROM ({LATEST_PRODUCT_STATE_SQL})
+WHERE rating_average IS NOT NULL AND review_count >= 50
+ORDER BY rating_average DESC, review_count DESC, product_id LIMIT 100
+"""
+
+DISCOUNT_LEADERS_SQL = f"""
+WITH c AS (SELECT product_id, price, original_price,
+             CAST(100 AS DOUBLE) * (original_price - price) / original_price AS discount_pct
+           FROM ({LATEST_PRODUCT_STATE_SQL})
+           WHERE price > 0 AND original_price > price
+             AND NOT isnan(price) AND NOT isnan(original_price))
+SELECT CAST(row_number() OVER (ORDER BY discount_pct DESC, product_id) AS INTEGER) AS rank,
+  product_id, price, original_price, discount_pct
+FROM c ORDER BY discount_pct DESC, product_id LIMIT 100
+"""
+
+PRICE_BAND_DISTRIBUTION_SQL = f"""
+WITH b AS (SELECT CASE WHEN isnan(price) THEN 'nan' WHEN price = 0 THEN 'zero'
+    WHEN price < 100000 THEN 'under_100k' WHEN price < 200000 THEN '100k_200k'
+    WHEN price < 500000 THEN '200k_500k' WHEN price < 1000000 THEN '500k_1m'
+    ELSE '1m_plus' END AS band FROM ({LATEST_PRODUCT_STATE_SQL}))
+SELECT band, count(*) AS products,
+  CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM b) AS share
+FROM b GROUP BY band
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT CAST(floor(rating_average * 2) / 2 AS DOUBLE) AS bucket, count(*) AS products
+FROM ({LATEST_PRODUCT_STATE_SQL}) GROUP BY 1
+"""
+
+SPONSORED_SLOT_SHARE_SQL = """
+WITH p AS (SELECT product_id, count(*) AS slots, count(DISTINCT object_name) AS batches
+           FROM listings WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY slots DESC, product_id) AS INTEGER) AS rank,
+  product_id, slots, CAST(slots AS DOUBLE) / (SELECT sum(slots) FROM p) AS share, batches
+FROM p ORDER BY slots DESC, product_id LIMIT 50
+"""
+
+UNKNOWN_BRAND_SHARE_SQL = """
+SELECT CAST(timezone('UTC', batch_ts) AS DATE) AS batch_date, count(*) AS rows,
+  count(*) FILTER (WHERE brand_name IS NULL) AS missing_brand,
+  CAST(count(*) FILTER (WHERE brand_name IS NULL) AS DOUBLE) / count(*) AS share
+FROM listings WHERE product_id IS NOT NULL GROUP BY 1
+"""

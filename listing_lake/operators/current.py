@@ -180,3 +180,42 @@ def merge_catalog(state: DataFrame | None, rows: DataFrame) -> DataFrame:
         "last_seen",
         "batches_seen",
     ).select(*CATALOG_STATE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view.
+
+CLEANED_LISTINGS_SQL = """
+SELECT batch_ts, object_name, slot, product_id,
+  coalesce(name, 'Unknown') AS name,
+  coalesce(brand_name, 'Unknown') AS brand_name,
+  CASE WHEN price >= 0 THEN price ELSE CAST(0 AS DOUBLE) END AS price,
+  CASE WHEN original_price >= 0 THEN original_price
+       WHEN price >= 0 THEN price ELSE CAST(0 AS DOUBLE) END AS original_price,
+  CASE WHEN rating_average BETWEEN 0 AND 5 THEN rating_average END AS rating_average,
+  coalesce(review_count, 0) AS review_count,
+  coalesce(quantity_sold, 0) AS quantity_sold,
+  coalesce(available, 0) AS available
+FROM listings WHERE product_id IS NOT NULL
+"""
+
+ORDER_AFTER_BATCH_SQL = """object_name ASC NULLS LAST, slot ASC NULLS LAST,
+  review_count DESC NULLS LAST, quantity_sold DESC NULLS LAST, name ASC NULLS LAST,
+  brand_name ASC NULLS LAST, price ASC NULLS LAST, original_price ASC NULLS LAST,
+  rating_average ASC NULLS LAST, available ASC NULLS LAST"""
+
+LATEST_PRODUCT_STATE_SQL = f"""
+SELECT product_id, batch_ts, object_name, slot, name, brand_name, price, original_price,
+  rating_average, review_count, quantity_sold, available
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY batch_ts DESC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) AS rn
+      FROM ({CLEANED_LISTINGS_SQL}))
+WHERE rn = 1
+"""
+
+NEW_PRODUCT_LAUNCHES_SQL = f"""
+SELECT product_id, batch_ts AS first_seen, slot, brand_name, price, original_price
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY batch_ts ASC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) AS rn
+      FROM ({CLEANED_LISTINGS_SQL}))
+WHERE rn = 1
+"""

@@ -88,3 +88,20 @@ def enforce_quality(df: DataFrame) -> GateResult:
     if result.negative_price_rows > 0:
         raise QualityCheckError(NEGATIVE_PRICE, result.negative_price_rows)
     return result
+
+
+# Reference SQL (DuckDB dialect) of the per-object report over ``listings``.
+QUALITY_REPORT_BY_OBJECT_SQL = """
+WITH c AS (
+  SELECT object_name,
+    count(*) FILTER (WHERE product_id IS NULL) AS null_ids,
+    count(*) FILTER (WHERE price < 0 OR original_price < 0) AS negative_price_rows
+  FROM listings GROUP BY object_name)
+SELECT object_name,
+  CASE WHEN null_ids > 0 THEN 'null_product_id'
+       WHEN negative_price_rows > 0 THEN 'negative_price' ELSE 'passed' END AS failed_check,
+  CASE WHEN null_ids > 0 THEN null_ids
+       WHEN negative_price_rows > 0 THEN negative_price_rows ELSE 0 END AS violations,
+  null_ids, negative_price_rows
+FROM c
+"""

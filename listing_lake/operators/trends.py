@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import SECONDS_PER_DAY, month_start, seconds_between, utc_date, week_start
 from listing_lake.functions.text import brand_key
-from listing_lake.operators.current import CURRENT_COLUMNS, cleaned_rows, first_by, latest_product_state
+from listing_lake.operators.current import (
+    CLEANED_LISTINGS_SQL,
+    CURRENT_COLUMNS,
+    ORDER_AFTER_BATCH_SQL,
+    cleaned_rows,
+    first_by,
+    latest_product_state,
+)
 
 
 def _per_object(listings: DataFrame) -> DataFrame:
@@ -256,3 +263,89 @@ def brand_price_index(listings: DataFrame) -> DataFrame:
         F.col("median").alias("median_price"),
         (F.lit(100.0) * F.col("median") / base).alias("price_index"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view.
+
+def _utc_date_sql(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+DAILY_SALES_ESTIMATE_SQL = f"""
+WITH d AS (
+  SELECT product_id, {_utc_date_sql('batch_ts')} AS batch_date, max(quantity_sold) AS quantity_sold
+  FROM listings WHERE product_id IS NOT NULL AND quantity_sold IS NOT NULL GROUP BY ALL)
+SELECT product_id, batch_date, quantity_sold,
+  lag(batch_date) OVER w AS prev_date,
+  lag(quantity_sold) OVER w AS prev_quantity_sold,
+  CAST(quantity_sold AS BIGINT) - lag(quantity_sold) OVER w AS sold_since_prev,
+  CAST(datediff('day', lag(batch_date) OVER w, batch_date) AS INTEGER) AS days_since_prev
+FROM d WINDOW w AS (PARTITION BY product_id ORDER BY batch_date)
+"""
+
+SLOT_MOVEMENT_SQL = f"""
+WITH d AS (
+  SELECT product_id, {_utc_date_sql('batch_ts')} AS batch_date, min(slot) AS best_slot
+  FROM listings WHERE product_id IS NOT NULL AND slot IS NOT NULL GROUP BY ALL)
+SELECT product_id, batch_date, best_slot,
+  lag(best_slot) OVER w AS prev_best_slot,
+  lag(best_slot) OVER w - best_slot AS moved
+FROM d WINDOW w AS (PARTITION BY product_id ORDER BY batch_date)
+"""
+
+PRODUCT_CHURN_BY_DAY_SQL = f"""
+WITH p AS (SELECT DISTINCT product_id, {_utc_date_sql('batch_ts')} AS d
+           FROM listings WHERE product_id IS NOT NULL),
+ds AS (SELECT d, lag(d) OVER (ORDER BY d) AS pd FROM (SELECT DISTINCT d FROM p)),
+x AS (SELECT ds.d, ds.pd, count(*) AS products,
+        count(*) FILTER (WHERE q.product_id IS NULL) AS new_products,
+        count(q.product_id) AS kept_products
+      FROM ds JOIN p ON p.d = ds.d
+      LEFT JOIN p q ON q.product_id = p.product_id AND q.d = ds.pd
+      GROUP BY ds.d, ds.pd)
+SELECT x.d AS batch_date, x.products, x.new_products,
+  coalesce(y.products - x.kept_products, 0) AS dropped_products, x.kept_products
+FROM x LEFT JOIN x y ON y.d = x.pd
+"""
+
+STOCKOUT_STREAKS_SQL = """
+WITH o AS (
+  SELECT product_id, object_name, min(batch_ts) AS batch_ts, bool_or(available = 1) AS in_stock
+  FROM listings WHERE product_id IS NOT NULL AND available IS NOT NULL GROUP BY ALL),
+r AS (SELECT *,
+  row_number() OVER (PARTITION BY product_id ORDER BY batch_ts, object_name)
+  - row_number() OVER (PARTITION BY product_id, in_stock ORDER BY batch_ts, object_name) AS g
+  FROM o)
+SELECT product_id, min(batch_ts) AS start_ts, max(batch_ts) AS end_ts, count(*) AS batches
+FROM r WHERE NOT in_stock GROUP BY product_id, g
+"""
+
+REVIEW_VELOCITY_SQL = """
+WITH r AS (SELECT product_id, batch_ts, review_count FROM listings
+           WHERE product_id IS NOT NULL AND review_count >= 0),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY batch_ts ASC, review_count DESC) AS rn FROM r) WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY batch_ts DESC, review_count DESC) AS rn FROM r) WHERE rn = 1)
+SELECT f.product_id, f.review_count AS first_reviews, l.review_count AS last_reviews,
+  (epoch_us(l.batch_ts) - epoch_us(f.batch_ts)) / 1000000.0 / 86400 AS span_days,
+  CASE WHEN l.batch_ts <> f.batch_ts THEN (l.review_count - f.review_count)
+    / ((epoch_us(l.batch_ts) - epoch_us(f.batch_ts)) / 1000000.0 / 86400) END AS reviews_per_day
+FROM f JOIN l USING (product_id)
+"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH per_obj AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, object_name
+      ORDER BY batch_ts DESC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) AS rn
+    FROM ({CLEANED_LISTINGS_SQL})) WHERE rn = 1),
+ev AS (SELECT product_id, batch_ts, object_name,
+         lag(price) OVER w AS old_price, price AS new_price, lag(batch_ts) OVER w AS prev_ts
+       FROM per_obj WINDOW w AS (PARTITION BY product_id ORDER BY batch_ts, object_name)),
+ch AS (SELECT *, row_number() OVER (PARTITION BY product_id, batch_ts ORDER BY object_name DESC) AS k
+       FROM ev WHERE prev_ts IS NOT NULL AND old_price IS DISTINCT FROM new_price)
+SELECT product_id, batch_ts, old_price, new_price,
+  CASE WHEN old_price <> 0 AND NOT isnan(old_price)
+       THEN CAST(100 AS DOUBLE) * (new_price - old_price) / old_price END AS change_pct
+FROM ch WHERE k = 1
+"""
