@@ -7,19 +7,13 @@ token extraction) stays in JVM expressions.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Ship the UDF code with each task, so executors need not have this package
-# installed on their Python path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Unicode white space, as Python's str.split() understands it.
 _WS = r"(?U)\s+"
 _EDGE_WS = r"(?U)^\s+|\s+$"

@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import BRONZE_SCHEMA, LITERAL_FIELD_MAP
 from listing_lake.operators.current import CLEANED_LISTINGS_SQL
-from listing_lake.operators import batches, brands, clean, current, feed, gold, quality, responses, trends
+from listing_lake.operators import (
+    approx,
+    batches,
+    brands,
+    clean,
+    current,
+    feed,
+    gold,
+    identity,
+    quality,
+    responses,
+    titles,
+    trends,
+)
 from listing_lake.plans import jobs
 from listing_lake.session import work_dir
 from listing_lake.sources import catalog, tables
@@ -351,6 +364,47 @@ def run_brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     return trends.brand_price_index(tables.listings(spark, root))
 
 
+# ---------------------------------------------------------------------------
+# Titles, identity and approximate reports.
+
+# A shopper's search used by the registered search report.
+DEFAULT_SEARCH_TERM = "Giày chạy bộ"
+# Seed of the registered stratified sample.
+DEFAULT_SAMPLE_SEED = 20250701
+
+
+def run_name_keyword_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return titles.name_keyword_frequency(tables.listings(spark, root))
+
+
+def run_search_listings_by_term(spark: SparkSession, root: str) -> DataFrame:
+    return titles.search_listings_by_term(tables.listings(spark, root), DEFAULT_SEARCH_TERM)
+
+
+def run_near_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    return titles.near_duplicate_listings(tables.listings(spark, root))
+
+
+def run_resolve_product_identity(spark: SparkSession, root: str) -> DataFrame:
+    return identity.resolve_product_identity(tables.listings(spark, root))
+
+
+def run_approx_distinct_products_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_products_by_day(tables.listings(spark, root))
+
+
+def run_approx_price_quantiles_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_brand(tables.listings(spark, root))
+
+
+def run_approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_products(tables.listings(spark, root))
+
+
+def run_stratified_sample_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_sample_by_brand(tables.listings(spark, root), DEFAULT_SAMPLE_SEED)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the runs above that have one, over views
 # named after the tables.  They pin the same default parameters.
