@@ -42,6 +42,24 @@ def nfd(s: pd.Series) -> pd.Series:
     return _normalize("NFD", s)
 
 
+def _key(x):
+    if not isinstance(x, str):
+        return None
+    if not x.isascii():
+        x = unicodedata.normalize("NFC", x)
+    return " ".join(x.split()).lower()
+
+
+@F.pandas_udf(StringType())
+def _text_key(s: pd.Series) -> pd.Series:
+    return s.map(_key)
+
+
+@F.pandas_udf(StringType())
+def _brand_key(s: pd.Series) -> pd.Series:
+    return s.map(lambda x: _key(x) or "unknown")
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(c, _EDGE_WS, "")
@@ -53,15 +71,15 @@ def squeeze_ws(c: Column) -> Column:
 
 
 def text_key(c: Column) -> Column:
-    """NFC, trimmed, single-spaced and lower-cased form of a text."""
-    return F.lower(squeeze_ws(nfc(c)))
+    """NFC, trimmed, single-spaced and lower-cased form of a text.  One
+    Python pass per value, in Arrow batches."""
+    return _text_key(c)
 
 
 def brand_key(c: Column) -> Column:
     """Brand key: the text key of the raw brand, 'unknown' when the brand is
     null or empty."""
-    k = text_key(c)
-    return F.when(k.isNull() | (k == ""), F.lit("unknown")).otherwise(k)
+    return _brand_key(c)
 
 
 def display_form(c: Column) -> Column:

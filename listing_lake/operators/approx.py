@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import LISTINGS_SCHEMA
 from listing_lake.functions.text import brand_key
+from listing_lake.operators.brands import with_brand_key
 from listing_lake.operators.current import latest_product_state
 
 
@@ -114,9 +115,8 @@ def stratified_sample_by_brand(listings: DataFrame, seed: int, fraction: float =
     """A reproducible sample of about ``fraction`` of the listed rows of each
     brand, with at least one row per brand."""
     cols = LISTINGS_SCHEMA.fieldNames()
-    rows = listings.where(F.col("product_id").isNotNull()).select(
-        *cols, brand_key(F.col("brand_name")).alias("brand_key")
-    ).withColumn("_u", _unit_hash(seed, cols))
+    rows = with_brand_key(listings.where(F.col("product_id").isNotNull()).select(*cols))
+    rows = rows.withColumn("_u", _unit_hash(seed, cols))
     kept = rows.where(F.col("_u") < fraction)
     best = F.min(F.struct("_u", *[F.col(c) for c in SAMPLE_COLUMNS if c != "brand_key"]))
     per_brand = rows.groupBy("brand_key").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.text import brand_key, display_form
+from listing_lake.operators.computed import with_computed
 from listing_lake.operators.current import LATEST_PRODUCT_STATE_SQL, cleaned_rows, latest_product_state
 
 UNKNOWN_KEY = "unknown"
@@ -44,6 +45,19 @@ def brand_canonical_map(listings: DataFrame) -> DataFrame:
     )
 
 
+def with_brand_key(df: DataFrame, column: str = "brand_name") -> DataFrame:
+    """``df`` with the ``brand_key`` of its brand column.
+
+    The key is computed once per distinct spelling and joined back; the
+    table of spellings is small, and AQE picks the join from its real size.
+    A null brand and an empty one both map to 'unknown'.
+    """
+    raw = F.coalesce(F.col(column), F.lit(""))
+    spellings = df.select(raw.alias("_raw_brand")).distinct()
+    keys = with_computed(spellings, {"brand_key": brand_key(F.col("_raw_brand"))})
+    return df.withColumn("_raw_brand", raw).join(keys, "_raw_brand").drop("_raw_brand")
+
+
 def _valid_price():
     p = F.col("price")
     return (p > 0) & ~F.isnan(p)
@@ -172,9 +186,9 @@ def unknown_brand_share(listings: DataFrame) -> DataFrame:
 def brand_daily_summary(listings: DataFrame) -> DataFrame:
     """Per brand and crawl day: result slots, distinct products and the
     average valid selling price."""
-    rows = cleaned_rows(listings)
+    rows = with_brand_key(cleaned_rows(listings))
     return rows.groupBy(
-        brand_key(F.col("brand_name")).alias("brand_key"),
+        "brand_key",
         utc_date(F.col("batch_ts")).alias("batch_date"),
     ).agg(
         F.count(F.lit(1)).alias("slots"),

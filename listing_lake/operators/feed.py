@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions import json_values as jv
-from listing_lake.functions.schemas import BRONZE_FIELDS
+from listing_lake.functions.schemas import BRONZE_FIELDS, BRONZE_SCHEMA
 from listing_lake.functions.text import strip_ws
+from listing_lake.operators.computed import spread_for_parsing, with_computed
 
 # Lines that only frame the exported array.
 FRAMING_LINES = ("", "[", "]", "][")
@@ -53,11 +54,10 @@ def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``_text`` (normalized line), ``_rec`` (variant fields) and
     ``_is_record`` (complete JSON object) to a frame of lines."""
     text = normalized_line(F.col(line_col))
-    return (
-        df.withColumn("_text", text)
-        .withColumn("_rec", parse_record(F.col("_text")))
-        .withColumn("_is_record", F.coalesce(
-            is_complete_object(F.col("_text"), F.col("_rec")), F.lit(False)))
+    parsed = with_computed(spread_for_parsing(df), {"_text": text, "_rec": parse_record(text)})
+    return parsed.withColumn(
+        "_is_record",
+        F.coalesce(is_complete_object(F.col("_text"), F.col("_rec")), F.lit(False)),
     )
 
 
@@ -79,7 +79,9 @@ def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     parsed = with_parsed_line(lines.where(strip_ws(F.col("line")) != ""))
-    return parsed.select(*[F.col(c) for c in keep], *typed_fields())
+    return with_computed(parsed.select(*keep, "_rec", "_is_record"), {
+        f.name: c for f, c in zip(BRONZE_SCHEMA.fields, typed_fields())
+    }).select(*keep, *BRONZE_SCHEMA.fieldNames())
 
 
 def read_bronze_batch(feed_lines: DataFrame, object_name: str) -> DataFrame:

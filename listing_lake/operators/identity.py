@@ -16,20 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.text import brand_key, text_key
+from listing_lake.operators.computed import with_computed
 from listing_lake.session import shared_dir
 
 MAX_ROUNDS = 100
 
 
 def identity_links(listings: DataFrame) -> DataFrame:
-    """Distinct (product_id, link key) pairs from rows with a title."""
-    rows = listings.where(F.col("product_id").isNotNull()).select(
-        "product_id",
-        text_key(F.col("name")).alias("name_key"),
-        brand_key(F.col("brand_name")).alias("brand_key"),
+    """Distinct (product_id, link key) pairs from rows with a title.  Keys
+    are computed once per distinct (id, title, brand)."""
+    spellings = (
+        listings.where(F.col("product_id").isNotNull())
+        .select("product_id", "name", "brand_name")
+        .distinct()
+    )
+    keyed = with_computed(spellings, {
+        "name_key": text_key(F.col("name")),
+        "brand_key": brand_key(F.col("brand_name")),
+    })
+    keyed = keyed.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
+    return keyed.select("product_id", "name_key", "brand_key").distinct().select(
+        "product_id", F.struct("name_key", "brand_key").alias("link")
     )
-    rows = rows.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
-    return rows.select("product_id", F.struct("name_key", "brand_key").alias("link")).distinct()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -61,10 +69,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
 
 
 def resolve_product_identity(listings: DataFrame) -> DataFrame:
-    """Every product id with the smallest id of its group and the group size."""
+    """Every product id with the smallest id of its group and the group size.
+
+    Only keys shared by two or more ids can join ids, so labels propagate
+    over those links alone; every other id is its own group.
+    """
     nodes = listings.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    labels = connected_components(nodes, identity_links(listings))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    links = identity_links(listings)
+    shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1)
+    joining = links.join(shared.select("link"), "link")
+    linked = joining.select("product_id").distinct()
+    labels = connected_components(linked, joining)
+    all_labels = nodes.join(labels, "product_id", "left").select(
+        "product_id", F.coalesce(F.col("label"), F.col("product_id")).alias("label")
+    )
+    sizes = all_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return all_labels.join(sizes, "label").select(
         "product_id", F.col("label").alias("cluster_id"), "cluster_size"
     )

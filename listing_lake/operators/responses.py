@@ -16,7 +16,9 @@ from listing_lake.functions.schemas import (
     INTENDED_FIELD_MAP,
     PAGE_SIZE,
 )
-from listing_lake.functions.text import brand_key, text_key, strip_ws
+from listing_lake.functions.text import brand_key, strip_ws, text_key
+from listing_lake.operators.brands import with_brand_key
+from listing_lake.operators.computed import spread_for_parsing, with_computed
 
 _BODY_SCHEMA = "data variant, paging variant, _corrupt string"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -41,9 +43,8 @@ def body_is_object(body: Column, parsed: Column) -> Column:
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Adds ``_doc`` (parsed body) and ``parsed`` (complete JSON object)."""
-    return pages.withColumn("_doc", parse_body(F.col("body"))).withColumn(
-        "parsed", body_is_object(F.col("body"), F.col("_doc"))
-    )
+    parsed = with_computed(spread_for_parsing(pages), {"_doc": parse_body(F.col("body"))})
+    return parsed.withColumn("parsed", body_is_object(F.col("body"), F.col("_doc")))
 
 
 def _items(doc: Column) -> Column:
@@ -154,29 +155,24 @@ def crawl_records(pages: DataFrame, crawl_id: str) -> DataFrame:
     return extract_records(latest_pages(one)).drop("fetch_id", "item_index")
 
 
-def crawl_completeness(pages: DataFrame) -> DataFrame:
+def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per crawl: pages promised by paging, pages fetched, missing page
-    numbers and whether the crawl is complete."""
+    numbers and whether the crawl is complete.  Bodies are parsed once; the
+    page list of a crawl is bounded by its paging."""
     crawls = pages.select("crawl_id").distinct()
-    good = usable_fetches(pages, ["crawl_id", "page", "fetch_id"])
-    counted = page_counts(pages).join(good.select("fetch_id"), "fetch_id", "left_semi")
-    expected = counted.groupBy("crawl_id").agg(F.max("pages").alias("expected_pages"))
-    fetched = good.select("crawl_id", "page").distinct()
-    wanted = expected.select(
-        "crawl_id", F.explode(F.sequence(F.lit(1).cast("bigint"), "expected_pages")).alias("page")
-    )
-    missing = (
-        wanted.join(fetched, ["crawl_id", "page"], "left_anti")
-        .groupBy("crawl_id")
-        .agg(F.array_sort(F.collect_list("page")).alias("missing_pages"))
-    )
-    n_fetched = fetched.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("fetched_pages"))
-    out = (
-        crawls.join(expected, "crawl_id", "left")
-        .join(n_fetched, "crawl_id", "left")
-        .join(missing, "crawl_id", "left")
+    good = usable_fetches(pages, ["crawl_id", "page"])
+    total = F.coalesce(_paging_int(F.col("_doc"), "total"), F.lit(0).cast("bigint"))
+    promised = (F.floor(total / F.lit(page_size)) + 1).cast("bigint")
+    per_page = good.groupBy("crawl_id", "page").agg(F.max(promised).alias("pages"))
+    per_crawl = per_page.groupBy("crawl_id").agg(
+        F.max("pages").alias("expected_pages"),
+        F.count(F.lit(1)).alias("fetched_pages"),
+        F.collect_list("page").alias("_fetched"),
     )
-    missing_pages = F.coalesce(F.col("missing_pages"), F.array().cast("array<bigint>"))
+    wanted = F.sequence(F.lit(1).cast("bigint"), F.col("expected_pages"))
+    missing = F.array_sort(F.array_except(wanted, F.col("_fetched")))
+    out = crawls.join(per_crawl, "crawl_id", "left")
+    missing_pages = F.coalesce(missing, F.array().cast("array<bigint>"))
     return out.select(
         "crawl_id",
         "expected_pages",
@@ -254,8 +250,8 @@ def brand_share_of_search(pages: DataFrame) -> DataFrame:
     """Each brand's share of result slots per search term, over the chosen
     response of every crawled page."""
     chosen = latest_pages(pages).withColumn("term_key", text_key(F.col("search_term")))
-    records = extract_records(chosen, keep=("term_key",))
-    slots = records.groupBy("term_key", brand_key(F.col("brand_name")).alias("brand_key")).agg(
+    records = with_brand_key(extract_records(chosen, keep=("term_key",)))
+    slots = records.groupBy("term_key", "brand_key").agg(
         F.count(F.lit(1)).alias("slots")
     )
     totals = slots.groupBy("term_key").agg(F.sum("slots").alias("_term_slots"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import SECONDS_PER_DAY, month_start, seconds_between, utc_date, week_start
 from listing_lake.functions.text import brand_key
+from listing_lake.operators.brands import with_brand_key
 from listing_lake.operators.current import (
     CLEANED_LISTINGS_SQL,
     CURRENT_COLUMNS,
@@ -245,9 +246,9 @@ def exact_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
 def brand_price_index(listings: DataFrame) -> DataFrame:
     """Each brand's monthly median selling price, indexed to 100 in the
     brand's first month with data."""
-    rows = cleaned_rows(listings).where((F.col("price") > 0) & ~F.isnan("price"))
+    rows = with_brand_key(cleaned_rows(listings).where((F.col("price") > 0) & ~F.isnan("price")))
     rows = rows.select(
-        brand_key(F.col("brand_name")).alias("brand_key"),
+        "brand_key",
         month_start(utc_date(F.col("batch_ts"))).alias("month"),
         *CURRENT_COLUMNS,
     )
