@@ -28,6 +28,7 @@ from listing_lake.operators import (
     feed,
     gold,
     identity,
+    models,
     quality,
     responses,
     titles,
@@ -405,6 +406,26 @@ def run_stratified_sample_by_brand(spark: SparkSession, root: str) -> DataFrame:
     return approx.stratified_sample_by_brand(tables.listings(spark, root), DEFAULT_SAMPLE_SEED)
 
 
+# ---------------------------------------------------------------------------
+# Models.
+
+
+def run_rating_imputation_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.rating_imputation_model(tables.listings(spark, root))
+
+
+def run_sales_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
+    return models.sales_forecast_next_day(tables.listings(spark, root))
+
+
+def run_price_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.price_anomaly_scores(tables.listings(spark, root))
+
+
+def run_product_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_segments(tables.listings(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the runs above that have one, over views
 # named after the tables.  They pin the same default parameters.
