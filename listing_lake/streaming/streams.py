@@ -12,9 +12,9 @@ writes to a sink that tolerates replays:
   appended to an upsert log, and the current table is the first row per
   product of that log, so replaying a batch or receiving a late one gives
   the same table);
-* ``brand_counts_stream``    listings -> rows per brand and crawl day, with
-  a watermark that drops rows more than two days older than the newest
-  crawl time seen in earlier micro-batches;
+* ``brand_counts_stream``    listings -> rows per brand and crawl day in
+  streaming state, with a watermark that drops rows more than two days
+  older than the newest crawl time seen in earlier micro-batches;
 * ``price_point_stream``     listings -> per product and batch price
   points, from which price-drop alerts are read.
 
@@ -164,17 +164,58 @@ def read_current_state(spark: SparkSession, upsert_log: str) -> DataFrame:
 # Watermarked counts per brand and day.
 
 
+# Groups of one brand and crawl time are split this many ways, so a brand
+# that fills a third of a batch is counted by several tasks.
+BRAND_COUNT_SALT = 16
+
+_COUNT_OUTPUT = StructType(
+    [
+        StructField("brand_key", StringType()),
+        StructField("batch_us", LongType()),
+        StructField("salt", IntegerType()),
+        StructField("rows", LongType()),
+    ]
+)
+_COUNT_STATE = StructType([StructField("rows", LongType())])
+
+
+def _count_unless_late(key, batches, state):
+    """Counts a group's rows unless its crawl time is behind the watermark
+    (rows more than two days older than the newest crawl time seen in
+    earlier micro-batches); forgets the group once the watermark passes it."""
+    import pandas as pd
+
+    brand, batch_us, salt = key[0], int(key[1]), int(key[2])
+    if state.hasTimedOut:
+        state.remove()
+        return
+    arrived = int(sum(len(b) for b in batches))
+    if batch_us // 1000 < state.getCurrentWatermarkMs():
+        return
+    total = int(state.get[0] if state.exists else 0) + arrived
+    state.update((total,))
+    state.setTimeoutTimestamp(batch_us // 1000 + 1)
+    yield pd.DataFrame({"brand_key": [brand], "batch_us": [batch_us], "salt": [salt], "rows": [total]})
+
+
 def brand_counts_stream(
     listings: DataFrame, counts_log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Counts listed rows per brand and crawl time.  The watermark on the
-    crawl time drops rows that arrive more than two days behind the newest
-    crawl time of earlier micro-batches."""
-    rows = listings.where(F.col("product_id").isNotNull()).withWatermark(
-        "batch_ts", BRAND_COUNT_WATERMARK
+    """Counts listed rows per brand and crawl time in checkpointed streaming
+    state, with a two-day watermark on the crawl time.  Running totals of
+    the groups that changed are appended to ``counts_log``."""
+    rows = listings.withWatermark("batch_ts", BRAND_COUNT_WATERMARK).where(
+        F.col("product_id").isNotNull()
+    )
+    salt = F.pmod(F.xxhash64("object_name", "slot", "product_id"), F.lit(BRAND_COUNT_SALT))
+    keyed = rows.select(
+        brand_key(F.col("brand_name")).alias("brand_key"),
+        F.unix_micros("batch_ts").alias("batch_us"),
+        salt.cast("int").alias("salt"),
+        "batch_ts",
     )
-    counts = rows.groupBy(brand_key(F.col("brand_name")).alias("brand_key"), "batch_ts").agg(
-        F.count(F.lit(1)).alias("rows")
+    counts = keyed.groupBy("brand_key", "batch_us", "salt").applyInPandasWithState(
+        _count_unless_late, _COUNT_OUTPUT, _COUNT_STATE, "update", "EventTimeTimeout"
     )
     writer = (
         counts.writeStream.outputMode("update")
@@ -185,11 +226,12 @@ def brand_counts_stream(
 
 
 def read_brand_counts(spark: SparkSession, counts_log: str) -> DataFrame:
-    """Rows per brand and crawl day: the last count of every (brand, crawl
-    time) group in the log, summed per UTC day."""
+    """Rows per brand and crawl day: the last running total of every group
+    in the log, summed per UTC day."""
     log = spark.read.parquet(counts_log)
-    last = log.groupBy("brand_key", "batch_ts").agg(F.max("rows").alias("rows"))
-    return last.groupBy("brand_key", utc_date(F.col("batch_ts")).alias("batch_date")).agg(
+    last = log.groupBy("brand_key", "batch_us", "salt").agg(F.max("rows").alias("rows"))
+    day = F.date_from_unix_date(F.floor(F.col("batch_us") / F.lit(86_400_000_000)).cast("int"))
+    return last.groupBy("brand_key", day.alias("batch_date")).agg(
         F.sum("rows").cast("bigint").alias("rows")
     )
 
