@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.text import brand_key, display_form
 from listing_lake.operators.computed import with_computed
-from listing_lake.operators.current import LATEST_PRODUCT_STATE_SQL, cleaned_rows, latest_product_state
+from listing_lake.operators.current import (
+    CLEANED_LISTINGS_SQL,
+    LATEST_PRODUCT_STATE_SQL,
+    cleaned_rows,
+    latest_product_state,
+)
 
 UNKNOWN_KEY = "unknown"
 UNKNOWN_DISPLAY = "Unknown"
@@ -248,3 +253,53 @@ SELECT CAST(timezone('UTC', batch_ts) AS DATE) AS batch_date, count(*) AS rows,
   CAST(count(*) FILTER (WHERE brand_name IS NULL) AS DOUBLE) / count(*) AS share
 FROM listings WHERE product_id IS NOT NULL GROUP BY 1
 """
+
+
+def brand_key_sql(col: str) -> str:
+    """The brand key in DuckDB SQL (for brands that use plain spaces)."""
+    k = f"lower(regexp_replace(trim(nfc_normalize({col})), '\\s+', ' ', 'g'))"
+    return f"CASE WHEN {col} IS NULL OR {k} = '' THEN 'unknown' ELSE {k} END"
+
+
+_CURRENT_WITH_BRAND_SQL = f"""
+SELECT *, {brand_key_sql('brand_name')} AS brand_key FROM ({LATEST_PRODUCT_STATE_SQL})
+"""
+
+BRAND_SUMMARY_SQL = f"""
+SELECT brand_key, count(*) AS products,
+  avg(price) FILTER (WHERE price > 0 AND NOT isnan(price)) AS avg_price,
+  avg(rating_average) AS avg_rating,
+  CAST(sum(quantity_sold) AS BIGINT) AS total_sold,
+  CAST(count(*) FILTER (WHERE available = 1) AS DOUBLE) / count(*) AS in_stock_share
+FROM ({_CURRENT_WITH_BRAND_SQL}) GROUP BY brand_key
+"""
+
+TOP_SELLERS_PER_BRAND_SQL = f"""
+SELECT brand_key, CAST(rank AS INTEGER) AS rank, product_id, quantity_sold, name
+FROM (SELECT *, row_number() OVER (PARTITION BY brand_key
+        ORDER BY quantity_sold DESC, product_id) AS rank
+      FROM ({_CURRENT_WITH_BRAND_SQL}))
+WHERE rank <= 10
+"""
+
+BRAND_DAILY_SUMMARY_SQL = f"""
+SELECT {brand_key_sql('brand_name')} AS brand_key,
+  CAST(timezone('UTC', batch_ts) AS DATE) AS batch_date,
+  count(*) AS slots, count(DISTINCT product_id) AS products,
+  avg(price) FILTER (WHERE price > 0 AND NOT isnan(price)) AS avg_price
+FROM ({CLEANED_LISTINGS_SQL}) GROUP BY 1, 2
+"""
+
+BRAND_CANONICAL_MAP_SQL = f"""
+WITH raw AS (SELECT brand_name AS raw_brand,
+               count(*) FILTER (WHERE product_id IS NOT NULL) AS rows
+             FROM listings GROUP BY brand_name),
+k AS (SELECT raw_brand, {brand_key_sql('raw_brand')} AS brand_key,
+        trim(nfc_normalize(raw_brand)) AS form, rows FROM raw),
+f AS (SELECT brand_key, form, sum(rows) AS form_rows FROM k GROUP BY ALL),
+d AS (SELECT brand_key, first(form ORDER BY form_rows DESC, form ASC) AS display
+      FROM f GROUP BY brand_key)
+SELECT raw_brand, brand_key,
+  CASE WHEN brand_key = 'unknown' THEN 'Unknown' ELSE display END AS display_brand, rows
+FROM k JOIN d USING (brand_key)
+"""

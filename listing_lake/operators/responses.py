@@ -261,3 +261,71 @@ def brand_share_of_search(pages: DataFrame) -> DataFrame:
         "slots",
         (F.col("slots") / F.col("_term_slots")).alias("share"),
     )
+
+
+# Reference SQL (DuckDB dialect) over an ``api_pages`` view.
+
+_PARSED_PAGES_SQL = """
+SELECT *,
+  coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS parsed
+FROM api_pages
+"""
+
+
+def _paging_int_sql(key: str) -> str:
+    path = f"'$.paging.{key}'"
+    return (f"CASE WHEN parsed AND json_type(body, {path}) IN ('UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract(body, {path}) AS BIGINT) END")
+
+
+PARSE_RESPONSE_PAGES_SQL = f"""
+SELECT fetch_id, parsed,
+  CASE WHEN parsed AND json_type(body, '$.data') = 'ARRAY'
+       THEN CAST(json_array_length(body, '$.data') AS INTEGER) END AS n_items,
+  {_paging_int_sql('current_page')} AS current_page,
+  {_paging_int_sql('total')} AS total
+FROM ({_PARSED_PAGES_SQL})
+"""
+
+PAGE_COUNTS_SQL = f"""
+SELECT fetch_id, crawl_id, coalesce(current_page, 1) AS current_page,
+  coalesce(total, 0) AS total,
+  CAST(floor(coalesce(total, 0) / 40) + 1 AS BIGINT) AS pages
+FROM (SELECT fetch_id, crawl_id, {_paging_int_sql('current_page')} AS current_page,
+        {_paging_int_sql('total')} AS total
+      FROM ({_PARSED_PAGES_SQL}) WHERE parsed)
+"""
+
+PAGE_COUNT_PER_RESPONSE_SQL = f"""
+SELECT fetch_id, current_page, total, pages FROM ({PAGE_COUNTS_SQL})
+"""
+
+LATEST_RESPONSE_PER_PAGE_SQL = f"""
+SELECT crawl_id, page, max(fetch_id) AS fetch_id, arg_max(fetched_at, fetch_id) AS fetched_at
+FROM ({_PARSED_PAGES_SQL}) WHERE http_status = 200 AND parsed GROUP BY crawl_id, page
+"""
+
+FETCH_STATUS_SUMMARY_SQL = f"""
+WITH retried AS (
+  SELECT crawl_id, count(*) FILTER (WHERE n > 1) AS retried_pages
+  FROM (SELECT crawl_id, page, count(*) AS n FROM api_pages GROUP BY ALL) GROUP BY crawl_id)
+SELECT p.crawl_id, p.http_status, count(*) AS fetches, count(DISTINCT p.page) AS pages,
+  any_value(r.retried_pages) AS retried_pages,
+  count(*) FILTER (WHERE p.http_status = 200 AND p.body IS NOT NULL AND NOT p.parsed) AS truncated
+FROM ({_PARSED_PAGES_SQL}) p JOIN retried r USING (crawl_id)
+GROUP BY p.crawl_id, p.http_status
+"""
+
+CRAWL_COMPLETENESS_SQL = f"""
+WITH good AS (SELECT c.crawl_id, p.page, c.pages FROM ({PAGE_COUNTS_SQL}) c
+              JOIN api_pages p USING (fetch_id) WHERE p.http_status = 200),
+e AS (SELECT crawl_id, max(pages) AS expected_pages, count(DISTINCT page) AS fetched_pages,
+        list(DISTINCT page) AS fetched FROM good GROUP BY crawl_id)
+SELECT c.crawl_id, e.expected_pages, coalesce(e.fetched_pages, 0) AS fetched_pages,
+  coalesce(list_sort(list_filter(range(1, e.expected_pages + 1),
+                                 lambda x: NOT list_contains(e.fetched, x))), []) AS missing_pages,
+  e.expected_pages IS NOT NULL
+    AND len(list_filter(range(1, e.expected_pages + 1), lambda x: NOT list_contains(e.fetched, x))) = 0
+    AS complete
+FROM (SELECT DISTINCT crawl_id FROM api_pages) c LEFT JOIN e USING (crawl_id)
+"""

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import SECONDS_PER_DAY, month_start, seconds_between, utc_date, week_start
 from listing_lake.functions.text import brand_key
-from listing_lake.operators.brands import with_brand_key
+from listing_lake.operators.brands import brand_key_sql, with_brand_key
 from listing_lake.operators.current import (
     CLEANED_LISTINGS_SQL,
     CURRENT_COLUMNS,
+    LATEST_PRODUCT_STATE_SQL,
     ORDER_AFTER_BATCH_SQL,
     cleaned_rows,
     first_by,
@@ -350,3 +351,50 @@ SELECT product_id, batch_ts, old_price, new_price,
        THEN CAST(100 AS DOUBLE) * (new_price - old_price) / old_price END AS change_pct
 FROM ch WHERE k = 1
 """
+
+PRICE_HISTORY_SCD2_SQL = f"""
+WITH per_obj AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, object_name
+      ORDER BY batch_ts DESC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) AS rn
+    FROM ({CLEANED_LISTINGS_SQL})) WHERE rn = 1),
+s AS (SELECT product_id, batch_ts, object_name, price, original_price,
+        lag(batch_ts) OVER w IS NULL
+        OR price IS DISTINCT FROM lag(price) OVER w
+        OR original_price IS DISTINCT FROM lag(original_price) OVER w AS changed
+      FROM per_obj WINDOW w AS (PARTITION BY product_id ORDER BY batch_ts, object_name)),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, batch_ts
+        ORDER BY object_name DESC) AS k FROM s WHERE changed) WHERE k = 1)
+SELECT product_id, batch_ts AS valid_from,
+  lead(batch_ts) OVER (PARTITION BY product_id ORDER BY batch_ts) AS valid_to,
+  price, original_price,
+  lead(batch_ts) OVER (PARTITION BY product_id ORDER BY batch_ts) IS NULL AS is_current
+FROM st
+"""
+
+BRAND_PRICE_INDEX_SQL = f"""
+WITH r AS (SELECT *, {brand_key_sql('brand_name')} AS brand_key,
+             CAST(date_trunc('month', {_utc_date_sql('batch_ts')}) AS DATE) AS month
+           FROM ({CLEANED_LISTINGS_SQL}) WHERE price > 0 AND NOT isnan(price)),
+p AS (SELECT brand_key, month, product_id, price FROM (
+        SELECT *, row_number() OVER (PARTITION BY brand_key, month, product_id
+          ORDER BY batch_ts DESC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) AS rn FROM r)
+      WHERE rn = 1),
+m AS (SELECT brand_key, month, count(*) AS products, median(price) AS median_price
+      FROM p GROUP BY ALL)
+SELECT brand_key, month, products, median_price,
+  CAST(100 AS DOUBLE) * median_price
+    / first(median_price) OVER (PARTITION BY brand_key ORDER BY month) AS price_index
+FROM m
+"""
+
+WEEKLY_BRAND_SALES_TREND_SQL = f"""
+WITH d AS ({DAILY_SALES_ESTIMATE_SQL}),
+b AS (SELECT product_id, {brand_key_sql('brand_name')} AS brand_key
+      FROM ({LATEST_PRODUCT_STATE_SQL})),
+w AS (SELECT b.brand_key, CAST(date_trunc('week', d.batch_date) AS DATE) AS week_start,
+        CAST(sum(d.sold_since_prev) AS BIGINT) AS units
+      FROM d JOIN b USING (product_id) WHERE d.sold_since_prev > 0 GROUP BY ALL)
+SELECT w.brand_key, w.week_start, w.units, p.units AS prev_units,
+  CAST(100 AS DOUBLE) * (w.units - p.units) / p.units AS change_pct
+FROM w LEFT JOIN w p ON p.brand_key = w.brand_key AND p.week_start + 7 = w.week_start
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import BRONZE_SCHEMA, LITERAL_FIELD_MAP
 from listing_lake.operators.current import CLEANED_LISTINGS_SQL
+from listing_lake.operators.responses import PAGE_COUNTS_SQL
 from listing_lake.operators import (
     approx,
     batches,
@@ -457,3 +458,9 @@ SELECT object_name, batch_ts, product_id, name, brand_name, price, original_pric
   CAST(timezone('UTC', batch_ts) AS DATE) AS ingestion_date
 FROM ({CLEANED_LISTINGS_SQL})
 """
+
+NEXT_PAGE_REQUESTS_SQL = f"""
+SELECT fetch_id, crawl_id, current_page + 1 AS next_page,
+  '{SEARCH_URL_PREFIX}' || CAST(current_page + 1 AS VARCHAR) AS url
+FROM ({PAGE_COUNTS_SQL}) WHERE current_page < pages
+"""

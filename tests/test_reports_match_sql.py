@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from listing_lake.operators import batches, brands, current, quality, trends
+from listing_lake.operators import batches, brands, current, quality, responses, trends
 from listing_lake.plans import runs
 from tests.compare import assert_same_rows
 
@@ -34,6 +34,19 @@ CASES = {
     "rating_distribution": (runs.run_rating_distribution, brands.RATING_DISTRIBUTION_SQL),
     "sponsored_slot_share": (runs.run_sponsored_slot_share, brands.SPONSORED_SLOT_SHARE_SQL),
     "unknown_brand_share": (runs.run_unknown_brand_share, brands.UNKNOWN_BRAND_SHARE_SQL),
+    "price_history_scd2": (runs.run_price_history_scd2, trends.PRICE_HISTORY_SCD2_SQL),
+    "brand_price_index": (runs.run_brand_price_index, trends.BRAND_PRICE_INDEX_SQL),
+    "weekly_brand_sales_trend": (runs.run_weekly_brand_sales_trend, trends.WEEKLY_BRAND_SALES_TREND_SQL),
+    "brand_summary": (runs.run_brand_summary, brands.BRAND_SUMMARY_SQL),
+    "top_sellers_per_brand": (runs.run_top_sellers_per_brand, brands.TOP_SELLERS_PER_BRAND_SQL),
+    "brand_daily_summary": (runs.run_brand_daily_summary, brands.BRAND_DAILY_SUMMARY_SQL),
+    "brand_canonical_map": (runs.run_brand_canonical_map, brands.BRAND_CANONICAL_MAP_SQL),
+    "parse_response_pages": (runs.run_parse_response_pages, responses.PARSE_RESPONSE_PAGES_SQL),
+    "page_count_per_response": (runs.run_page_count_per_response, responses.PAGE_COUNT_PER_RESPONSE_SQL),
+    "next_page_requests": (runs.run_next_page_requests, runs.NEXT_PAGE_REQUESTS_SQL),
+    "latest_response_per_page": (runs.run_latest_response_per_page, responses.LATEST_RESPONSE_PER_PAGE_SQL),
+    "fetch_status_summary": (runs.run_fetch_status_summary, responses.FETCH_STATUS_SUMMARY_SQL),
+    "crawl_completeness": (runs.run_crawl_completeness, responses.CRAWL_COMPLETENESS_SQL),
 }
 
 
