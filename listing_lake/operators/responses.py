@@ -329,3 +329,48 @@ SELECT c.crawl_id, e.expected_pages, coalesce(e.fetched_pages, 0) AS fetched_pag
     AS complete
 FROM (SELECT DISTINCT crawl_id FROM api_pages) c LEFT JOIN e USING (crawl_id)
 """
+
+
+def _typed_item_sql(path: str, kind: str) -> str:
+    """One bronze field of ``item`` typed by the bronze rules, in DuckDB SQL."""
+    t = f"json_type(item, '{path}')"
+    v = f"json_extract(item, '{path}')"
+    s = f"json_extract_string(item, '{path}')"
+    if kind == "text":
+        return f"CASE WHEN {t} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN {s} END"
+    if kind == "double":
+        return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST({v} AS DOUBLE) "
+                f"WHEN {t} = 'VARCHAR' AND {s} = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
+    return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({v} AS INTEGER) END"
+
+
+def extract_records_sql(paths: dict[str, str]) -> str:
+    """Reference SQL of :func:`extract_records` for DuckDB JSON paths."""
+    fields = ",\n  ".join(
+        f"{_typed_item_sql(paths[name], kind)} AS {name}" for name, kind in BRONZE_FIELDS
+    )
+    return f"""
+WITH p AS (SELECT fetch_id, body FROM ({_PARSED_PAGES_SQL})
+           WHERE parsed AND json_type(body, '$.data') = 'ARRAY'),
+i AS (SELECT fetch_id, body, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS item_index FROM p),
+items AS (SELECT fetch_id, CAST(item_index AS INTEGER) AS item_index,
+            json_extract(body, '$.data[' || item_index || ']') AS item FROM i)
+SELECT fetch_id, item_index,
+  {fields}
+FROM items
+"""
+
+
+# DuckDB JSON paths of the two field maps.
+INTENDED_PATHS_SQL = {
+    "product_id": "$.id", "name": "$.name", "brand_name": "$.brand_name", "price": "$.price",
+    "original_price": "$.original_price", "available": "$.availability",
+    "rating_average": "$.rating_average", "review_count": "$.review_count",
+    "quantity_sold": "$.quantity_sold.value",
+}
+LITERAL_PATHS_SQL = dict(
+    INTENDED_PATHS_SQL, available='$."availability "', quantity_sold='$."quantity_sold.value"'
+)
+
+EXTRACT_LISTING_RECORDS_SQL = extract_records_sql(INTENDED_PATHS_SQL)
+EXTRACT_RECORDS_LITERAL_KEYS_SQL = extract_records_sql(LITERAL_PATHS_SQL)

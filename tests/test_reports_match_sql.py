@@ -47,6 +47,9 @@ CASES = {
     "latest_response_per_page": (runs.run_latest_response_per_page, responses.LATEST_RESPONSE_PER_PAGE_SQL),
     "fetch_status_summary": (runs.run_fetch_status_summary, responses.FETCH_STATUS_SUMMARY_SQL),
     "crawl_completeness": (runs.run_crawl_completeness, responses.CRAWL_COMPLETENESS_SQL),
+    "extract_listing_records": (runs.run_extract_listing_records, responses.EXTRACT_LISTING_RECORDS_SQL),
+    "extract_records_literal_keys": (
+        runs.run_extract_records_literal_keys, responses.EXTRACT_RECORDS_LITERAL_KEYS_SQL),
 }
 
 
