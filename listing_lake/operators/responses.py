@@ -17,7 +17,7 @@ from listing_lake.functions.schemas import (
     PAGE_SIZE,
 )
 from listing_lake.functions.text import brand_key, strip_ws, text_key
-from listing_lake.operators.brands import with_brand_key
+from listing_lake.operators.brands import brand_key_sql, with_brand_key
 from listing_lake.operators.computed import spread_for_parsing, with_computed
 
 _BODY_SCHEMA = "data variant, paging variant, _corrupt string"
@@ -374,3 +374,36 @@ LITERAL_PATHS_SQL = dict(
 
 EXTRACT_LISTING_RECORDS_SQL = extract_records_sql(INTENDED_PATHS_SQL)
 EXTRACT_RECORDS_LITERAL_KEYS_SQL = extract_records_sql(LITERAL_PATHS_SQL)
+
+_TERM_KEYED_SQL = """
+SELECT fetch_id, crawl_id, page,
+  lower(regexp_replace(trim(nfc_normalize(search_term)), '\\s+', ' ', 'g')) AS term_key
+FROM api_pages
+"""
+
+SEARCH_TERM_SUMMARY_SQL = f"""
+WITH k AS ({_TERM_KEYED_SQL}),
+good AS (SELECT k.* FROM k JOIN ({_PARSED_PAGES_SQL}) p USING (fetch_id)
+         WHERE p.parsed AND p.http_status = 200),
+rec AS (SELECT g.term_key, r.product_id FROM ({EXTRACT_LISTING_RECORDS_SQL}) r
+        JOIN good g USING (fetch_id)),
+c AS (SELECT term_key, count(DISTINCT crawl_id) AS crawls FROM k GROUP BY term_key),
+gp AS (SELECT term_key, count(DISTINCT crawl_id || '|' || CAST(page AS VARCHAR)) AS good_pages
+       FROM good GROUP BY term_key),
+pr AS (SELECT term_key, count(DISTINCT product_id) AS products FROM rec GROUP BY term_key)
+SELECT c.term_key, c.crawls, coalesce(gp.good_pages, 0) AS good_pages,
+  coalesce(pr.products, 0) AS products
+FROM c LEFT JOIN gp USING (term_key) LEFT JOIN pr USING (term_key)
+"""
+
+BRAND_SHARE_OF_SEARCH_SQL = f"""
+WITH k AS ({_TERM_KEYED_SQL}),
+rec AS (SELECT k.term_key, {brand_key_sql('r.brand_name')} AS brand_key
+        FROM ({EXTRACT_LISTING_RECORDS_SQL}) r
+        JOIN ({LATEST_RESPONSE_PER_PAGE_SQL}) l USING (fetch_id)
+        JOIN k USING (fetch_id)),
+s AS (SELECT term_key, brand_key, count(*) AS slots FROM rec GROUP BY ALL)
+SELECT term_key, brand_key, slots,
+  CAST(slots AS DOUBLE) / sum(slots) OVER (PARTITION BY term_key) AS share
+FROM s
+"""

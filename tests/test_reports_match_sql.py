@@ -50,6 +50,8 @@ CASES = {
     "extract_listing_records": (runs.run_extract_listing_records, responses.EXTRACT_LISTING_RECORDS_SQL),
     "extract_records_literal_keys": (
         runs.run_extract_records_literal_keys, responses.EXTRACT_RECORDS_LITERAL_KEYS_SQL),
+    "search_term_summary": (runs.run_search_term_summary, responses.SEARCH_TERM_SUMMARY_SQL),
+    "brand_share_of_search": (runs.run_brand_share_of_search, responses.BRAND_SHARE_OF_SEARCH_SQL),
 }
 
 
