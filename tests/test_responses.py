@@ -103,3 +103,38 @@ def test_key_profile(spark):
     assert prof[("id", "integer")] == 1 and prof[("id", "string")] == 1
     assert prof[("availability ", "integer")] == 1 and prof[("quantity_sold", "object")] == 1
     assert prof[("rating_average", "fractional")] == 1 and prof[("ignored", "boolean")] == 1
+
+
+def _json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "fractional"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+def test_key_profile_matches_python_reading(spark, sf001):
+    from listing_lake.sources import tables
+
+    pages = tables.api_pages(spark, sf001)
+    want = {}
+    for r in pages.select("body").collect():
+        try:
+            doc = json.loads(r["body"]) if r["body"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+            continue
+        for item in doc["data"]:
+            if isinstance(item, dict):
+                for k, v in item.items():
+                    key = (k, _json_type(v))
+                    want[key] = want.get(key, 0) + 1
+    got = {(r["key_name"], r["json_type"]): r["items"] for r in response_key_profile(pages).collect()}
+    assert got == want
