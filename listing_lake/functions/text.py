@@ -1,8 +1,11 @@
 """Text keys for brands, titles and search terms.
 
-Spark has no Unicode normalization function, so NFC/NFD run in a small
-Arrow-batched pandas UDF; everything else (trimming, white-space runs, case,
-token extraction) stays in JVM expressions.
+Spark has no Unicode normalization function, so NFC/NFD run in small
+Arrow-batched pandas UDFs.  The brand and title keys (NFC, white space
+collapsed, lower case) are one Python pass per value in the same UDF, which
+is cheaper than three Unicode-aware regular expressions; callers apply them
+to distinct values where a table repeats them.  Token extraction stays in
+JVM regular expressions.
 """
 
 from __future__ import annotations
@@ -14,8 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Unicode white space, as Python's str.split() understands it.
-_WS = r"(?U)\s+"
+# Leading or trailing Unicode white space.
 _EDGE_WS = r"(?U)^\s+|\s+$"
 # A token is a maximal run of letters, marks and digits.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -65,11 +67,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
-def squeeze_ws(c: Column) -> Column:
-    """Trim and turn every inner white-space run into one space."""
-    return strip_ws(F.regexp_replace(c, _WS, " "))
-
-
 def text_key(c: Column) -> Column:
     """NFC, trimmed, single-spaced and lower-cased form of a text.  One
     Python pass per value, in Arrow batches."""

@@ -16,7 +16,7 @@ from listing_lake.functions.schemas import (
     INTENDED_FIELD_MAP,
     PAGE_SIZE,
 )
-from listing_lake.functions.text import brand_key, strip_ws, text_key
+from listing_lake.functions.text import strip_ws, text_key
 from listing_lake.operators.brands import brand_key_sql, with_brand_key
 from listing_lake.operators.computed import spread_for_parsing, with_computed
 

@@ -10,7 +10,6 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from listing_lake.functions.schemas import LISTINGS_SCHEMA
 from listing_lake.operators.current import latest_product_state
