@@ -122,3 +122,18 @@ def test_merge_is_idempotent_and_order_free(spark, sf001, scratch):
     seen = listings.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count_distinct("object_name").alias("n")).collect()
     assert all(got[r["product_id"]]["batches_seen"] == r["n"] for r in seen)
+
+
+def test_crawl_lands_and_reads_back_every_field(spark, sf001, scratch):
+    from listing_lake.operators.responses import crawl_records
+    from listing_lake.plans.runs import newest_crawl
+    from tests.compare import normalized
+
+    pages = tables.api_pages(spark, sf001)
+    crawl = newest_crawl(pages)
+    landed = jobs.crawl_to_bronze(pages, crawl, f"{scratch}/bronze", dt.datetime(2025, 9, 13, 7, 6, 47))
+    cols = BRONZE_SCHEMA.fieldNames()
+    want = crawl_records(pages, crawl).select(*cols).collect()
+    got = read_bronze(spark, landed.path).select(*cols).collect()
+    assert landed.records == len(want)
+    assert normalized(map(tuple, got)) == normalized(map(tuple, want))

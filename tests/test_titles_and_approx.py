@@ -156,3 +156,13 @@ def test_stratified_sample(spark, sf001):
     for brand, n in sizes.items():
         k = got[brand]
         assert k == 1 or abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_keyword_counts_match_python_tokens(spark, sf001):
+    listings = tables.listings(spark, sf001)
+    want = Counter()
+    for r in latest_product_state(listings).collect():
+        if r["name"] != "Unknown":
+            want.update(_tokens(r["name"]))
+    got = {r["token"]: r["products"] for r in titles.name_keyword_frequency(listings).collect()}
+    assert got == dict(want)
