@@ -206,3 +206,56 @@ SELECT DISTINCT batch_ts, object_name, landed_at, slot, product_id, name, brand_
   original_price, available, rating_average, review_count, quantity_sold
 FROM listings
 """
+
+
+def repair_rule_trend(listings: DataFrame) -> DataFrame:
+    """Per crawl day, how many keyed rows each silver repair rule changes and
+    the share of rows that needed any repair, to spot exporter regressions."""
+    from listing_lake.functions.dates import utc_date
+
+    rows = listings.where(F.col("product_id").isNotNull())
+    price, op, rating = F.col("price"), F.col("original_price"), F.col("rating_average")
+    rules = {
+        "name_filled": F.col("name").isNull(),
+        "brand_filled": F.col("brand_name").isNull(),
+        "price_repaired": price.isNull() | (price < 0),
+        "original_price_repaired": op.isNull() | (op < 0),
+        "rating_nulled": rating.isNotNull() & ~rating.between(0.0, 5.0),
+        "review_count_filled": F.col("review_count").isNull(),
+        "quantity_sold_filled": F.col("quantity_sold").isNull(),
+        "available_filled": F.col("available").isNull(),
+    }
+    touched = None
+    for cond in rules.values():
+        touched = cond if touched is None else touched | cond
+    agg = rows.groupBy(utc_date(F.col("batch_ts")).alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(cond).alias(name) for name, cond in rules.items()],
+        F.count_if(touched).alias("repaired_rows"),
+    )
+    return agg.withColumn("repaired_share", F.col("repaired_rows") / F.col("rows"))
+
+
+REPAIR_RULE_TREND_SQL = """
+SELECT CAST(timezone('UTC', batch_ts) AS DATE) AS batch_date, count(*) AS rows,
+  count(*) FILTER (WHERE name IS NULL) AS name_filled,
+  count(*) FILTER (WHERE brand_name IS NULL) AS brand_filled,
+  count(*) FILTER (WHERE price IS NULL OR price < 0) AS price_repaired,
+  count(*) FILTER (WHERE original_price IS NULL OR original_price < 0) AS original_price_repaired,
+  count(*) FILTER (WHERE rating_average IS NOT NULL
+                     AND NOT (rating_average BETWEEN 0 AND 5)) AS rating_nulled,
+  count(*) FILTER (WHERE review_count IS NULL) AS review_count_filled,
+  count(*) FILTER (WHERE quantity_sold IS NULL) AS quantity_sold_filled,
+  count(*) FILTER (WHERE available IS NULL) AS available_filled,
+  count(*) FILTER (WHERE name IS NULL OR brand_name IS NULL OR price IS NULL OR price < 0
+                     OR original_price IS NULL OR original_price < 0
+                     OR (rating_average IS NOT NULL AND NOT (rating_average BETWEEN 0 AND 5))
+                     OR review_count IS NULL OR quantity_sold IS NULL OR available IS NULL)
+    AS repaired_rows,
+  CAST(count(*) FILTER (WHERE name IS NULL OR brand_name IS NULL OR price IS NULL OR price < 0
+                     OR original_price IS NULL OR original_price < 0
+                     OR (rating_average IS NOT NULL AND NOT (rating_average BETWEEN 0 AND 5))
+                     OR review_count IS NULL OR quantity_sold IS NULL OR available IS NULL)
+       AS DOUBLE) / count(*) AS repaired_share
+FROM listings WHERE product_id IS NOT NULL GROUP BY 1
+"""

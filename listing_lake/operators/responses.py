@@ -407,3 +407,46 @@ SELECT term_key, brand_key, slots,
   CAST(slots AS DOUBLE) / sum(slots) OVER (PARTITION BY term_key) AS share
 FROM s
 """
+
+
+def crawl_latency_report(pages: DataFrame) -> DataFrame:
+    """Per crawl: its search term, first and last fetch, duration, attempts
+    per page, failed attempts and pages with a usable response, to size
+    crawl windows and retry budgets."""
+    from listing_lake.functions.dates import seconds_between
+
+    p = with_parsed_body(pages.select("crawl_id", "search_term", "page", "fetched_at", "http_status", "body"))
+    good = (F.col("http_status") == OK_STATUS) & F.col("parsed")
+    agg = p.groupBy("crawl_id").agg(
+        F.min("search_term").alias("search_term"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("page").alias("pages"),
+        F.count_if(~good).alias("failed_fetches"),
+        F.count_distinct(F.when(good, F.col("page"))).alias("good_pages"),
+    )
+    return agg.select(
+        "crawl_id",
+        "search_term",
+        "first_fetch",
+        "last_fetch",
+        seconds_between(F.col("last_fetch"), F.col("first_fetch")).alias("duration_seconds"),
+        "fetches",
+        "pages",
+        (F.col("fetches") / F.col("pages")).alias("attempts_per_page"),
+        "failed_fetches",
+        "good_pages",
+    )
+
+
+CRAWL_LATENCY_REPORT_SQL = f"""
+SELECT crawl_id, min(search_term) AS search_term, min(fetched_at) AS first_fetch,
+  max(fetched_at) AS last_fetch,
+  (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1000000.0 AS duration_seconds,
+  count(*) AS fetches, count(DISTINCT page) AS pages,
+  CAST(count(*) AS DOUBLE) / count(DISTINCT page) AS attempts_per_page,
+  count(*) FILTER (WHERE NOT (http_status = 200 AND parsed)) AS failed_fetches,
+  count(DISTINCT page) FILTER (WHERE http_status = 200 AND parsed) AS good_pages
+FROM ({_PARSED_PAGES_SQL}) GROUP BY crawl_id
+"""

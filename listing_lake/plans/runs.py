@@ -262,6 +262,14 @@ def run_late_batch_report(spark: SparkSession, root: str) -> DataFrame:
     return batches.late_batch_report(tables.listings(spark, root))
 
 
+def run_repair_rule_trend(spark: SparkSession, root: str) -> DataFrame:
+    return batches.repair_rule_trend(tables.listings(spark, root))
+
+
+def run_crawl_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    return responses.crawl_latency_report(tables.api_pages(spark, root))
+
+
 def run_availability_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return batches.availability_by_batch(tables.listings(spark, root))
 

@@ -52,6 +52,8 @@ CASES = {
         runs.run_extract_records_literal_keys, responses.EXTRACT_RECORDS_LITERAL_KEYS_SQL),
     "search_term_summary": (runs.run_search_term_summary, responses.SEARCH_TERM_SUMMARY_SQL),
     "brand_share_of_search": (runs.run_brand_share_of_search, responses.BRAND_SHARE_OF_SEARCH_SQL),
+    "repair_rule_trend": (runs.run_repair_rule_trend, batches.REPAIR_RULE_TREND_SQL),
+    "crawl_latency_report": (runs.run_crawl_latency_report, responses.CRAWL_LATENCY_REPORT_SQL),
 }
 
 
