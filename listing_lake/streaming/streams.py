@@ -159,6 +159,16 @@ def read_current_state(spark: SparkSession, upsert_log: str) -> DataFrame:
     return first_by(log, ["product_id"]).select(*CURRENT_COLUMNS)
 
 
+def compact_upsert_log(spark: SparkSession, upsert_log: str, compacted_log: str) -> str:
+    """Writes the current table as a new, compact upsert log (one row per
+    product) and returns its path.  New micro-batches can append to it in
+    place of the old log; the old log is left for the caller to retire."""
+    read_current_state(spark, upsert_log).withColumn("batch_id", F.lit(-1)).write.mode(
+        "errorifexists"
+    ).parquet(compacted_log)
+    return compacted_log
+
+
 # ---------------------------------------------------------------------------
 # Watermarked counts per brand and day.
 

@@ -79,6 +79,10 @@ def test_latest_state_ignores_late_older_batches(spark, scratch):
     everything = spark.read.schema(LISTINGS_SCHEMA).parquet(landing)
     want = {r["product_id"]: r["price"] for r in latest_product_state(everything).collect()}
     assert got == want
+    compact = streams.compact_upsert_log(spark, log, f"{scratch}/compact")
+    assert spark.read.parquet(compact).count() == 3
+    again = {r["product_id"]: r["price"] for r in streams.read_current_state(spark, compact).collect()}
+    assert again == want
 
 
 def test_price_drop_alerts_place_late_batches_by_time(spark, scratch):
