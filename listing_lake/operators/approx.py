@@ -25,7 +25,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import LISTINGS_SCHEMA
-from listing_lake.functions.text import brand_key
 from listing_lake.operators.brands import with_brand_key
 from listing_lake.operators.current import latest_product_state
 
@@ -44,9 +43,9 @@ def approx_distinct_products_by_day(listings: DataFrame, lg_nom_entries: int = 1
 
 def approx_price_quantiles_by_brand(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th-percentile current selling price per brand."""
-    cur = latest_product_state(listings).where((F.col("price") > 0) & ~F.isnan("price"))
+    cur = with_brand_key(latest_product_state(listings).where((F.col("price") > 0) & ~F.isnan("price")))
     q = F.percentile_approx(F.col("price"), [0.5, 0.9], accuracy)
-    agg = cur.groupBy(brand_key(F.col("brand_name")).alias("brand_key")).agg(
+    agg = cur.groupBy("brand_key").agg(
         F.count(F.lit(1)).alias("products"), q.alias("_q")
     )
     return agg.select("brand_key", "products", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -70,9 +70,7 @@ def _valid_price():
 
 def current_with_brand(listings: DataFrame) -> DataFrame:
     """Current product state with the brand key of its chosen row."""
-    return latest_product_state(listings).withColumn(
-        "brand_key", brand_key(F.col("brand_name"))
-    )
+    return with_brand_key(latest_product_state(listings))
 
 
 def brand_summary(listings: DataFrame) -> DataFrame:

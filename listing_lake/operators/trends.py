@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import SECONDS_PER_DAY, month_start, seconds_between, utc_date, week_start
-from listing_lake.functions.text import brand_key
 from listing_lake.operators.brands import brand_key_sql, with_brand_key
 from listing_lake.operators.current import (
     CLEANED_LISTINGS_SQL,
@@ -203,8 +202,8 @@ def weekly_brand_sales_trend(listings: DataFrame) -> DataFrame:
     """Units sold per brand and ISO week from counter growth, with the change
     against the brand's previous week."""
     sales = daily_sales_estimate(listings).where(F.col("sold_since_prev") > 0)
-    brands = latest_product_state(listings).select(
-        "product_id", brand_key(F.col("brand_name")).alias("brand_key")
+    brands = with_brand_key(latest_product_state(listings).select("product_id", "brand_name")).select(
+        "product_id", "brand_key"
     )
     weekly = (
         sales.join(brands, "product_id")
