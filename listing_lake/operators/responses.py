@@ -52,8 +52,14 @@ def _items(doc: Column) -> Column:
 
 
 def _paging_int(doc: Column, key: str) -> Column:
+    """An integral paging value (``81`` or ``81.0``) as a bigint, else null."""
     v = F.try_variant_get(doc["paging"], f"$.{key}", "variant")
-    return F.when(jv.json_type(v) == "integer", F.try_variant_get(v, "$", "bigint"))
+    t = jv.json_type(v)
+    as_double = F.try_variant_get(v, "$", "double")
+    return (
+        F.when(t == "integer", F.try_variant_get(v, "$", "bigint"))
+        .when((t == "fractional") & (as_double == F.floor(as_double)), F.try_variant_get(v, "$", "bigint"))
+    )
 
 
 def parse_response_pages(pages: DataFrame) -> DataFrame:
@@ -274,8 +280,11 @@ FROM api_pages
 
 def _paging_int_sql(key: str) -> str:
     path = f"'$.paging.{key}'"
+    value = f"TRY_CAST(json_extract(body, {path}) AS DOUBLE)"
     return (f"CASE WHEN parsed AND json_type(body, {path}) IN ('UBIGINT', 'BIGINT') "
-            f"THEN CAST(json_extract(body, {path}) AS BIGINT) END")
+            f"THEN CAST(json_extract(body, {path}) AS BIGINT) "
+            f"WHEN parsed AND json_type(body, {path}) = 'DOUBLE' AND {value} = floor({value}) "
+            f"THEN CAST({value} AS BIGINT) END")
 
 
 PARSE_RESPONSE_PAGES_SQL = f"""

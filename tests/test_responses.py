@@ -49,11 +49,13 @@ def test_both_field_maps(spark):
 
 def test_parse_flags(spark):
     bodies = [_body([ITEM], {"total": 3}), '{"data": [', "<html>oops</html>", None,
-              '{"data": null}', "[1, 2]", _body([], None)]
+              '{"data": null}', "[1, 2]", _body([], None),
+              '{"data": [], "paging": {"total": 81.0, "current_page": "2"}}']
     got = {r["fetch_id"]: r for r in parse_response_pages(_pages(spark, bodies)).collect()}
-    assert [got[i]["parsed"] for i in range(1, 8)] == [True, False, False, False, True, False, True]
+    assert [got[i]["parsed"] for i in range(1, 9)] == [True, False, False, False, True, False, True, True]
     assert got[1]["n_items"] == 1 and got[1]["total"] == 3 and got[1]["current_page"] is None
     assert got[5]["n_items"] is None and got[7]["n_items"] == 0
+    assert got[8]["total"] == 81 and got[8]["current_page"] is None
 
 
 PAGING = [  # (total, current_page, pages, next page or None)
