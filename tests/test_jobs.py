@@ -137,3 +137,35 @@ def test_crawl_lands_and_reads_back_every_field(spark, sf001, scratch):
     got = read_bronze(spark, landed.path).select(*cols).collect()
     assert landed.records == len(want)
     assert normalized(map(tuple, got)) == normalized(map(tuple, want))
+
+
+def test_namespaces_and_partitioned_table(spark, scratch):
+    ns = f"t{uuid.uuid4().hex[:8]}"
+    assert catalog.create_namespaces(spark, [ns], f"{scratch}/warehouse") == [ns]
+    version = catalog.create_partitioned_table(spark, f"{ns}.products")
+    detail = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {version}").collect()}
+    assert "ingestion_date" in detail.get("# Partition Information", "") or any(
+        r[0] == "ingestion_date" for r in spark.sql(f"DESCRIBE TABLE {version}").collect()
+    )
+    cols = [f.name for f in spark.table(f"{ns}.products").schema.fields]
+    assert cols[-1] == "ingestion_date" and len(cols) == 10
+    assert catalog.create_partitioned_table(spark, f"{ns}.products") == f"{ns}.products"
+
+
+def test_daily_run_stops_at_a_failed_check(spark, sf001, scratch, monkeypatch):
+    from listing_lake.plans.runs import newest_crawl
+
+    pages = tables.api_pages(spark, sf001)
+    crawl = newest_crawl(pages)
+    first = jobs.daily_catalog_run(spark, pages, crawl, f"{scratch}/lake", as_of="2025-09-13",
+                                   batch_ts=dt.datetime(2025, 9, 13, 8, 0, 0))
+    dim_before = spark.table(first.gold["dim_products"]).count()
+    silver_before = spark.table(first.silver.table).count()
+    # Let keyless rows through cleaning so that the null-id check fails.
+    monkeypatch.setattr(jobs, "clean_products", lambda df, as_of: df.withColumn(
+        "ingestion_date", F.lit(as_of).cast("date")).withColumn("product_id", F.lit(None).cast("string")))
+    with pytest.raises(QualityCheckError):
+        jobs.daily_catalog_run(spark, pages, crawl, f"{scratch}/lake", as_of="2025-09-14",
+                               batch_ts=dt.datetime(2025, 9, 14, 8, 0, 0))
+    assert spark.table(first.silver.table).count() == silver_before
+    assert spark.table(first.gold["dim_products"]).count() == dim_before
