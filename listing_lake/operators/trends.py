@@ -397,3 +397,44 @@ SELECT w.brand_key, w.week_start, w.units, p.units AS prev_units,
   CAST(100 AS DOUBLE) * (w.units - p.units) / p.units AS change_pct
 FROM w LEFT JOIN w p ON p.brand_key = w.brand_key AND p.week_start + 7 = w.week_start
 """
+
+
+PRICE_DROP_SHARE = 0.2
+
+
+def price_drop_digest(listings: DataFrame, drop: float = PRICE_DROP_SHARE) -> DataFrame:
+    """Per brand and ISO week: price drops of at least ``drop`` between
+    consecutive batches, the products affected and the mean and largest
+    drop in percent, for merchandising reviews in bulk."""
+    events = price_change_events(listings)
+    o, n = F.col("old_price"), F.col("new_price")
+    drops = events.where(
+        (o > 0) & (n > 0) & ~F.isnan(o) & ~F.isnan(n) & (n <= F.lit(1 - drop) * o)
+    ).withColumn("drop_pct", -F.col("change_pct"))
+    brands = with_brand_key(latest_product_state(listings).select("product_id", "brand_name")).select(
+        "product_id", "brand_key"
+    )
+    return (
+        drops.join(brands, "product_id")
+        .groupBy("brand_key", week_start(utc_date(F.col("batch_ts"))).alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("drops"),
+            F.count_distinct("product_id").alias("products"),
+            F.avg("drop_pct").alias("avg_drop_pct"),
+            F.max("drop_pct").alias("max_drop_pct"),
+        )
+    )
+
+
+PRICE_DROP_DIGEST_SQL = f"""
+WITH e AS ({PRICE_CHANGE_EVENTS_SQL}),
+d AS (SELECT product_id, batch_ts, -change_pct AS drop_pct FROM e
+      WHERE old_price > 0 AND new_price > 0 AND NOT isnan(old_price) AND NOT isnan(new_price)
+        AND new_price <= 0.8 * old_price),
+b AS (SELECT product_id, {brand_key_sql('brand_name')} AS brand_key
+      FROM ({LATEST_PRODUCT_STATE_SQL}))
+SELECT b.brand_key, CAST(date_trunc('week', {_utc_date_sql('d.batch_ts')}) AS DATE) AS week_start,
+  count(*) AS drops, count(DISTINCT d.product_id) AS products,
+  avg(d.drop_pct) AS avg_drop_pct, max(d.drop_pct) AS max_drop_pct
+FROM d JOIN b USING (product_id) GROUP BY 1, 2
+"""

@@ -370,6 +370,10 @@ def run_weekly_brand_sales_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.weekly_brand_sales_trend(tables.listings(spark, root))
 
 
+def run_price_drop_digest(spark: SparkSession, root: str) -> DataFrame:
+    return trends.price_drop_digest(tables.listings(spark, root))
+
+
 def run_brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     return trends.brand_price_index(tables.listings(spark, root))
 

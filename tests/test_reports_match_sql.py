@@ -54,6 +54,7 @@ CASES = {
     "brand_share_of_search": (runs.run_brand_share_of_search, responses.BRAND_SHARE_OF_SEARCH_SQL),
     "repair_rule_trend": (runs.run_repair_rule_trend, batches.REPAIR_RULE_TREND_SQL),
     "crawl_latency_report": (runs.run_crawl_latency_report, responses.CRAWL_LATENCY_REPORT_SQL),
+    "price_drop_digest": (runs.run_price_drop_digest, trends.PRICE_DROP_DIGEST_SQL),
 }
 
 
