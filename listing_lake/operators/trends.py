@@ -438,3 +438,50 @@ SELECT b.brand_key, CAST(date_trunc('week', {_utc_date_sql('d.batch_ts')}) AS DA
   avg(d.drop_pct) AS avg_drop_pct, max(d.drop_pct) AS max_drop_pct
 FROM d JOIN b USING (product_id) GROUP BY 1, 2
 """
+
+
+def listing_gap_report(listings: DataFrame) -> DataFrame:
+    """Per product: first and last crawl day listing it, the crawl days in
+    between, and how many of those it was missing from, to tell a delisting
+    from gaps in crawling.
+
+    Crawl days (days with any listed row) are numbered once; a product's span
+    then takes two equi-joins on its first and last day, never a join of
+    every product with every day.
+    """
+    present = (
+        listings.where(F.col("product_id").isNotNull())
+        .select("product_id", utc_date(F.col("batch_ts")).alias("day"))
+        .distinct()
+    )
+    days = present.select("day").distinct()
+    numbered = days.withColumn("n", F.row_number().over(Window.orderBy("day")))
+    spans = present.groupBy("product_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("listed_days"),
+    )
+    first = numbered.select(F.col("day").alias("first_day"), F.col("n").alias("_n0"))
+    last = numbered.select(F.col("day").alias("last_day"), F.col("n").alias("_n1"))
+    out = spans.join(first, "first_day").join(last, "last_day")
+    crawl_days = (F.col("_n1") - F.col("_n0") + 1).cast("bigint")
+    return out.select(
+        "product_id",
+        "first_day",
+        "last_day",
+        "listed_days",
+        crawl_days.alias("crawl_days"),
+        (crawl_days - F.col("listed_days")).alias("missing_days"),
+    )
+
+
+LISTING_GAP_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT product_id, {_utc_date_sql('batch_ts')} AS day
+           FROM listings WHERE product_id IS NOT NULL),
+d AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM p)),
+s AS (SELECT product_id, min(day) AS first_day, max(day) AS last_day, count(*) AS listed_days
+      FROM p GROUP BY product_id)
+SELECT s.product_id, s.first_day, s.last_day, s.listed_days,
+  d1.n - d0.n + 1 AS crawl_days, d1.n - d0.n + 1 - s.listed_days AS missing_days
+FROM s JOIN d d0 ON d0.day = s.first_day JOIN d d1 ON d1.day = s.last_day
+"""

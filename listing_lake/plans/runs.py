@@ -374,6 +374,10 @@ def run_price_drop_digest(spark: SparkSession, root: str) -> DataFrame:
     return trends.price_drop_digest(tables.listings(spark, root))
 
 
+def run_listing_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return trends.listing_gap_report(tables.listings(spark, root))
+
+
 def run_brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     return trends.brand_price_index(tables.listings(spark, root))
 

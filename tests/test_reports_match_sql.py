@@ -55,6 +55,7 @@ CASES = {
     "repair_rule_trend": (runs.run_repair_rule_trend, batches.REPAIR_RULE_TREND_SQL),
     "crawl_latency_report": (runs.run_crawl_latency_report, responses.CRAWL_LATENCY_REPORT_SQL),
     "price_drop_digest": (runs.run_price_drop_digest, trends.PRICE_DROP_DIGEST_SQL),
+    "listing_gap_report": (runs.run_listing_gap_report, trends.LISTING_GAP_REPORT_SQL),
 }
 
 
