@@ -59,3 +59,27 @@ def test_top_k_per_brand_limits_before_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_hot_product_over_many_partitions(spark):
+    # Listings made up for the test: product "hot" holds a third of all rows.
+    import datetime as dt
+
+    base = dt.datetime(2025, 6, 1, 8, 0)
+    rows = []
+    for i in range(3000):
+        pid = "hot" if i % 3 == 0 else f"p{i % 97}"
+        ts = base + dt.timedelta(days=i % 30)
+        rows.append((ts, f"o{i % 30:02d}", ts, i % 40 + 1, pid, "n", "b", float(i), float(i), 1, 4.0, i, i))
+    listings = spark.createDataFrame(
+        rows,
+        "batch_ts timestamp, object_name string, landed_at timestamp, slot int, product_id string, "
+        "name string, brand_name string, price double, original_price double, available int, "
+        "rating_average double, review_count int, quantity_sold int",
+    ).repartition(16)
+    got = {r["product_id"]: r for r in current.latest_product_state(listings).collect()}
+    hot = [r for r in rows if r[4] == "hot"]
+    newest = max(r[0] for r in hot)
+    best = min((r for r in hot if r[0] == newest), key=lambda r: (r[1], r[3], -r[11]))
+    assert got["hot"]["price"] == best[7] and got["hot"]["slot"] == best[3]
+    assert len(got) == 98
