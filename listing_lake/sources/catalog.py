@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake.functions.schemas import SILVER_SCHEMA
@@ -75,14 +76,23 @@ def replace_table(
     df: DataFrame,
     name: str,
     partition_by: tuple[str, ...] = (),
+    catalog_replace: bool = False,
 ) -> str:
     """Replaces the rows and schema of ``name`` with ``df``.
 
     Writes a new version table, then repoints the published view.  If the
     write fails, the name still shows the previous version.  Returns the
-    new version's name.
+    new version's name.  With ``catalog_replace`` the table is replaced in
+    one step by ``DataFrameWriterV2.createOrReplace`` instead, for catalogs
+    whose table format supports atomic replacement; ``name`` is then a table.
     """
     spark = df.sparkSession
+    if catalog_replace:
+        writer = df.writeTo(name)
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        writer.createOrReplace()
+        return name
     version = new_version_name(name)
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
