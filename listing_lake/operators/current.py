@@ -61,12 +61,15 @@ def _descending(c: Column, name: str, dtype: str) -> Column:
 
 
 def order_key(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
-    """Struct fields that sort ascending in the given order, nulls last."""
+    """Struct fields that sort ascending in the given order, nulls last.
+    Columns the schema declares non-nullable need no null flag."""
     types = dict(df.dtypes)
+    nullable = {f.name: f.nullable for f in df.schema.fields}
     fields = []
     for i, (name, desc) in enumerate(order):
         c = F.col(name)
-        fields.append(c.isNull().alias(f"_null{i}"))
+        if nullable[name]:
+            fields.append(c.isNull().alias(f"_null{i}"))
         fields.append((_descending(c, name, types[name]) if desc else c).alias(f"_key{i}"))
     return fields
 
