@@ -155,10 +155,17 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return pages.join(chosen, "fetch_id", "left_semi")
 
 
-def crawl_records(pages: DataFrame, crawl_id: str) -> DataFrame:
-    """Records of one crawl: status 200, parseable, last fetch per page."""
+def crawl_records(
+    pages: DataFrame, crawl_id: str, field_map: dict[str, str] = INTENDED_FIELD_MAP
+) -> DataFrame:
+    """Records of one crawl: status 200, parseable, last fetch per page.
+    Each body is parsed once; the newest usable document of every page is
+    kept by an aggregation and its items are extracted from it."""
     one = pages.where(F.col("crawl_id") == F.lit(crawl_id))
-    return extract_records(latest_pages(one)).drop("fetch_id", "item_index")
+    usable = usable_fetches(one, ["page", "fetch_id"])
+    newest = usable.groupBy("page").agg(F.max_by(F.col("_doc"), F.col("fetch_id")).alias("_doc"))
+    items = newest.select(F.explode(_items(F.col("_doc"))).alias("item"))
+    return items.select(*item_fields(field_map))
 
 
 def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -140,3 +140,19 @@ def test_key_profile_matches_python_reading(spark, sf001):
                     want[key] = want.get(key, 0) + 1
     got = {(r["key_name"], r["json_type"]): r["items"] for r in response_key_profile(pages).collect()}
     assert got == want
+
+
+def test_crawl_records_equal_records_of_latest_fetches(spark):
+    from listing_lake.operators.responses import crawl_records, latest_pages
+    from listing_lake.plans.runs import newest_crawl
+    from listing_lake.sources import tables
+    from tests.compare import normalized
+    from tests.conftest import data_dir
+
+    for scale in ("sf0.01", "odd", "sf0.1"):
+        pages = tables.api_pages(spark, data_dir(scale))
+        crawl = newest_crawl(pages)
+        one = pages.where(pages.crawl_id == crawl)
+        want = extract_records(latest_pages(one)).drop("fetch_id", "item_index")
+        got = crawl_records(pages, crawl)
+        assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.collect()))
