@@ -58,14 +58,30 @@ def newest_crawl(pages: DataFrame) -> str:
 
 def newest_feed_object(lines: DataFrame) -> str:
     """The feed file that landed last."""
-    row = lines.agg(F.max(F.struct("landed_at", "object_name"))).first()[0]
-    return row["object_name"]
+    return newest_feed_object_and_date(lines)[0]
+
+
+def newest_feed_object_and_date(lines: DataFrame) -> tuple[str, dt.date]:
+    """The feed file that landed last and the UTC date it landed, in one
+    aggregation."""
+    newest = F.max(F.struct("landed_at", "object_name", utc_date(F.col("landed_at")).alias("day")))
+    row = lines.agg(newest).first()[0]
+    return row["object_name"], row["day"]
 
 
 def newest_listings_object(listings: DataFrame) -> str:
     """The batch with the newest crawl time."""
-    row = listings.agg(F.max(F.struct("batch_ts", "object_name"))).first()[0]
-    return row["object_name"]
+    return newest_listings_object_and_date(listings)[0]
+
+
+def newest_listings_object_and_date(listings: DataFrame) -> tuple[str, dt.date]:
+    """The batch with the newest crawl time and the UTC date it landed, in
+    one aggregation."""
+    newest = F.max(
+        F.struct("batch_ts", "object_name", utc_date(F.col("landed_at")).alias("day"))
+    )
+    row = listings.agg(newest).first()[0]
+    return row["object_name"], row["day"]
 
 
 def landing_date(df: DataFrame, column: str) -> dt.date:
@@ -165,8 +181,8 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def _silver_of_newest_batch(spark: SparkSession, root: str) -> DataFrame:
     listings = tables.listings(spark, root)
-    one = _one_object(listings, newest_listings_object(listings))
-    return clean.clean_products(one, landing_date(one, "landed_at"))
+    obj, landed = newest_listings_object_and_date(listings)
+    return clean.clean_products(_one_object(listings, obj), landed)
 
 
 def run_build_dim_products(spark: SparkSession, root: str) -> DataFrame:
@@ -188,13 +204,13 @@ def run_build_fact_product(spark: SparkSession, root: str) -> DataFrame:
 def run_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Loads the newest landed feed file into silver and returns silver."""
     lines = tables.feed_lines(spark, root)
-    obj = newest_feed_object(lines)
+    obj, landed = newest_feed_object_and_date(lines)
     one = lines.where(F.col("object_name") == F.lit(obj))
     bronze = feed.read_lines(one.select("line"))
     catalog.create_namespaces(
         spark, [catalog.SILVER], f"{work_dir(spark, 'lake')}/warehouse"
     )
-    load = jobs.bronze_to_silver(spark, bronze, landing_date(one, "landed_at"))
+    load = jobs.bronze_to_silver(spark, bronze, landed)
     return spark.table(load.version)
 
 
