@@ -222,3 +222,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product_id
       FROM ({CLEANED_LISTINGS_SQL}))
 WHERE rn = 1
 """
+
+CURRENT_CATALOG_SQL = f"""
+WITH l AS ({LATEST_PRODUCT_STATE_SQL}),
+s AS (SELECT product_id, min(batch_ts) AS first_seen, max(batch_ts) AS last_seen,
+        count(DISTINCT object_name) AS batches_seen
+      FROM listings WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT l.product_id, l.name, l.brand_name, l.price, l.original_price, l.rating_average,
+  l.review_count, l.quantity_sold, l.available, s.first_seen, s.last_seen, s.batches_seen
+FROM l JOIN s USING (product_id)
+"""

@@ -56,6 +56,7 @@ CASES = {
     "crawl_latency_report": (runs.run_crawl_latency_report, responses.CRAWL_LATENCY_REPORT_SQL),
     "price_drop_digest": (runs.run_price_drop_digest, trends.PRICE_DROP_DIGEST_SQL),
     "listing_gap_report": (runs.run_listing_gap_report, trends.LISTING_GAP_REPORT_SQL),
+    "merge_current_catalog": (runs.run_merge_current_catalog, current.CURRENT_CATALOG_SQL),
 }
 
 
