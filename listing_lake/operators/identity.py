@@ -3,11 +3,9 @@
 Two ids link when some row of each has the same normalized title and the
 same brand key.  Groups are the connected components of these links.  The
 links form a bipartite graph of ids and (title, brand) keys, and the
-components are found by min-label propagation: every key takes the
-smallest label of its ids, every id the smallest label of its keys, until
-no label changes.  Each round is two aggregations with map-side partial
-results, so a key shared by a third of all ids is reduced before its
-shuffle.  Labels are checkpointed every round to cut the lineage.
+links reduce to a star per key: every id of a key links to the key's
+smallest id, found with map-side partial results, so a key shared by a third
+of all ids is reduced before its shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.text import brand_key, text_key
+from listing_lake.operators.components import connected_components
 from listing_lake.operators.computed import with_computed
-from listing_lake.session import shared_dir
-
-MAX_ROUNDS = 100
-
 
 def identity_links(listings: DataFrame) -> DataFrame:
     """Distinct (product_id, link key) pairs from rows with a title.  Keys
@@ -40,50 +35,21 @@ def identity_links(listings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id of each node's component.
-
-    ``nodes`` has ``product_id``; ``links`` has ``product_id`` and ``link``.
-    """
-    shared_dir(nodes.sparkSession)
-    links = links.persist()
-    labels = nodes.select("product_id", F.col("product_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_link = links.join(labels, "product_id").groupBy("link").agg(
-            F.min("label").alias("link_label")
-        )
-        offered = links.join(per_link, "link").groupBy("product_id").agg(
-            F.min("link_label").alias("offered")
-        )
-        updated = labels.join(offered, "product_id", "left").select(
-            "product_id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    links.unpersist()
-    return labels
-
-
 def resolve_product_identity(listings: DataFrame) -> DataFrame:
     """Every product id with the smallest id of its group and the group size.
 
-    Only keys shared by two or more ids can join ids, so labels propagate
-    over those links alone; every other id is its own group.
+    Only keys shared by two or more ids can join ids; every other id is its
+    own group.
     """
     nodes = listings.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    links = identity_links(listings)
-    shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1)
-    joining = links.join(shared.select("link"), "link")
-    linked = joining.select("product_id").distinct()
-    labels = connected_components(linked, joining)
-    all_labels = nodes.join(labels, "product_id", "left").select(
-        "product_id", F.coalesce(F.col("label"), F.col("product_id")).alias("label")
-    )
-    sizes = all_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return all_labels.join(sizes, "label").select(
-        "product_id", F.col("label").alias("cluster_id"), "cluster_size"
+    keyed = identity_links(listings)
+    shared = keyed.groupBy("link").agg(
+        F.min("product_id").alias("_first"), F.max("product_id").alias("_last")
+    ).where(F.col("_first") != F.col("_last"))
+    stars = keyed.join(shared, "link").select("product_id", "_first")
+    groups = connected_components(stars).withColumnRenamed("id", "product_id")
+    labels = nodes.join(groups, "product_id", "left").select(
+        "product_id", F.coalesce("component", "product_id").alias("cluster_id")
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("product_id", "cluster_id", "cluster_size")
