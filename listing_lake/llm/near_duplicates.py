@@ -3,9 +3,9 @@
 A document is the set of its distinct five-word shingles.  Its sketch is a
 HyperMinHash: shingle hashes fall into 512 buckets by their first bits, and a
 bucket keeps of its smallest hash only the number of leading zeros and ten
-bits after them.  Runs of eight registers form bands; documents that share a
-band are candidates.  Two sets of similarity 0.85 share none of the 64 bands
-with a probability of about 1e-9.
+bits after them.  Runs of nine registers form bands; documents that share a
+band are candidates.  Two sets of similarity 0.85 share none of the 56 bands
+with a probability of about 4e-7.
 
 1. Documents with equal sets form one class, so that exact copies cost one
    row from here on.
@@ -42,13 +42,16 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85
 BUCKET_BITS = 9
 MANTISSA_BITS = 10
-BAND_REGISTERS = 8
+BAND_REGISTERS = 9
+BANDS = (1 << BUCKET_BITS) // BAND_REGISTERS
 # Shingles of one side of a comparison task (8 bytes each).
 PART_SHINGLES = 1_000_000
 # What a set's sketch adds to the size of a part, so that parts of tiny sets
 # stay small too.
 SKETCH_COST = 500
 
+_BORROW = np.random.default_rng(17).integers(0, 1 << BUCKET_BITS, 1 << BUCKET_BITS)
+
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; a text of fewer words is
@@ -73,12 +76,22 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One key per band that has a value; the key includes the band's place."""
-    bands = sketch.reshape(-1, BAND_REGISTERS).astype(np.uint64)
-    keys = np.arange(1, len(bands) + 1, dtype=np.uint64) << np.uint64(40)
+    """One key per band; the key includes the band's place.
+
+    In a small set most buckets are empty.  Each takes the value of the first
+    filled bucket after a random place, the same place for all sets, so that a
+    band always compares as many values.
+    """
+    filled = np.flatnonzero(sketch)
+    chosen = filled[np.searchsorted(filled, _BORROW) % len(filled)]
+    values = np.where(sketch > 0, sketch, sketch[chosen]).astype(np.uint64)
+    # A borrowed value also carries where it comes from.
+    values += np.where(sketch > 0, 0, chosen + 1).astype(np.uint64) << np.uint64(16)
+    bands = values[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS)
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40)
     for column in bands.T:
         keys = mix(keys + column + np.uint64(1))
-    return keys[bands.any(axis=1)]
+    return keys
 
 
 def estimate(sketches: np.ndarray, filled: np.ndarray, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
