@@ -2,20 +2,20 @@
 
 Vectors of cosine ``c`` or more have, at unit length, a squared distance of at
 most ``2 - 2c``.  After a rotation that spreads the energy evenly, the
-dimensions are cut into eight blocks.  The distance is the sum over blocks, so
+dimensions are cut into four blocks.  The distance is the sum over blocks, so
 in at least one block two near vectors stay within that block's share of the
 budget.
 
 1. Equal vectors form one class, counted once.
-2. In every block, vectors are dealt to cells of a coarse grid over two of its
-   dimensions, and also visit the later cells within reach of the budget.
-3. The vectors of a cell meet in one task, or in tasks for every two parts of
-   a cell that is large.  Pairs within the block's budget are candidates, and
+2. In every block, vectors are dealt to ranges of its first coordinate, and
+   also visit the next range where the budget reaches it.
+3. The vectors of a range meet in one task, or in tasks for every two parts of
+   a range that is large.  Pairs within the block's budget are candidates, and
    their cosine is computed in double precision on the full vectors.
 4. A near pair counts in the first block whose budget it keeps, so links add
    up without listing pairs; a task returns one row per linked vector.
 
-The number of far vectors that share a cell still grows with the table, as
+The number of far vectors that share a range still grows with the table, as
 for any exact join at this distance in this many dimensions.
 
 Vectors that are null, empty, zero or hold null or non-finite components link
@@ -37,13 +37,12 @@ from listing_lake.operators.components import connected_components
 from listing_lake.session import work_dir
 
 COSINE = 0.95
-BLOCKS = 8
-GRID_DIMENSIONS = 2
-PART_VECTORS = 8192
+BLOCKS = 4
+PART_VECTORS = 16384
 # Rotated coordinates are whole multiples of 2**-20, so that every task finds
 # the same block distances.
 UNITS = float(1 << 20)
-_STEP = 1024
+_TILE = 512
 
 
 @lru_cache(maxsize=4)
@@ -66,73 +65,75 @@ def _budget(cosine: float, width: int) -> float:
     return (np.sqrt((2 - 2 * cosine) / BLOCKS) * UNITS + 2 * np.sqrt(width)) ** 2
 
 
-def _vector(values) -> np.ndarray | None:
+def _vector(vector: np.ndarray) -> np.ndarray | None:
     """Components in double precision, or None if they cannot link."""
-    if not values or None in values:
+    largest = np.abs(vector).max(initial=0.0)
+    if not np.isfinite(largest) or largest == 0:
         return None
-    vector = np.array(values, np.float64) + 0.0  # -0.0 equals 0.0
-    with np.errstate(over="ignore"):
-        length = np.linalg.norm(vector)
-    if np.isfinite(length) and length > 1e-150:
-        return vector
-    largest = np.abs(vector).max()
-    return vector / largest if np.isfinite(largest) and largest > 0 else None
+    vector = vector + 0.0  # -0.0 equals 0.0
+    return vector if 1e-100 < largest < 1e100 else vector / largest
 
 
 def _place_batches(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = batch.column("vec_id").to_pylist(), batch.column("vector").to_pylist()
-            rows = []
-            for vec_id, packed in zip(ids, vectors):
-                blocks = rotated(np.frombuffer(packed)[None]).reshape(BLOCKS, -1)
-                size, width = len(packed) // 8, blocks.shape[1]
-                reach = np.sqrt(_budget(cosine, width)) + 1
-                used = min(GRID_DIMENSIONS, width)
-                for block, place in enumerate(blocks[:, :used]):
-                    home = tuple(np.floor(place / (2 * reach)).astype(int))
-                    low = np.floor((place - reach) / (2 * reach)).astype(int)
-                    high = np.floor((place + reach) / (2 * reach)).astype(int)
-                    for step in np.ndindex(*(high - low + 1)):
-                        cell = tuple(low + step)
-                        if cell >= home:
-                            rows.append((vec_id, f"{size}/{block}/" + ",".join(map(str, cell)), block, cell == home))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4,
-                                                (pa.int64(), pa.string(), pa.int32(), pa.bool_()))],
-                ["vec_id", "cell", "block", "home"],
-            )
+            ids, packed = batch.column("vec_id").to_numpy(), batch.column("vector").to_pylist()
+            sizes = np.array([len(p) // 8 for p in packed], np.int32)
+            for size in np.unique(sizes):
+                chosen = np.flatnonzero(sizes == size)
+                vectors = np.frombuffer(b"".join(packed[i] for i in chosen)).reshape(len(chosen), size)
+                first = rotated(vectors).reshape(len(chosen), BLOCKS, -1)
+                reach = np.sqrt(_budget(cosine, first.shape[2])) + 1
+                place = first[:, :, 0] / (2 * reach)
+                home, last = np.floor(place).astype(np.int32), np.floor(place + 0.5).astype(np.int32)
+                row, block = np.indices(home.shape)
+                visits = last > home
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c)) for c in (
+                        (ids[chosen][row.ravel()], ids[chosen][row[visits]]),
+                        (np.full(home.size, size, np.int32), np.full(visits.sum(), size, np.int32)),
+                        (block.ravel().astype(np.int32), block[visits].astype(np.int32)),
+                        (home.ravel(), last[visits]),
+                        (np.ones(home.size, bool), np.zeros(visits.sum(), bool)),
+                    )],
+                    ["vec_id", "size", "block", "range", "home"],
+                )
 
     return run
 
 
 def _near_pairs(vectors: np.ndarray, home: np.ndarray, sides: np.ndarray, block: int, cosine: float):
-    """Index pairs of near vectors that belong to this block."""
+    """Index pairs of near vectors that belong to this block.  Two visitors
+    meet where one of them is at home."""
     coordinates = rotated(vectors)
     width = coordinates.shape[1] // BLOCKS
     budget = _budget(cosine, width)
-    own = (coordinates[:, block * width:(block + 1) * width] / UNITS).astype(np.float32)
-    squares = (own ** 2).sum(axis=1)
     limit = np.float32(budget / UNITS ** 2 + 1e-5)
     lengths = np.linalg.norm(vectors, axis=1)
     across = sides.min() != sides.max()
-    places = np.arange(len(vectors))
-    for start in range(0, len(vectors), _STEP):
-        rows = slice(start, start + _STEP)
-        near = squares[rows, None] + squares[None, start:] - 2 * own[rows] @ own[start:].T <= limit
-        first, second = np.nonzero(near)
-        first, second = places[rows][first], places[start:][second]
-        wanted = (first < second) & (home[first] | home[second])
-        if across:
-            wanted &= sides[first] != sides[second]
-        first, second = first[wanted], second[wanted]
-        for at in range(0, len(first), 1 << 15):
-            i, j = first[at:at + (1 << 15)], second[at:at + (1 << 15)]
-            linked = np.einsum("nd,nd->n", vectors[i], vectors[j]) / (lengths[i] * lengths[j]) >= cosine
-            i, j = i[linked], j[linked]
-            parts = ((coordinates[i] - coordinates[j]) ** 2).reshape(len(i), BLOCKS, width).sum(axis=2)
-            counted = (parts <= budget).argmax(axis=1) == block
-            yield i[counted], j[counted]
+    places = np.argsort(~home, kind="stable")  # those at home first
+    own = (coordinates[places, block * width:(block + 1) * width] / UNITS).astype(np.float32)
+    squares, ones = (own ** 2).sum(axis=1)[:, None], np.ones((len(own), 1), np.float32)
+    # One product gives all squared distances.
+    left, right = np.hstack([own, squares, ones]), np.hstack([-2 * own, ones, squares]).T.copy()
+    for top in range(0, int(home.sum()), _TILE):
+        rows = left[top:min(top + _TILE, int(home.sum()))]
+        for start in range(top, len(own), 4 * _TILE):
+            found = np.flatnonzero(rows @ right[:, start:start + 4 * _TILE] <= limit)
+            first, second = np.divmod(found, min(4 * _TILE, len(own) - start))
+            later = second + start > first + top
+            first, second = places[first[later] + top], places[second[later] + start]
+            if across:
+                wanted = sides[first] != sides[second]
+                first, second = first[wanted], second[wanted]
+            for at in range(0, len(first), 1 << 15):
+                i, j = first[at:at + (1 << 15)], second[at:at + (1 << 15)]
+                linked = np.einsum("nd,nd->n", vectors[i], vectors[j]) / (lengths[i] * lengths[j]) >= cosine
+                i, j = i[linked], j[linked]
+                parts = ((coordinates[i] - coordinates[j]) ** 2).reshape(len(i), BLOCKS, width).sum(axis=2)
+                counted = (parts <= budget).argmax(axis=1) == block
+                if counted.any():
+                    yield i[counted], j[counted]
 
 
 def _joined(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -168,7 +169,8 @@ def _link_task(cosine: float):
 
 def _class_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_vector(values) for values in batch.column("embedding").to_pylist()]
+        column = batch.column("embedding")
+        found = [_vector(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else None for v in column]
         yield pa.RecordBatch.from_arrays(
             [batch.column("vec_id"), pa.array([None if v is None else v.tobytes() for v in found], pa.binary())],
             ["vec_id", "vector"],
@@ -194,16 +196,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = spark.read.parquet(f"{folder}/classes")
 
     classes.repartition("vec_id").select("vec_id", "vector").mapInArrow(
-        _place_batches(cosine), "vec_id long, cell string, block int, home boolean"
+        _place_batches(cosine), "vec_id long, size int, block int, range int, home boolean"
     ).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    parts = places.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
-    members = places.join(parts, "cell").withColumn("part", F.pmod(F.hash("vec_id"), F.col("parts")))
+    key = ["size", "block", "range"]
+    parts = places.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
+    members = places.join(parts, key).withColumn("part", F.pmod(F.hash("vec_id"), F.col("parts")))
     meeting = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     meeting.join(classes, "vec_id").select(
-        "vec_id", "copies", "vector", "block", "home", "part", "cell",
+        "vec_id", "copies", "vector", "home", "part", *key,
         F.least("part", "other").alias("_a"), F.greatest("part", "other").alias("_b"),
-    ).groupBy("cell", "_a", "_b").applyInArrow(
+    ).groupBy(*key, "_a", "_b").applyInArrow(
         _link_task(cosine), "vec_id long, links long, other long"
     ).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
