@@ -16,7 +16,10 @@ types to null as well but is reported as ``"null"`` by :func:`json_type`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TEXT = "text"
@@ -25,6 +28,62 @@ INT = "int"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Keys around a text that is parsed as the only element of an array.  A text
+# that is not exactly one value breaks the array or gives it more elements.
+_WRAPPED = "one_json_value"
+_END = "end_of_one_json_value"
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+
+
+def parse_object(spark: SparkSession, text: Column, schema: str) -> Column:
+    """``text`` as a struct of ``schema`` if it is exactly one JSON object,
+    else null.  An object may repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPED}":['), text, F.lit(f'],"{_END}":true}}'))
+    parsed = F.from_json(
+        F.when(F.ltrim(text).startswith("{"), wrapped),
+        f"{_WRAPPED} array<struct<{schema}>>, {_END} boolean, _corrupt string", _PARSE_OPTIONS,
+    )
+    return F.get(F.filter(F.array(parsed), lambda p: (
+        p["_corrupt"].isNull() & p[_END] & (F.size(p[_WRAPPED]) == 1)
+    )), F.lit(0))[_WRAPPED][0]
+
+
+def needs_literal(v: Column) -> Column:
+    """True for a number whose text the parser may have changed, such as 1.50."""
+    t = _type_name(v)
+    return F.coalesce(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(False))
+
+
+def number_literals(text: Column, keys: dict[str, str], array_key: str | None = None) -> Column:
+    """The numbers of a JSON object as they are written, by column name.
+
+    ``keys`` maps column names to keys of the object, or of every element of
+    its array ``array_key``; the result is then an array.  A null text gives
+    null, so callers pass only the texts that need it.
+    """
+    fields = ", ".join(f"{name}: string" for name in keys)
+    kind = pa.struct([(name, pa.string()) for name in keys])
+
+    class Literal(str):
+        pass
+
+    def written(item) -> dict:
+        found = item if isinstance(item, dict) else {}
+        return {n: str(v) if isinstance(v := found.get(k), Literal) else None for n, k in keys.items()}
+
+    def read(value: str | None):
+        if value is None:
+            return None
+        parsed = json.loads(value, parse_int=Literal, parse_float=Literal, parse_constant=Literal)
+        return written(parsed) if array_key is None else [written(i) for i in parsed.get(array_key) or []]
+
+    @F.arrow_udf(f"struct<{fields}>" if array_key is None else f"array<struct<{fields}>>")
+    def literals(values: pa.Array) -> pa.Array:
+        return pa.array([read(v) for v in values.to_pylist()], kind if array_key is None else pa.list_(kind))
+
+    return literals(text)
+
 
 def _type_name(v: Column) -> Column:
     return F.schema_of_variant(v)

@@ -6,9 +6,7 @@ at any scale.
   standard error beyond that is about ``1 / sqrt(2 ** lg_nom_entries)``.
 * Price quantiles per brand: ``percentile_approx`` with a rank error of
   ``1 / accuracy`` of the brand's row count.
-* Heavy products: a Misra-Gries summary of ``k`` counters per partition.
-  Summaries merge by addition; every merged count undercounts by at most
-  ``N / (k + 1)``, and only ``k`` rows per partition are shuffled.
+* Heavy products: exact counts, since partial counts per task are as cheap.
 * Stratified sample: each row is kept when a seeded hash of the row falls
   below the fraction, so a seed always selects the same rows whatever the
   partitioning; a brand with no kept row keeps its row of smallest hash.
@@ -16,12 +14,8 @@ at any scale.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import LISTINGS_SCHEMA
@@ -29,7 +23,7 @@ from listing_lake.operators.brands import with_brand_key
 from listing_lake.operators.current import latest_product_state
 
 
-def approx_distinct_products_by_day(listings: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_products_by_day(listings: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct listed products per crawl day."""
     rows = listings.where(F.col("product_id").isNotNull())
     sketch = F.theta_sketch_agg(F.col("product_id"), lg_nom_entries)
@@ -51,55 +45,15 @@ def approx_price_quantiles_by_brand(listings: DataFrame, accuracy: int = 10_000)
     return agg.select("brand_key", "products", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-_SUMMARY_SCHEMA = StructType(
-    [StructField("product_id", StringType()), StructField("approx", LongType())]
-)
-
-
-def _misra_gries(k: int):
-    """Partition function: a Misra-Gries summary of ``k`` counters, plus one
-    row with a null id that carries the partition's row count."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        kept = counts[counts > cut] - cut
-        return kept
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = counts.add(pdf["product_id"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 8 * k:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        out = pd.DataFrame({"product_id": counts.index.astype(object), "approx": counts.values})
-        total = pd.DataFrame({"product_id": [None], "approx": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def approx_heavy_products(listings: DataFrame, share: float = 0.01, counters: int = 2_000) -> DataFrame:
+def approx_heavy_products(listings: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding more than ``share`` of all listed result slots, with
-    approximate slot counts.
-
-    With ``counters`` summaries the undercount is below ``N / counters``;
-    products are reported when their estimate exceeds
-    ``(share - 1 / (2 * counters)) * N``, so every product above ``share``
-    is reported and none below ``share - 1 / counters``.
-    """
-    rows = listings.where(F.col("product_id").isNotNull()).select("product_id")
-    summaries = rows.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("product_id").agg(F.sum("approx").alias("approx_slots"))
-    total = merged.where(F.col("product_id").isNull()).agg(F.sum("approx_slots")).scalar()
-    cut = F.lit(share - 1.0 / (2 * counters)) * total
-    return merged.where(F.col("product_id").isNotNull() & (F.col("approx_slots") > cut)).select(
-        "product_id", F.col("approx_slots").cast("bigint")
+    their slot counts.  A plain grouped count sends one row per product and
+    task, so the counts are exact."""
+    counts = listings.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("approx_slots")
     )
+    total = listings.agg(F.count("product_id")).scalar()
+    return counts.where(F.col("approx_slots") > F.lit(share) * total)
 
 
 def _unit_hash(seed: int, cols: list[str]):

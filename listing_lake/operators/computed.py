@@ -16,15 +16,3 @@ def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``df`` with ``columns`` added, each evaluated once per row."""
     one_row = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
     return df.select("*", F.inline(one_row))
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spreads a batch input over all cores before a CPU-heavy parse when it
-    has fewer splits than the session has cores (a few large files).  Inputs
-    that already have enough splits, and streams, are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 from listing_lake.functions import json_values as jv
 from listing_lake.functions.schemas import BRONZE_FIELDS, BRONZE_SCHEMA
 from listing_lake.functions.text import strip_ws
-from listing_lake.operators.computed import spread_for_parsing, with_computed
+from listing_lake.operators.computed import with_computed
 
 # Lines that only frame the exported array.
 FRAMING_LINES = ("", "[", "]", "][")
 
 # Every bronze field parsed as a variant, so that each value keeps its JSON
-# type; the corrupt-record column marks text that is not a JSON object.
-_RECORD_SCHEMA = ", ".join(f"{name} variant" for name, _ in BRONZE_FIELDS) + (
-    ", _corrupt string"
-)
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# type.
+_RECORD_SCHEMA = ", ".join(f"{name}: variant" for name, _ in BRONZE_FIELDS)
+_TEXT_FIELDS = [name for name, kind in BRONZE_FIELDS if kind == jv.TEXT]
 
 
 def normalized_line(line: Column) -> Column:
@@ -34,39 +32,22 @@ def normalized_line(line: Column) -> Column:
     return F.regexp_replace(strip_ws(line), ",$", "")
 
 
-def parse_record(text: Column) -> Column:
-    """Struct of the nine fields as variants (null when absent)."""
-    return F.from_json(text, _RECORD_SCHEMA, _PARSE_OPTIONS)
-
-
-def is_complete_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one complete JSON object."""
-    body = strip_ws(text)
-    return (
-        body.startswith("{")
-        & body.endswith("}")
-        & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-    )
-
-
 def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``_text`` (normalized line), ``_rec`` (variant fields) and
     ``_is_record`` (complete JSON object) to a frame of lines."""
     text = normalized_line(F.col(line_col))
-    parsed = with_computed(spread_for_parsing(df), {"_text": text, "_rec": parse_record(text)})
-    return parsed.withColumn(
-        "_is_record",
-        F.coalesce(is_complete_object(F.col("_text"), F.col("_rec")), F.lit(False)),
-    )
+    parsed = with_computed(df, {
+        "_text": text, "_rec": jv.parse_object(df.sparkSession, text, _RECORD_SCHEMA)
+    })
+    return parsed.withColumn("_is_record", F.col("_rec").isNotNull())
 
 
-def typed_fields(rec: str = "_rec", is_record: str = "_is_record") -> list[Column]:
+def typed_fields() -> list[Column]:
     """The nine bronze columns typed from the parsed record; all null when the
     line is not a complete object."""
-    ok = F.col(is_record)
     return [
-        F.when(ok, jv.typed(F.col(rec)[name], kind)).alias(name)
+        F.coalesce(F.col("_literal")[name], jv.typed(F.col("_rec")[name], kind)).alias(name)
+        if kind == jv.TEXT else jv.typed(F.col("_rec")[name], kind).alias(name)
         for name, kind in BRONZE_FIELDS
     ]
 
@@ -79,7 +60,9 @@ def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     parsed = with_parsed_line(lines.where(strip_ws(F.col("line")) != ""))
-    return with_computed(parsed.select(*keep, "_rec", "_is_record"), {
+    changed = F.exists(F.array(*[jv.needs_literal(F.col("_rec")[n]) for n in _TEXT_FIELDS]), lambda x: x)
+    literal = jv.number_literals(F.when(changed, F.col("_text")), {n: n for n in _TEXT_FIELDS})
+    return with_computed(parsed.select(*keep, "_rec", literal.alias("_literal")), {
         f.name: c for f, c in zip(BRONZE_SCHEMA.fields, typed_fields())
     }).select(*keep, *BRONZE_SCHEMA.fieldNames())
 

@@ -18,33 +18,17 @@ from listing_lake.functions.schemas import (
 )
 from listing_lake.functions.text import strip_ws, text_key
 from listing_lake.operators.brands import brand_key_sql, with_brand_key
-from listing_lake.operators.computed import spread_for_parsing, with_computed
+from listing_lake.operators.computed import with_computed
 
-_BODY_SCHEMA = "data variant, paging variant, _corrupt string"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+_BODY_SCHEMA = "data: variant, paging: variant"
 
 OK_STATUS = 200
 
 
-def parse_body(body: Column) -> Column:
-    """Struct of ``data`` and ``paging`` as variants, plus a corrupt flag."""
-    return F.from_json(body, _BODY_SCHEMA, _PARSE_OPTIONS)
-
-
-def body_is_object(body: Column, parsed: Column) -> Column:
-    """True when the body is one complete JSON object."""
-    text = strip_ws(body)
-    return F.coalesce(
-        text.startswith("{") & text.endswith("}")
-        & parsed.isNotNull() & parsed["_corrupt"].isNull(),
-        F.lit(False),
-    )
-
-
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Adds ``_doc`` (parsed body) and ``parsed`` (complete JSON object)."""
-    parsed = with_computed(spread_for_parsing(pages), {"_doc": parse_body(F.col("body"))})
-    return parsed.withColumn("parsed", body_is_object(F.col("body"), F.col("_doc")))
+    doc = jv.parse_object(pages.sparkSession, strip_ws(F.col("body")), _BODY_SCHEMA)
+    return with_computed(pages, {"_doc": doc}).withColumn("parsed", F.col("_doc").isNotNull())
 
 
 def _items(doc: Column) -> Column:
@@ -86,22 +70,40 @@ def explode_items(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def item_fields(field_map: dict[str, str] = INTENDED_FIELD_MAP) -> list[Column]:
     """The nine bronze fields of an ``item`` variant, typed by the bronze
-    rules; ``field_map`` gives the JSON path read for each field."""
+    rules; ``field_map`` gives the JSON path read for each field.  Numbers in
+    text fields come from ``literal`` where the parser may have changed them."""
+    typed = {
+        name: jv.typed(F.try_variant_get(F.col("item"), field_map[name], "variant"), kind)
+        for name, kind in BRONZE_FIELDS
+    }
     return [
-        jv.typed(F.try_variant_get(F.col("item"), field_map[name], "variant"), kind)
-        .alias(name)
+        (F.coalesce(F.col("literal")[name], typed[name]) if kind == jv.TEXT else typed[name]).alias(name)
         for name, kind in BRONZE_FIELDS
     ]
 
 
+def with_literals(parsed: DataFrame, field_map: dict[str, str]) -> DataFrame:
+    """Adds ``_literals``: per item the written numbers of text fields, null
+    for bodies without such a number.  Text fields are top-level keys."""
+    paths = {name: field_map[name] for name, kind in BRONZE_FIELDS if kind == jv.TEXT}
+    changed = F.exists(_items(F.col("_doc")), lambda item: F.exists(
+        F.array(*[jv.needs_literal(F.try_variant_get(item, path, "variant")) for path in paths.values()]), lambda x: x
+    ))
+    keys = {name: path.removeprefix("$.") for name, path in paths.items()}
+    return parsed.withColumn("_literals", jv.number_literals(F.when(changed, F.col("body")), keys, "data"))
+
+
 def extract_records(
     pages: DataFrame,
     field_map: dict[str, str] = INTENDED_FIELD_MAP,
     keep: tuple[str, ...] = ("fetch_id",),
 ) -> DataFrame:
     """Nine-field product records from every item of every parseable body."""
-    items = explode_items(pages, list(keep))
-    return items.select(*keep, "item_index", *item_fields(field_map))
+    parsed = with_parsed_body(pages.select(*keep, "body")).where(F.col("parsed"))
+    items = with_literals(parsed, field_map).select(
+        *keep, "_literals", F.posexplode(_items(F.col("_doc"))).alias("item_index", "item")
+    ).withColumn("literal", F.get("_literals", F.col("item_index")))
+    return items.select(*keep, F.col("item_index").cast("int").alias("item_index"), *item_fields(field_map))
 
 
 def page_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -163,8 +165,11 @@ def crawl_records(
     kept by an aggregation and its items are extracted from it."""
     one = pages.where(F.col("crawl_id") == F.lit(crawl_id))
     usable = usable_fetches(one, ["page", "fetch_id"])
-    newest = usable.groupBy("page").agg(F.max_by(F.col("_doc"), F.col("fetch_id")).alias("_doc"))
-    items = newest.select(F.explode(_items(F.col("_doc"))).alias("item"))
+    documents = with_literals(usable, field_map).select("page", "fetch_id", F.struct("_doc", "_literals").alias("_page"))
+    newest = documents.groupBy("page").agg(F.max_by("_page", "fetch_id").alias("_page")).select("_page.*")
+    items = newest.select("_literals", F.posexplode(_items(F.col("_doc"))).alias("place", "item")).withColumn(
+        "literal", F.get("_literals", F.col("place"))
+    )
     return items.select(*item_fields(field_map))
 
 
@@ -182,7 +187,10 @@ def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
         F.count(F.lit(1)).alias("fetched_pages"),
         F.collect_list("page").alias("_fetched"),
     )
-    wanted = F.sequence(F.lit(1).cast("bigint"), F.col("expected_pages"))
+    # A total below zero promises no page; sequence() would count down.
+    wanted = F.when(
+        F.col("expected_pages") >= 1, F.sequence(F.lit(1).cast("bigint"), F.greatest(F.lit(1), "expected_pages"))
+    ).when(F.col("expected_pages").isNotNull(), F.array().cast("array<bigint>"))
     missing = F.array_sort(F.array_except(wanted, F.col("_fetched")))
     out = crawls.join(per_crawl, "crawl_id", "left")
     missing_pages = F.coalesce(missing, F.array().cast("array<bigint>"))

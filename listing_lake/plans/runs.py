@@ -42,10 +42,7 @@ from listing_lake.sources.bronze import read_bronze
 from listing_lake.sources.history import read_history
 
 # The search API's paging address; the page number is appended verbatim.
-SEARCH_URL_PREFIX = (
-    "https://api.example.invalid/api/v2/products?limit=40&include=advertisement"
-    "&aggregations=2&q=gi%C3%A0y+th%E1%BB%83+thao+nam&page="
-)
+SEARCH_URL_PREFIX = "https://search.example.invalid/listings?term=gi%C3%A0y%20da&page="
 
 # ---------------------------------------------------------------------------
 # Default parameters, read from the data.
@@ -215,10 +212,12 @@ def run_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _crawl_defaults(pages: DataFrame) -> tuple[str, dt.datetime, dt.date]:
+    """The newest crawl with its last fetch time and date in UTC, whatever the
+    time zones of the session and of this machine."""
     crawl = newest_crawl(pages)
-    last = pages.where(F.col("crawl_id") == F.lit(crawl)).agg(F.max("fetched_at")).first()[0]
-    last_utc = last.astimezone(dt.timezone.utc) if last.tzinfo else last
-    return crawl, last_utc.replace(microsecond=0), last_utc.date()
+    seconds = pages.where(F.col("crawl_id") == F.lit(crawl)).agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
+    last = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+    return crawl, last, last.date()
 
 
 def run_crawl_to_bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -115,19 +115,6 @@ def test_heavy_products_within_bounds(spark, sf001):
     assert all(counts[pid] >= 0.009 * n and abs(got[pid] - counts[pid]) <= 0.001 * n for pid in got)
 
 
-def test_heavy_products_summary_merges(spark):
-    # Many partitions with a small counter budget still bound the error.
-    ids = [f"p{i % 7}" if i % 3 else f"q{i}" for i in range(6000)]
-    df = spark.createDataFrame([(x,) for x in ids], "product_id string").repartition(12)
-    listings = df.select("product_id")
-    summaries = listings.mapInPandas(approx._misra_gries(50), approx._SUMMARY_SCHEMA)
-    merged = {r[0]: r[1] for r in summaries.groupBy("product_id").agg(F.sum("approx")).collect()}
-    counts = Counter(ids)
-    assert merged[None] == len(ids)
-    for pid in (f"p{i}" for i in range(7)):
-        assert counts[pid] - len(ids) / 51 <= merged.get(pid, 0) <= counts[pid]
-
-
 def test_quantiles_within_rank_error(spark, sf001):
     listings = tables.listings(spark, sf001)
     cur = latest_product_state(listings).where((F.col("price") > 0) & ~F.isnan("price")).collect()
