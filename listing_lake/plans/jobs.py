@@ -127,7 +127,7 @@ def history_rows(listings: DataFrame) -> DataFrame:
 def load_history(listings: DataFrame, history_path: str) -> None:
     """Loads (or reloads) every object in ``listings`` into the history;
     the objects' previous rows are replaced and all others kept."""
-    write_history(history_rows(listings), history_path)
+    write_history(history_rows(listings), listings, history_path)
 
 
 def backfill_history(
@@ -140,7 +140,7 @@ def backfill_history(
     d = utc_date(F.col("batch_ts"))
     lo, hi = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
     in_range = listings.where(d.between(lo, hi))
-    write_history(history_rows(in_range), history_path)
+    write_history(history_rows(in_range), in_range, history_path)
     stored = read_history(listings.sparkSession, history_path)
     return stored.where(F.col("ingestion_date").between(lo, hi))
 
@@ -148,7 +148,9 @@ def backfill_history(
 # ---------------------------------------------------------------------------
 # Keyed current catalog.
 
-APPLIED_SUFFIX = "__applied"
+# View property that names the log of applied objects, so that the catalog and
+# its log are published in one step.
+APPLIED = "listing_lake.applied_objects"
 
 
 def merge_current_catalog(
@@ -158,24 +160,23 @@ def merge_current_catalog(
     keyed catalog ``catalog_table`` and returns the published catalog.
 
     The catalog and its log of applied objects are both replaced by new
-    versions; objects already in the log are skipped, so rerunning a batch
-    changes nothing.
+    versions, which one view publishes together; objects already in the log
+    are skipped, so rerunning a batch, also after a stop at any point, changes
+    nothing more.
     """
-    applied_table = catalog_table + APPLIED_SUFFIX
     has_state = spark.catalog.tableExists(catalog_table)
     incoming = cleaned_rows(listings)
     state = None
     if has_state:
-        applied = spark.table(applied_table)
+        applied = spark.table(catalog.view_property(spark, catalog_table, APPLIED))
         incoming = incoming.join(applied, "object_name", "left_anti")
         state = spark.table(catalog_table)
     merged = merge_catalog(state, incoming)
     new_objects = incoming.select("object_name").distinct()
-    log = new_objects if not has_state else new_objects.unionByName(spark.table(applied_table))
+    log = new_objects if not has_state else new_objects.unionByName(applied)
     catalog_version = catalog.new_version_name(catalog_table)
-    applied_version = catalog.new_version_name(applied_table)
+    applied_version = catalog.new_version_name(f"{catalog_table}__applied")
     merged.write.format("parquet").saveAsTable(catalog_version)
     log.distinct().write.format("parquet").saveAsTable(applied_version)
-    catalog.publish(spark, catalog_table, catalog_version)
-    catalog.publish(spark, applied_table, applied_version)
+    catalog.publish(spark, catalog_table, catalog_version, {APPLIED: applied_version})
     return spark.table(catalog_table).select(*CATALOG_STATE_COLUMNS)

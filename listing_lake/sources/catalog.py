@@ -5,12 +5,13 @@ replacement writes a new version under a new name and then repoints the
 view, so readers never see a half-written table and a failed write leaves
 the previous version readable.  The schema may change between versions,
 and partition pruning works through the view.  Old versions are left in
-place for readers that are still running; retention is the operator's
-choice.
+place for readers that are still running, until ``drop_old_versions``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import time
 import uuid
 
@@ -23,6 +24,8 @@ from listing_lake.functions.schemas import SILVER_SCHEMA
 SILVER = "silver"
 GOLD = "gold"
 PRODUCTS = "products"
+# View property that names the published version.
+VERSION = "listing_lake.version"
 
 
 def create_namespaces(spark: SparkSession, names: list[str], warehouse: str) -> list[str]:
@@ -44,8 +47,31 @@ def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def publish(spark: SparkSession, name: str, version: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+def publish(spark: SparkSession, name: str, version: str, properties: dict[str, str] | None = None) -> None:
+    """Points ``name`` at ``version`` in one step, with properties to go with it."""
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in {VERSION: version, **(properties or {})}.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+
+
+def view_property(spark: SparkSession, name: str, key: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('{key}')").first()["value"]
+
+
+def drop_old_versions(spark: SparkSession, name: str, older_than: dt.timedelta, now: dt.datetime | None = None) -> list[str]:
+    """Drops the replaced versions of ``name`` written more than ``older_than``
+    before ``now``, with their data, never the published one.  Returns their
+    names.  Choose an age beyond the longest query."""
+    namespace, _, table = name.rpartition(".")
+    published = view_property(spark, name, VERSION).rpartition(".")[2]
+    limit = ((now or dt.datetime.now(dt.timezone.utc)) - older_than).timestamp() * 1000
+    version = re.compile(re.escape(table) + r"__v(\d+)_[0-9a-f]{8}")
+    dropped = []
+    for row in spark.sql(f"SHOW TABLES IN {namespace}").collect():
+        found = version.fullmatch(row["tableName"])
+        if found and row["tableName"] != published and int(found[1]) < limit:
+            spark.sql(f"DROP TABLE {namespace}.{row['tableName']}")
+            dropped.append(f"{namespace}.{row['tableName']}")
+    return sorted(dropped)
 
 
 def _ddl(schema: StructType) -> str:

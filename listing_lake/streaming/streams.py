@@ -60,10 +60,11 @@ PRICE_DROP = 0.2
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``path``, oldest first.
-    With one file per trigger, each landed file is its own micro-batch."""
+    With one file per trigger, each landed file is its own micro-batch, which
+    only jobs that depend on the order of arrival need."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -253,13 +254,12 @@ def price_point_stream(
     listings: DataFrame, points_log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Appends each product's price point per landed batch (its first row by
-    R within the object) to ``points_log``."""
+    R within the object) to ``points_log``, with the columns that rank it, as
+    an object may arrive in several files."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = cleaned_rows(batch).select(*CURRENT_COLUMNS)
-        points = first_by(rows, ["product_id", "object_name"]).select(
-            "product_id", "object_name", "batch_ts", "price"
-        )
+        points = first_by(rows, ["product_id", "object_name"])
         points.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(points_log)
 
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -271,7 +271,7 @@ def read_price_drop_alerts(spark: SparkSession, points_log: str) -> DataFrame:
     product, with batches placed by crawl time, not by arrival."""
     from pyspark.sql import Window
 
-    points = spark.read.parquet(points_log).dropDuplicates(["product_id", "object_name"])
+    points = first_by(spark.read.parquet(points_log).select(*CURRENT_COLUMNS), ["product_id", "object_name"])
     w = Window.partitionBy("product_id").orderBy("batch_ts", "object_name")
     old = F.lag("price").over(w)
     pairs = points.select(

@@ -8,13 +8,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.functions.schemas import BRONZE_SCHEMA
+from listing_lake.functions.schemas import BRONZE_SCHEMA, LISTINGS_SCHEMA
 from listing_lake.operators.current import latest_product_state
 from listing_lake.operators.quality import QualityCheckError
 from listing_lake.plans import jobs
 from listing_lake.sources import catalog, tables
 from listing_lake.sources.bronze import land_bronze_batch, read_bronze
-from listing_lake.sources.history import read_history
+from listing_lake.sources.catalog import drop_old_versions, replace_table
+from listing_lake.sources.history import compact_history, read_history
 
 
 def _records(spark, rows):
@@ -169,3 +170,52 @@ def test_daily_run_stops_at_a_failed_check(spark, sf001, scratch, monkeypatch):
                                batch_ts=dt.datetime(2025, 9, 14, 8, 0, 0))
     assert spark.table(first.silver.table).count() == silver_before
     assert spark.table(first.gold["dim_products"]).count() == dim_before
+
+
+def _listing(obj, day, product_id, price=5.0):
+    ts = dt.datetime(2025, 7, day, 8)
+    return (ts, obj, ts, 1, product_id, "n", "b", price, price, 1, 4.0, 1, 1)
+
+
+def test_reload_that_empties_an_object_or_moves_its_date(spark, scratch):
+    # Listings made up for the test.
+    frame = lambda rows: spark.createDataFrame(rows, LISTINGS_SCHEMA)
+    first = frame([_listing("a", 1, "1"), _listing("b", 1, "2"), _listing("c", 2, "3")])
+    again = frame([_listing("a", 1, None), _listing("b", 5, "2", 7.0)])
+    path = f"{scratch}/history"
+    jobs.load_history(first, path)
+    # A load that stopped before it listed its objects is not seen.
+    jobs.history_rows(again).withColumn("load_id", F.lit("9")).write.mode("append").partitionBy(
+        "ingestion_date").parquet(f"{path}/rows")
+    assert read_history(spark, path).count() == 3
+    jobs.load_history(again, path)
+    expected = [("b", dt.date(2025, 7, 5), 7.0), ("c", dt.date(2025, 7, 2), 5.0)]
+    found = lambda where: sorted((r["object_name"], r["ingestion_date"], r["price"]) for r in read_history(spark, where).collect())
+    assert found(path) == expected
+    compact_history(spark, path, f"{scratch}/compact")
+    assert found(f"{scratch}/compact") == expected
+
+
+def test_merge_stopped_before_publishing_can_be_rerun(spark, scratch, monkeypatch):
+    # Listings made up for the test.
+    table = f"{_ns(spark, scratch)}.catalog"
+    batches = [spark.createDataFrame([_listing(o, d, "1")], LISTINGS_SCHEMA) for o, d in (("a", 1), ("b", 2))]
+    jobs.merge_current_catalog(spark, batches[0], table)
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs.catalog, "publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            jobs.merge_current_catalog(spark, batches[1], table)
+    for _ in range(2):
+        merged = jobs.merge_current_catalog(spark, batches[1], table).collect()
+    assert [r["batches_seen"] for r in merged] == [2]
+
+
+def test_old_versions_are_dropped_but_never_the_published_one(spark, scratch):
+    name = f"{_ns(spark, scratch)}.products"
+    versions = [replace_table(spark.range(n), name) for n in (1, 2, 3)]
+    replace_table(spark.range(9), name + "_other")
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=31)
+    assert drop_old_versions(spark, name, dt.timedelta(days=40), later) == []
+    assert drop_old_versions(spark, name, dt.timedelta(days=30), later) == sorted(versions[:2])
+    assert drop_old_versions(spark, name, dt.timedelta(days=30), later) == []
+    assert spark.table(name).count() == 3 and spark.table(name + "_other").count() == 9

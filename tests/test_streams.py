@@ -52,7 +52,7 @@ def test_watermark_drops_batches_two_days_late(spark, scratch):
     _land(landing, 2, _batch(20, "b", [("1", "ACME ", 10.0), ("2", "Bolt", 5.0)]), LISTING_TYPES)
     _land(landing, 3, _batch(15, "c", [("1", "Acme", 9.0)]), LISTING_TYPES)   # 5 days late
     _land(landing, 4, _batch(19, "d", [("2", "Bolt", 5.0)]), LISTING_TYPES)   # 1 day late
-    src = lambda: streams.read_landing(spark, landing, LISTINGS_SCHEMA)
+    src = lambda: streams.read_landing(spark, landing, LISTINGS_SCHEMA, files_per_trigger=1)
     _run(streams.brand_counts_stream(src(), log, ck))
     _run(streams.brand_counts_stream(src(), log, ck))
     got = {(r["brand_key"], r["batch_date"].day): r["rows"]
@@ -96,6 +96,18 @@ def test_price_drop_alerts_place_late_batches_by_time(spark, scratch):
     assert abs(alerts[0]["drop_pct"] - 100 * 20 / 90) < 1e-9
 
 
+def test_price_drop_of_an_object_in_two_files(spark, scratch):
+    landing, log, ck = f"{scratch}/in", f"{scratch}/points", f"{scratch}/ck"
+    _land(landing, 1, _batch(10, "a", [("1", "Acme", 100.0)]), LISTING_TYPES)
+    first, second = _batch(20, "b", [("1", "Acme", 50.0)]), _batch(20, "b", [("1", "Acme", 99.0)])
+    second[0]["slot"] = first[0]["slot"] + 1
+    _land(landing, 2, second, LISTING_TYPES)
+    _land(landing, 3, first, LISTING_TYPES)
+    source = streams.read_landing(spark, landing, LISTINGS_SCHEMA, files_per_trigger=1)
+    _run(streams.price_point_stream(source, log, ck))
+    assert [r["new_price"] for r in streams.read_price_drop_alerts(spark, log).collect()] == [50.0]
+
+
 FEED_TYPES = pa.schema([("line_id", pa.int64()), ("object_name", pa.string()),
                         ("line_no", pa.int32()), ("line", pa.string()),
                         ("landed_at", pa.timestamp("us", tz="UTC"))])
