@@ -59,7 +59,14 @@ def _text_key(s: pd.Series) -> pd.Series:
 
 @F.pandas_udf(StringType())
 def _brand_key(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: _key(x) or "unknown")
+    keys: dict = {}  # brands repeat within a batch of rows
+
+    def key(x):
+        if x not in keys:
+            keys[x] = _key(x) or "unknown"
+        return keys[x]
+
+    return s.map(key)
 
 
 def strip_ws(c: Column) -> Column:

@@ -60,12 +60,19 @@ def price_consistency_flags(listings: DataFrame) -> DataFrame:
 
 def late_batch_report(listings: DataFrame) -> DataFrame:
     """Landing delay of each object and whether a newer batch landed
-    before it.  The window runs over one row per object."""
+    before it.  Windows run within a crawl day, and over one row per day."""
     objects = listings.groupBy("object_name").agg(
         F.min("batch_ts").alias("batch_ts"), F.min("landed_at").alias("landed_at")
     )
-    newer = Window.orderBy(-F.unix_micros("batch_ts")).rangeBetween(Window.unboundedPreceding, -1)
-    earliest_newer = F.min("landed_at").over(newer)
+    day = F.floor(F.unix_micros("batch_ts") / F.lit(86_400_000_000)).alias("_day")
+    objects = objects.withColumn("_day", day)
+    later_days = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = objects.groupBy("_day").agg(F.min("landed_at").alias("_landed")).select(
+        "_day", F.min("_landed").over(later_days).alias("_later")
+    )
+    objects = objects.join(days, "_day")
+    same_day = Window.partitionBy("_day").orderBy(-F.unix_micros("batch_ts")).rangeBetween(Window.unboundedPreceding, -1)
+    earliest_newer = F.least(F.min("landed_at").over(same_day), F.col("_later"))
     delay = F.floor(
         (F.unix_micros("landed_at") - F.unix_micros("batch_ts")) / F.lit(1_000_000)
     ).cast("bigint")

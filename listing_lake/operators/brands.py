@@ -53,14 +53,11 @@ def brand_canonical_map(listings: DataFrame) -> DataFrame:
 def with_brand_key(df: DataFrame, column: str = "brand_name") -> DataFrame:
     """``df`` with the ``brand_key`` of its brand column.
 
-    The key is computed once per distinct spelling and joined back; the
-    table of spellings is small, and AQE picks the join from its real size.
-    A null brand and an empty one both map to 'unknown'.
+    The key is added row by row, without a shuffle; within a batch of rows it
+    is computed once per distinct spelling.  A null brand and an empty one
+    both map to 'unknown'.
     """
-    raw = F.coalesce(F.col(column), F.lit(""))
-    spellings = df.select(raw.alias("_raw_brand")).distinct()
-    keys = with_computed(spellings, {"brand_key": brand_key(F.col("_raw_brand"))})
-    return df.withColumn("_raw_brand", raw).join(keys, "_raw_brand").drop("_raw_brand")
+    return with_computed(df, {"brand_key": brand_key(F.coalesce(F.col(column), F.lit("")))})
 
 
 def _valid_price():
