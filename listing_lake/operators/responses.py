@@ -164,15 +164,48 @@ def crawl_records(
     Each body is parsed once; the newest usable document of every page is
     kept by an aggregation and its items are extracted from it."""
     one = pages.where(F.col("crawl_id") == F.lit(crawl_id))
-    usable = usable_fetches(one, ["page", "fetch_id"])
-    documents = with_literals(usable, field_map).select("page", "fetch_id", F.struct("_doc", "_literals").alias("_page"))
-    newest = documents.groupBy("page").agg(F.max_by("_page", "fetch_id").alias("_page")).select("_page.*")
-    items = newest.select("_literals", F.posexplode(_items(F.col("_doc"))).alias("place", "item")).withColumn(
-        "literal", F.get("_literals", F.col("place"))
-    )
+    items = document_items(latest_documents(one, [], field_map), ["crawl_id"])
     return items.select(*item_fields(field_map))
 
 
+def latest_documents(pages: DataFrame, keep: list[str], field_map: dict[str, str] = INTENDED_FIELD_MAP) -> DataFrame:
+    """Per (crawl, page) the document of the usable fetch with the largest
+    fetch_id, with its ``keep`` columns.  Each body is parsed once."""
+    usable = with_literals(usable_fetches(pages, ["crawl_id", "page", "fetch_id", *keep]), field_map)
+    page = F.struct(*keep, "_doc", "_literals")
+    return usable.select("crawl_id", "page", "fetch_id", page.alias("_page")).groupBy("crawl_id", "page").agg(
+        F.max_by("_page", "fetch_id").alias("_page")
+    ).select("crawl_id", "page", "_page.*")
+
+
+def document_items(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per item of parsed documents, ready for :func:`item_fields`."""
+    return documents.select(
+        *keep, "_literals", F.posexplode(_items(F.col("_doc"))).alias("_place", "item")
+    ).withColumn("literal", F.get("_literals", F.col("_place")))
+
+
+def crawl_yield_by_page(pages: DataFrame) -> DataFrame:
+    """Per crawled page its distinct products, and those that no earlier page
+    of any crawl had.  Crawls are ordered by their first fetch."""
+    documents = latest_documents(pages, ["search_term"])
+    starts = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("_start"))
+    found = document_items(documents, ["crawl_id", "page"]).select("crawl_id", "page", *item_fields()[:1])
+    found = found.where(F.col("product_id").isNotNull()).distinct()
+    first = found.join(starts, "crawl_id").groupBy("product_id").agg(
+        F.min(F.struct("_start", "crawl_id", "page")).alias("_first")
+    )
+    new = first.groupBy("_first.crawl_id", "_first.page").agg(F.count(F.lit(1)).alias("_new"))
+    listed = found.groupBy("crawl_id", "page").agg(F.count(F.lit(1)).alias("_products"))
+    zero = F.lit(0).cast("bigint")
+    return (
+        documents.select("crawl_id", "page", text_key(F.col("search_term")).alias("term_key"))
+        .join(listed, ["crawl_id", "page"], "left").join(new, ["crawl_id", "page"], "left")
+        .select("crawl_id", "page", "term_key", F.coalesce("_products", zero).alias("products"),
+                F.coalesce("_new", zero).alias("new_products"))
+    )
+
+
 def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per crawl: pages promised by paging, pages fetched, missing page
     numbers and whether the crawl is complete.  Bodies are parsed once; the
@@ -244,20 +277,15 @@ def search_term_summary(pages: DataFrame) -> DataFrame:
     """Per normalized search term: crawls, good pages and distinct products."""
     keyed = pages.withColumn("term_key", text_key(F.col("search_term")))
     crawls = keyed.groupBy("term_key").agg(F.count_distinct("crawl_id").alias("crawls"))
-    good = usable_fetches(keyed, ["term_key", "crawl_id", "page", "fetch_id"])
-    good_pages = good.groupBy("term_key").agg(
-        F.count_distinct("crawl_id", "page").alias("good_pages")
-    )
-    good_rows = keyed.join(good.select("fetch_id"), "fetch_id", "left_semi")
-    records = extract_records(good_rows, keep=("term_key",))
-    products = (
-        records.where(F.col("product_id").isNotNull())
-        .groupBy("term_key")
-        .agg(F.count_distinct("product_id").alias("products"))
+    good = with_literals(usable_fetches(keyed, ["term_key", "crawl_id", "page"]), INTENDED_FIELD_MAP)
+    found = good.select(
+        "term_key", "crawl_id", "page", "_literals", F.posexplode_outer(_items(F.col("_doc"))).alias("_place", "item")
+    ).withColumn("literal", F.get("_literals", F.col("_place")))
+    counts = found.select("term_key", "crawl_id", "page", *item_fields()[:1]).groupBy("term_key").agg(
+        F.count_distinct("crawl_id", "page").alias("good_pages"), F.count_distinct("product_id").alias("products")
     )
     return (
-        crawls.join(good_pages, "term_key", "left")
-        .join(products, "term_key", "left")
+        crawls.join(counts, "term_key", "left")
         .select(
             "term_key",
             "crawls",
@@ -270,11 +298,13 @@ def search_term_summary(pages: DataFrame) -> DataFrame:
 def brand_share_of_search(pages: DataFrame) -> DataFrame:
     """Each brand's share of result slots per search term, over the chosen
     response of every crawled page."""
-    chosen = latest_pages(pages).withColumn("term_key", text_key(F.col("search_term")))
-    records = with_brand_key(extract_records(chosen, keep=("term_key",)))
-    slots = records.groupBy("term_key", "brand_key").agg(
+    items = document_items(latest_documents(pages, ["search_term"]), ["search_term"])
+    raw = items.select("search_term", *item_fields()).groupBy("search_term", "brand_name").agg(
         F.count(F.lit(1)).alias("slots")
     )
+    slots = with_brand_key(raw).groupBy(text_key(F.col("search_term")).alias("term_key"), "brand_key").agg(
+        F.sum("slots").alias("slots")
+    )
     totals = slots.groupBy("term_key").agg(F.sum("slots").alias("_term_slots"))
     return slots.join(totals, "term_key").select(
         "term_key",

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
-from listing_lake.functions.schemas import ROWS_PER_PARTITION
+from listing_lake.functions.schemas import FACT_PRODUCT_COLUMNS, ROWS_PER_PARTITION
+from listing_lake.operators import gold
 from listing_lake.operators.clean import clean_products
 from listing_lake.operators.current import CATALOG_STATE_COLUMNS, cleaned_rows, merge_catalog
 from listing_lake.operators.gold import GOLD_MODELS
-from listing_lake.operators.quality import enforce_quality
+from listing_lake.operators.quality import QualityCheckError, enforce_quality
 from listing_lake.operators.responses import crawl_records
 from listing_lake.sources import catalog
 from listing_lake.sources.bronze import LandedBatch, land_bronze_batch, read_bronze
@@ -180,3 +181,29 @@ def merge_current_catalog(
     log.distinct().write.format("parquet").saveAsTable(applied_version)
     catalog.publish(spark, catalog_table, catalog_version, {APPLIED: applied_version})
     return spark.table(catalog_table).select(*CATALOG_STATE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Keyed gold.
+
+
+def build_keyed_gold(listings: DataFrame, dimension: str, fact: str) -> DataFrame:
+    """Writes the product dimension and the daily fact as new versions, checks
+    that they join, publishes both and returns the fact with names and brands.
+    A failed check leaves the earlier tables readable."""
+    spark = listings.sparkSession
+    written = {}
+    for name, rows in ((dimension, gold.keyed_dimension(listings)), (fact, gold.keyed_fact(listings))):
+        written[name] = catalog.new_version_name(name)
+        rows.write.format("parquet").saveAsTable(written[name])
+    products, numbers = spark.table(written[dimension]), spark.table(written[fact])
+    repeated = products.groupBy("product_id").count().where("count > 1").count()
+    orphans = numbers.join(products, "product_id", "left_anti").count()
+    for check, violations in (("unique_product_ids", repeated), ("facts_have_a_product", orphans)):
+        if violations:
+            raise QualityCheckError(check, violations)
+    for name, version in written.items():
+        catalog.publish(spark, name, version)
+    return numbers.join(products, "product_id").select(
+        "product_id", "batch_date", "name", "brand_name", *FACT_PRODUCT_COLUMNS
+    )

@@ -253,6 +253,18 @@ def run_backfill_silver_history(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_history(listings, path, first, last)
 
 
+def run_build_keyed_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the gold tables that join on the product id."""
+    catalog.create_namespaces(spark, [catalog.GOLD], f"{work_dir(spark, 'lake')}/warehouse")
+    return jobs.build_keyed_gold(
+        tables.listings(spark, root), f"{catalog.GOLD}.products_by_id", f"{catalog.GOLD}.daily_product_facts"
+    )
+
+
+def run_crawl_yield_by_page(spark: SparkSession, root: str) -> DataFrame:
+    return responses.crawl_yield_by_page(tables.api_pages(spark, root))
+
+
 def run_merge_current_catalog(spark: SparkSession, root: str) -> DataFrame:
     listings = tables.listings(spark, root)
     catalog.create_namespaces(spark, [catalog.SILVER], f"{work_dir(spark, 'lake')}/warehouse")
