@@ -65,8 +65,7 @@ class TreeBuilder(HTMLParser):
             closing, barriers = ENDS[tag]
             self._close(closing.split(), barriers)
         found = dict(attributes)
-        hidden = tag in UNSEEN or "hidden" in found or (found.get("aria-hidden") or "").lower() == "true" \
-            or bool(_HIDDEN.search(found.get("style") or "")) or tag == "input"
+        hidden = tag in UNSEEN or "hidden" in found or bool(_HIDDEN.search(found.get("style") or "")) or tag == "input"
         node = Node(tag, hidden, found.get("start"))
         self.open[-1].children.append(node)
         if tag not in VOID and len(self.open) < DEPTH:
@@ -81,6 +80,18 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
+    def parse_comment(self, start, report=True):
+        return self._after("-->", start + 2)
+
+    def parse_html_declaration(self, start):
+        """Declarations and marked sections end at the next ``>``."""
+        return self._after(">", start)
+
+    def _after(self, mark, start):
+        """Where reading goes on; without a mark the rest of the page is hidden."""
+        found = self.rawdata.find(mark, start)
+        return len(self.rawdata) if found < 0 else found + len(mark)
+
     def _close(self, tags, barriers):
         """Closes the outermost open element of ``tags`` inside the barriers."""
         found = None

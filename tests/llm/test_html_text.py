@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from listing_lake.llm import html_text
 
@@ -11,7 +13,11 @@ CASES = {
     "plain &amp; simple": "plain & simple",
     "<p>one<p>two <b>bold</b>\n text<div>three</div>four": "one\n\ntwo bold text\n\nthree\nfour",
     "<head><title>t</title><style>p{}</style></head><body>a<script>var x='<p>';</script> b</body>": "a b",
-    "<p hidden>a</p><p style='display: none'>b</p><p aria-hidden=true>c</p><p>d": "d",
+    "<p hidden>a</p><p style='display: none'>b</p><p>d": "d",
+    # Hidden from screen readers only.
+    "<span aria-hidden=true>a</span> b": "a b",
+    "a<![if x]>b<![x<i>c</i><!ELEMENT p>d": "abcd",
+    "a<!-->b<!-- > -->c<!-- open <p>d": "abc",
     "<ul><li>a<li>b<ol start=3><li>x</li><li>y</ol><li>c</ul>": "- a\n- b\n  3. x\n  4. y\n- c",
     "<table><tr><th>name<th>n<tr><td>tea<td>12<tr><td>coffee<td>3</table>after": "name   | n\ntea    | 12\ncoffee | 3\n\nafter",
     "<table><tr><td>a<p>b</p></td><td>c</td></tr></table>": "a | c\nb |",
@@ -35,6 +41,14 @@ def test_deep_and_broken_markup():
     assert "a" in html_text.visible_text("a<![CDATA[<p>]]><!doctype x<a")
 
 
+@given(st.lists(st.sampled_from(
+    "x & &#xD800; < > </ <! <![ <!-- --> <? <p> </p> <p/> <table> </table> <tr> <td> </td> <ul> <li> <ol> <pre> <br> "
+    "<script> </script> <title> <option> <select> <a href= \" '".split()), max_size=40))
+def test_no_markup_fails(parts):
+    for between in ("", " "):
+        html_text.visible_text(between.join(parts)).encode("utf-8")
+
+
 def test_every_page_returns(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = html_text.extract_pages(pages).collect()
