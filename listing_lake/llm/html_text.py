@@ -80,6 +80,18 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
+    # Pages arrive whole, so markup that is still open at the end never closes.
+    # As in browsers it hides what follows, and it is read only once.
+
+    def parse_starttag(self, start):
+        return self._or_end(super().parse_starttag(start))
+
+    def parse_endtag(self, start):
+        return self._or_end(super().parse_endtag(start))
+
+    def parse_pi(self, start):
+        return self._after(">", start)
+
     def parse_comment(self, start, report=True):
         return self._after("-->", start + 2)
 
@@ -88,9 +100,11 @@ class TreeBuilder(HTMLParser):
         return self._after(">", start)
 
     def _after(self, mark, start):
-        """Where reading goes on; without a mark the rest of the page is hidden."""
         found = self.rawdata.find(mark, start)
-        return len(self.rawdata) if found < 0 else found + len(mark)
+        return self._or_end(found if found < 0 else found + len(mark))
+
+    def _or_end(self, place):
+        return len(self.rawdata) if place < 0 else place
 
     def _close(self, tags, barriers):
         """Closes the outermost open element of ``tags`` inside the barriers."""

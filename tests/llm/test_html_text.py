@@ -39,6 +39,7 @@ def test_deep_and_broken_markup():
     assert html_text.visible_text("<div>" * 5000 + "x") == "x"
     assert html_text.visible_text("<table>" * 300 + "<td>x") .strip() == "x"
     assert "a" in html_text.visible_text("a<![CDATA[<p>]]><!doctype x<a")
+    assert html_text.visible_text("a" + "<a " * 50_000) == "a"  # takes hours if every tag is read to the end
 
 
 @given(st.lists(st.sampled_from(
