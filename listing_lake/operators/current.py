@@ -14,7 +14,7 @@ still reaches the reducer as one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
@@ -185,6 +185,45 @@ def merge_catalog(state: DataFrame | None, rows: DataFrame) -> DataFrame:
     ).select(*CATALOG_STATE_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# What changed in the current catalog per landing day.
+
+COMPARED_COLUMNS = [
+    "available", "brand_name", "name", "original_price", "price", "quantity_sold", "rating_average", "review_count",
+]
+
+
+def catalog_changes(listings: DataFrame) -> DataFrame:
+    """Products added to the current state, or changed in it, by the rows that
+    landed on each UTC day, with the names of the changed fields.
+
+    A product's rows are reduced to its first one by R per landing day before
+    its days are put in order.
+    """
+    rows = clean_products(
+        listings, utc_date(F.col("batch_ts")), keep=("batch_ts", "object_name", "slot", "landed_at")
+    ).select(utc_date(F.col("landed_at")).alias("change_date"), *CURRENT_COLUMNS)
+    best = F.min(F.struct(*order_key(rows, ORDER_R), *[F.col(c) for c in COMPARED_COLUMNS]))
+    days = Window.partitionBy("product_id").orderBy("change_date")
+    states = (
+        rows.groupBy("product_id", "change_date").agg(best.alias("_best"))
+        .withColumn("_now", F.min("_best").over(days.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_before", F.lag("_now").over(days))
+    )
+    now, before = F.col("_now"), F.col("_before")
+    differing = F.array_compact(F.array(*[
+        F.when(before.isNull() | ~now[c].eqNullSafe(before[c]), F.lit(c)) for c in COMPARED_COLUMNS
+    ]))
+    values = [c for c in CATALOG_COLUMNS if c in COMPARED_COLUMNS]
+    return states.select(
+        "product_id",
+        "change_date",
+        F.when(before.isNull(), "added").otherwise("changed").alias("change_type"),
+        differing.alias("changed_fields"),
+        *[now[c].alias(c) for c in values],
+    ).where(F.size("changed_fields") > 0)
+
+
 # Reference SQL (DuckDB dialect) over a ``listings`` view.
 
 CLEANED_LISTINGS_SQL = """
@@ -232,3 +271,23 @@ SELECT l.product_id, l.name, l.brand_name, l.price, l.original_price, l.rating_a
   l.review_count, l.quantity_sold, l.available, s.first_seen, s.last_seen, s.batches_seen
 FROM l JOIN s USING (product_id)
 """
+
+_COMPARED_SQL = "name, brand_name, price, original_price, rating_average, review_count, quantity_sold, available"
+
+CATALOG_CHANGES_SQL = f"""
+WITH landed AS (SELECT DISTINCT object_name, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM listings),
+r AS (SELECT c.*, day FROM ({CLEANED_LISTINGS_SQL}) c JOIN landed USING (object_name)),
+s AS (SELECT d.product_id, d.day, {_COMPARED_SQL}
+      FROM (SELECT DISTINCT product_id, day FROM r) d
+      JOIN r ON r.product_id = d.product_id AND r.day <= d.day
+      QUALIFY row_number() OVER (PARTITION BY d.product_id, d.day
+        ORDER BY batch_ts DESC NULLS LAST, {ORDER_AFTER_BATCH_SQL}) = 1),
+n AS (SELECT *, list_filter([{", ".join(
+        f"CASE WHEN lag(day) OVER w IS NULL OR {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END"
+        for c in COMPARED_COLUMNS)}], lambda c: c IS NOT NULL) AS changed_fields,
+        lag(day) OVER w IS NULL AS added
+      FROM s WINDOW w AS (PARTITION BY product_id ORDER BY day))
+SELECT product_id, day AS change_date, CASE WHEN added THEN 'added' ELSE 'changed' END AS change_type,
+  changed_fields, {_COMPARED_SQL}
+FROM n WHERE len(changed_fields) > 0
+"""

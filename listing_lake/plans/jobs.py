@@ -5,6 +5,7 @@
 ``daily_catalog_run`` both of the above, then the gold models
 ``load_history`` / ``backfill_history``  cleaned batches -> silver history
 ``merge_current_catalog``  batches -> keyed current catalog
+``publish_catalog_changes``  batches -> what changed per landing day
 
 A load costs two actions: one aggregation computes both quality checks and
 the row count, and one write stores the result.  The cleaned rows are
@@ -14,6 +15,8 @@ persisted between them so the feed is parsed once.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,7 +27,7 @@ from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import FACT_PRODUCT_COLUMNS, ROWS_PER_PARTITION
 from listing_lake.operators import gold
 from listing_lake.operators.clean import clean_products
-from listing_lake.operators.current import CATALOG_STATE_COLUMNS, cleaned_rows, merge_catalog
+from listing_lake.operators.current import CATALOG_STATE_COLUMNS, catalog_changes, cleaned_rows, merge_catalog
 from listing_lake.operators.gold import GOLD_MODELS
 from listing_lake.operators.quality import QualityCheckError, enforce_quality
 from listing_lake.operators.responses import crawl_records
@@ -183,6 +186,34 @@ def merge_current_catalog(
     return spark.table(catalog_table).select(*CATALOG_STATE_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# Change feed of the current catalog.
+
+
+def publish_catalog_changes(listings: DataFrame, path: str) -> DataFrame:
+    """Appends the catalog changes of every landing day not published before
+    to the feed at ``path`` and returns the whole feed.
+
+    Rows count once their day is listed as published, which is the last step;
+    a run that stopped part-way leaves rows that no reader sees.  Pass only
+    listings of days on which everything has landed.
+    """
+    spark = listings.sparkSession
+    run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    days = listings.select(utc_date(F.col("landed_at")).alias("change_date")).distinct()
+    changes = catalog_changes(listings)
+    spark.createDataFrame([], "change_date date, run_id string").write.mode("append").parquet(f"{path}/days")
+    published = spark.read.parquet(f"{path}/days").select("change_date")
+    days = days.join(published, "change_date", "left_anti")
+    changes = changes.join(published, "change_date", "left_anti")
+    changes.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{path}/changes")
+    days.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{path}/days")
+    finished = spark.read.parquet(f"{path}/days").groupBy("change_date").agg(F.min("run_id").alias("run_id"))
+    return spark.read.parquet(f"{path}/changes").join(finished, ["change_date", "run_id"], "left_semi").select(
+        changes.columns
+    )
+
+
 # ---------------------------------------------------------------------------
 # Keyed gold.
 

@@ -32,6 +32,7 @@ from listing_lake.operators import (
     models,
     quality,
     responses,
+    sales,
     titles,
     trends,
 )
@@ -273,6 +274,23 @@ def run_merge_current_catalog(spark: SparkSession, root: str) -> DataFrame:
     return merged.select(*current.CATALOG_COLUMNS)
 
 
+def run_catalog_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    changes = jobs.publish_catalog_changes(tables.listings(spark, root), work_dir(spark, "catalog-changes"))
+    return changes.select("product_id", "change_date", *[c for c in changes.columns if c not in ("product_id", "change_date")])
+
+
+def run_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_pareto(tables.listings(spark, root))
+
+
+def run_price_elasticity_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_elasticity_by_brand(tables.listings(spark, root))
+
+
+def run_fill_sold_count_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return sales.fill_sold_count_gaps(tables.listings(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Batch audits.
 

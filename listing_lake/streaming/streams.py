@@ -15,8 +15,8 @@ writes to a sink that tolerates replays:
 * ``brand_counts_stream``    listings -> rows per brand and crawl day in
   streaming state, with a watermark that drops rows more than two days
   older than the newest crawl time seen in earlier micro-batches;
-* ``price_point_stream``     listings -> per product and batch price
-  points, from which price-drop alerts are read.
+* ``price_drop_stream``      listings -> per product and batch price
+  points, and an append-only log of price-drop alerts.
 
 Every ``*_stream`` function starts the query and returns it; callers pick
 the trigger (``available_now`` processes what has landed and stops).
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -57,6 +57,7 @@ FEED_LINE_SCHEMA = StructType(
 BRAND_COUNT_WATERMARK = "2 days"
 # A price drop of at least this fraction raises an alert.
 PRICE_DROP = 0.2
+ALERT_SCHEMA = "product_id string, batch_ts timestamp, old_price double, new_price double, drop_pct double"
 
 
 def read_landing(
@@ -250,28 +251,52 @@ def read_brand_counts(spark: SparkSession, counts_log: str) -> DataFrame:
 # Price points and drop alerts.
 
 
-def price_point_stream(
-    listings: DataFrame, points_log: str, checkpoint: str, available_now: bool = True
+def price_drop_stream(
+    listings: DataFrame, points_log: str, alerts_log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Appends each product's price point per landed batch (its first row by
     R within the object) to ``points_log``, with the columns that rank it, as
-    an object may arrive in several files."""
+    an object may arrive in several files; then appends the price drops that
+    the new points reveal to ``alerts_log``.
+
+    An alert is appended once, also when a micro-batch is replayed, and never
+    withdrawn.  A late batch may replace the pair of batches that raised one,
+    so :func:`read_price_drops` gives the drops over all points instead.
+    """
+    spark = listings.sparkSession
+    spark.createDataFrame([], ALERT_SCHEMA).write.mode("append").parquet(alerts_log)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = cleaned_rows(batch).select(*CURRENT_COLUMNS)
         points = first_by(rows, ["product_id", "object_name"])
         points.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(points_log)
+        log = spark.read.parquet(points_log)
+        arrived = log.where(F.col("batch_id") == batch_id).select("product_id").distinct()
+        drops = _price_drops(log.join(arrived, "product_id", "left_semi"))
+        emitted = read_emitted_alerts(spark, alerts_log)
+        fresh = drops.join(emitted, ["product_id", "batch_ts", "old_price", "new_price"], "left_anti")
+        fresh.select(*emitted.columns).write.mode("append").parquet(alerts_log)
 
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, available_now)
 
 
-def read_price_drop_alerts(spark: SparkSession, points_log: str) -> DataFrame:
+def read_emitted_alerts(spark: SparkSession, alerts_log: str) -> DataFrame:
+    """Every alert as it was emitted."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_log)
+
+
+def read_price_drops(spark: SparkSession, points_log: str) -> DataFrame:
     """Price drops of at least 20% between consecutive batches listing a
-    product, with batches placed by crawl time, not by arrival."""
-    from pyspark.sql import Window
+    product, over all price points received."""
+    return _price_drops(spark.read.parquet(points_log))
+
 
-    points = first_by(spark.read.parquet(points_log).select(*CURRENT_COLUMNS), ["product_id", "object_name"])
+def _price_drops(log: DataFrame) -> DataFrame:
+    """Drops between consecutive price points, placed by crawl time and not by
+    arrival."""
+    points = first_by(log.select(*CURRENT_COLUMNS), ["product_id", "object_name"])
     w = Window.partitionBy("product_id").orderBy("batch_ts", "object_name")
     old = F.lag("price").over(w)
     pairs = points.select(

@@ -219,3 +219,14 @@ def test_old_versions_are_dropped_but_never_the_published_one(spark, scratch):
     assert drop_old_versions(spark, name, dt.timedelta(days=30), later) == sorted(versions[:2])
     assert drop_old_versions(spark, name, dt.timedelta(days=30), later) == []
     assert spark.table(name).count() == 3 and spark.table(name + "_other").count() == 9
+
+
+def test_change_feed_appends_each_landing_day_once(spark, scratch):
+    # Listings made up for the test.
+    first = spark.createDataFrame([_listing("a", 1, "1"), _listing("a", 1, "2")], LISTINGS_SCHEMA)
+    both = first.union(spark.createDataFrame([_listing("b", 2, "1"), _listing("b", 2, "3")], LISTINGS_SCHEMA))
+    found = lambda feed: sorted((r["product_id"], r["change_date"].day, r["change_type"]) for r in feed.collect())
+    added = [("1", 1, "added"), ("2", 1, "added")]
+    assert found(jobs.publish_catalog_changes(first, f"{scratch}/feed")) == added
+    for _ in range(2):
+        assert found(jobs.publish_catalog_changes(both, f"{scratch}/feed")) == sorted(added + [("3", 2, "added")])

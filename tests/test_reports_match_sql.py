@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from listing_lake.operators import batches, brands, current, quality, responses, trends
+from listing_lake.operators import batches, brands, current, quality, responses, sales, trends
 from listing_lake.plans import runs
 from tests.compare import assert_same_rows
 
@@ -56,6 +56,10 @@ CASES = {
     "crawl_latency_report": (runs.run_crawl_latency_report, responses.CRAWL_LATENCY_REPORT_SQL),
     "price_drop_digest": (runs.run_price_drop_digest, trends.PRICE_DROP_DIGEST_SQL),
     "listing_gap_report": (runs.run_listing_gap_report, trends.LISTING_GAP_REPORT_SQL),
+    "catalog_change_feed": (runs.run_catalog_change_feed, current.CATALOG_CHANGES_SQL),
+    "revenue_pareto": (runs.run_revenue_pareto, sales.REVENUE_PARETO_SQL),
+    "price_elasticity_by_brand": (runs.run_price_elasticity_by_brand, sales.PRICE_ELASTICITY_BY_BRAND_SQL),
+    "fill_sold_count_gaps": (runs.run_fill_sold_count_gaps, sales.FILL_SOLD_COUNT_GAPS_SQL),
     "merge_current_catalog": (runs.run_merge_current_catalog, current.CURRENT_CATALOG_SQL),
 }
 

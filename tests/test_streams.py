@@ -90,8 +90,9 @@ def test_price_drop_alerts_place_late_batches_by_time(spark, scratch):
     _land(landing, 1, _batch(10, "a", [("1", "Acme", 100.0)]), LISTING_TYPES)
     _land(landing, 2, _batch(20, "c", [("1", "Acme", 70.0)]), LISTING_TYPES)
     _land(landing, 3, _batch(15, "b", [("1", "Acme", 90.0)]), LISTING_TYPES)
-    _run(streams.price_point_stream(streams.read_landing(spark, landing, LISTINGS_SCHEMA), log, ck))
-    alerts = streams.read_price_drop_alerts(spark, log).collect()
+    alerts_log = f"{scratch}/alerts"
+    _run(streams.price_drop_stream(streams.read_landing(spark, landing, LISTINGS_SCHEMA), log, alerts_log, ck))
+    alerts = streams.read_price_drops(spark, log).collect()
     assert [(r["old_price"], r["new_price"]) for r in alerts] == [(90.0, 70.0)]
     assert abs(alerts[0]["drop_pct"] - 100 * 20 / 90) < 1e-9
 
@@ -104,8 +105,26 @@ def test_price_drop_of_an_object_in_two_files(spark, scratch):
     _land(landing, 2, second, LISTING_TYPES)
     _land(landing, 3, first, LISTING_TYPES)
     source = streams.read_landing(spark, landing, LISTINGS_SCHEMA, files_per_trigger=1)
-    _run(streams.price_point_stream(source, log, ck))
-    assert [r["new_price"] for r in streams.read_price_drop_alerts(spark, log).collect()] == [50.0]
+    _run(streams.price_drop_stream(source, log, f"{scratch}/alerts", ck))
+    assert [r["new_price"] for r in streams.read_price_drops(spark, log).collect()] == [50.0]
+
+
+def test_alerts_are_appended_once_and_stay(spark, scratch):
+    landing, log, alerts_log = f"{scratch}/in", f"{scratch}/points", f"{scratch}/alerts"
+
+    def emitted():
+        source = streams.read_landing(spark, landing, LISTINGS_SCHEMA, files_per_trigger=1)
+        _run(streams.price_drop_stream(source, log, alerts_log, f"{scratch}/ck"))
+        return sorted((r["old_price"], r["new_price"]) for r in streams.read_emitted_alerts(spark, alerts_log).collect())
+
+    _land(landing, 1, _batch(10, "a", [("1", "Acme", 100.0), ("2", "Acme", 10.0)]), LISTING_TYPES)
+    assert emitted() == []
+    _land(landing, 2, _batch(20, "c", [("1", "Acme", 60.0), ("2", "Acme", 9.0)]), LISTING_TYPES)
+    assert emitted() == [(100.0, 60.0)] == emitted()
+    # A late batch between the two: the first alert stays though its pair is gone.
+    _land(landing, 3, _batch(15, "b", [("1", "Acme", 80.0)]), LISTING_TYPES)
+    assert emitted() == [(80.0, 60.0), (100.0, 60.0), (100.0, 80.0)]
+    assert len(streams.read_price_drops(spark, log).collect()) == 2
 
 
 FEED_TYPES = pa.schema([("line_id", pa.int64()), ("object_name", pa.string()),
