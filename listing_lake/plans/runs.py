@@ -35,6 +35,7 @@ from listing_lake.operators import (
     sales,
     titles,
     trends,
+    unified,
 )
 from listing_lake.plans import jobs
 from listing_lake.session import work_dir
@@ -279,6 +280,16 @@ def run_catalog_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return changes.select("product_id", "change_date", *[c for c in changes.columns if c not in ("product_id", "change_date")])
 
 
+def run_unified_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the unified catalog table and returns it; a failed build leaves
+    the earlier table published."""
+    catalog.create_namespaces(spark, [catalog.GOLD], f"{work_dir(spark, 'lake')}/warehouse")
+    table = f"{catalog.GOLD}.unified_catalog"
+    catalog.replace_table(unified.unified_catalog(
+        tables.listings(spark, root), tables.feed_lines(spark, root), tables.api_pages(spark, root)), table)
+    return spark.table(table)
+
+
 def run_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
     return sales.revenue_pareto(tables.listings(spark, root))
 
