@@ -5,7 +5,7 @@ HyperMinHash: shingle hashes fall into 512 buckets by their first bits, and a
 bucket keeps of its smallest hash only the number of leading zeros and ten
 bits after them.  Runs of nine registers form bands; documents that share a
 band are candidates.  Two sets of similarity 0.85 share none of the 56 bands
-with a probability of about 4e-7.
+with a probability of about 4e-7, small sets included.
 
 1. Documents with equal sets form one class, so that exact copies cost one
    row from here on.
@@ -50,7 +50,8 @@ PART_SHINGLES = 1_000_000
 # stay small too.
 SKETCH_COST = 500
 
-_BORROW = np.random.default_rng(17).integers(0, 1 << BUCKET_BITS, 1 << BUCKET_BITS)
+# One odd multiplier per register, which orders a set's hashes anew.
+_ORDERS = np.random.default_rng(17).integers(0, 1 << 63, 1 << BUCKET_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -75,21 +76,20 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One key per band; the key includes the band's place.
+def band_keys(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """One key per band of a set and its registers; the key includes the
+    band's place.
 
-    In a small set most buckets are empty.  Each takes the value of the first
-    filled bucket after a random place, the same place for all sets, so that a
-    band always compares as many values.
+    In a small set most buckets are empty.  Such a register takes the set's
+    smallest hash in an order of its own, so that each register agrees with a
+    chance of the sets' similarity, whatever their size.
     """
-    filled = np.flatnonzero(sketch)
-    chosen = filled[np.searchsorted(filled, _BORROW) % len(filled)]
-    values = np.where(sketch > 0, sketch, sketch[chosen]).astype(np.uint64)
-    # A borrowed value also carries where it comes from.
-    values += np.where(sketch > 0, 0, chosen + 1).astype(np.uint64) << np.uint64(16)
-    bands = values[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS)
+    values = sketch[:BANDS * BAND_REGISTERS].astype(np.uint64)
+    empty = np.flatnonzero(values == 0)
+    if len(empty):
+        values[empty] = (hashes * _ORDERS[empty, None]).min(axis=1)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40)
-    for column in bands.T:
+    for column in values.reshape(BANDS, BAND_REGISTERS).T:
         keys = mix(keys + column + np.uint64(1))
     return keys
 
@@ -158,7 +158,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found = shingles(text)
             sizes.append(len(found))
             keys.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
-            bands.append(as_long(band_keys(registers(found))) if len(found) else [])
+            bands.append(as_long(band_keys(found, registers(found))) if len(found) else [])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(bands, pa.list_(pa.int64()))],

@@ -57,6 +57,20 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, part_shingles):
     assert found == _expected(rows)
 
 
+def test_short_texts_that_differ_by_a_word_or_two_are_linked(spark):
+    rows = []
+    for pair in range(450):
+        # 6 of 7, 12 of 14 and 17 of 20 shingles in common.
+        words, added = ((10, 1), (16, 2), (21, 3))[pair % 3]
+        text = [f"p{pair}w{i}" for i in range(words + added)]
+        rows += [(2 * pair, " ".join(text[:words])), (2 * pair + 1, " ".join(text))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
+             for r in nd.near_duplicates(frame).collect()}
+    assert found == _expected(rows)
+    assert sum(kept for _, _, kept in found.values()) == 450
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(1, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f"), (3, "other words here"), (4, None), (None, "x")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
