@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg canvas audio video datalist title".split())
+UNSEEN = frozenset("head script style template noscript iframe object canvas audio video datalist title".split())
 BLOCKS = frozenset(
     "address article aside body dd details dialog div dl dt fieldset figcaption figure footer form header html "
     "legend li main nav ol option p pre section summary table tr ul h1 h2 h3 h4 h5 h6 blockquote caption hr".split()
@@ -40,6 +40,15 @@ ENDS = {
     "tfoot": ("tbody thead tfoot tr td th caption", ("table",)),
     "body": ("head", ()),
 }
+# What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+# Parts of a drawing that are not shown where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker metadata desc".split())
+# Start tags that end an open drawing.
+NOT_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 # Elements nested deeper than this are read as siblings, as browsers do.
@@ -47,10 +56,11 @@ DEPTH = 400
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "children", "drawing")
 
-    def __init__(self, tag: str, hidden: bool = False, start: str | None = None):
+    def __init__(self, tag: str, hidden: bool = False, start: str | None = None, drawing: bool = False):
         self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+        self.drawing = drawing  # inside svg, but not in one of its texts
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +69,11 @@ class TreeBuilder(HTMLParser):
         self.open = [Node("")]
 
     def handle_starttag(self, tag, attributes):
+        if tag not in IN_HEAD:
+            self._end_head()
+        if tag in NOT_DRAWN:
+            while self.open[-1].drawing:
+                self.open.pop()
         if tag in BLOCKS and tag not in ("body", "html"):
             self._close(("p",), ("td", "th", "li", "div", "table", "button"))
         if tag in ENDS:
@@ -66,18 +81,28 @@ class TreeBuilder(HTMLParser):
             self._close(closing.split(), barriers)
         found = dict(attributes)
         hidden = tag in UNSEEN or "hidden" in found or bool(_HIDDEN.search(found.get("style") or "")) or tag == "input"
-        node = Node(tag, hidden, found.get("start"))
+        drawn = self.open[-1].drawing
+        if drawn:
+            hidden = (hidden or tag in UNDRAWN or found.get("display") == "none"
+                      or found.get("visibility") in ("hidden", "collapse"))
+        drawing = tag == "svg" or drawn and tag not in ("text", "foreignobject")
+        node = Node(tag, hidden, found.get("start"), drawing)
         self.open[-1].children.append(node)
         if tag not in VOID and len(self.open) < DEPTH:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attributes):
-        self.handle_starttag(tag, attributes)  # "/>" has no meaning in HTML
+        self.handle_starttag(tag, attributes)
+        # "/>" ends elements of a drawing only; in HTML it has no meaning.
+        if not self.open[-1].children and (tag == "svg" or len(self.open) > 1 and self.open[-2].drawing):
+            self.open.pop()
 
     def handle_endtag(self, tag):
         self._close((tag,), ("td", "th", "table") if tag not in ("table", "tr", "td", "th", "tbody", "thead", "tfoot", "body", "html") else ())
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
     # Pages arrive whole, so markup that is still open at the end never closes.
@@ -106,6 +131,10 @@ class TreeBuilder(HTMLParser):
     def _or_end(self, place):
         return len(self.rawdata) if place < 0 else place
 
+    def _end_head(self):
+        while self.open[-1].tag == "head":
+            self.open.pop()
+
     def _close(self, tags, barriers):
         """Closes the outermost open element of ``tags`` inside the barriers."""
         found = None
@@ -171,7 +200,8 @@ def render(node: Node, out: Layout, depth: int = 0, exact: bool = False):
     number = int(node.start) if node.tag == "ol" and re.fullmatch(r"-?\d{1,9}", node.start or "") else 1
     for child in node.children:
         if isinstance(child, str):
-            out.text(child, exact)
+            if not node.drawing:
+                out.text(child, exact)
             continue
         tag = child.tag
         if child.hidden:
@@ -184,7 +214,8 @@ def render(node: Node, out: Layout, depth: int = 0, exact: bool = False):
             table(child, out)
             out.block(True)
             continue
-        block = tag in BLOCKS
+        # Each text of a drawing has a place of its own.
+        block = tag in BLOCKS or node.drawing and not child.drawing
         spaced = tag in SPACED and not (tag in ("ul", "ol") and depth)
         if block:
             out.block(spaced)

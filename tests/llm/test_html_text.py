@@ -27,6 +27,14 @@ CASES = {
     "<h1>T</h1>x<!-- no --><h2>U</h2>": "T\n\nx\n\nU",
     "<select><option>a<option>b</select>": "a\nb",
     "x <img alt=y> z": "x z",
+    # A head without an end tag, and no body tag.
+    "<head><title>t</title><p>Hello": "Hello",
+    "<html><head>\n<meta charset=utf-8><title>t</title>\n<script>x</script>Hello <b>you</b>": "Hello you",
+    "<head><noscript><img src=a></noscript><style>p{}</style></head><body>a": "a",
+    "a<svg><title>t</title><defs><text>no</text></defs><path d=''/>stray<g><text x=1>North <tspan>10</tspan></text>"
+    "<text>South</text></g></svg>b": "a\nNorth 10\nSouth\nb",
+    "<svg/>a<svg>" + "<path/>" * 500 + "<text>b</text></svg>": "a\nb",
+    "<svg><path><p>a": "a",
 }
 
 
