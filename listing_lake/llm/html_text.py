@@ -40,6 +40,7 @@ ENDS = {
     "tfoot": ("tbody thead tfoot tr td th caption", ("table",)),
     "body": ("head", ()),
 }
+SECTIONS = ("tbody", "thead", "tfoot")
 # What can stand in a head; anything else ends it.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # Parts of a drawing that are not shown where they stand.
@@ -71,6 +72,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attributes):
         if tag not in IN_HEAD:
             self._end_head()
+        if tag == "form" and self.open[-1].tag in ("table", "tr", *SECTIONS):
+            return  # it cannot hold rows or cells, which stay in the table
         if tag in NOT_DRAWN:
             while self.open[-1].drawing:
                 self.open.pop()
@@ -79,6 +82,8 @@ class TreeBuilder(HTMLParser):
         if tag in ENDS:
             closing, barriers = ENDS[tag]
             self._close(closing.split(), barriers)
+            if tag in ("tr", "td", "th", *SECTIONS):
+                self._back_to_table(tag)
         found = dict(attributes)
         hidden = tag in UNSEEN or "hidden" in found or bool(_HIDDEN.search(found.get("style") or "")) or tag == "input"
         drawn = self.open[-1].drawing
@@ -131,6 +136,18 @@ class TreeBuilder(HTMLParser):
     def _or_end(self, place):
         return len(self.rawdata) if place < 0 else place
 
+    def _back_to_table(self, tag):
+        """Ends what stands loosely in a table before a section, row or cell;
+        a cell outside of rows starts a row."""
+        for place in range(len(self.open) - 1, 0, -1):
+            if self.open[place].tag in ("table", "tr", *SECTIONS):
+                del self.open[place + 1:]
+                if tag in ("td", "th") and self.open[place].tag != "tr" and len(self.open) < DEPTH:
+                    row = Node("tr")
+                    self.open[place].children.append(row)
+                    self.open.append(row)
+                return
+
     def _end_head(self):
         while self.open[-1].tag == "head":
             self.open.pop()
@@ -235,12 +252,24 @@ def render(node: Node, out: Layout, depth: int = 0, exact: bool = False):
 def _rows(node: Node):
     for child in node.children:
         if isinstance(child, Node) and not child.hidden:
-            if child.tag in ("tbody", "thead", "tfoot"):
+            if child.tag in SECTIONS:
                 yield from _rows(child)
             elif child.tag == "tr":
                 yield child
 
 
+def _loose(node: Node):
+    """What stands in a table or its sections outside of rows."""
+    for child in node.children:
+        if isinstance(child, str):
+            yield child
+        elif not child.hidden:
+            if child.tag in SECTIONS:
+                yield from _loose(child)
+            elif child.tag != "tr":
+                yield child
+
+
 def _cell(node: Node) -> list[str]:
     inner = Layout()
     render(node, inner)
@@ -250,11 +279,10 @@ def _cell(node: Node) -> list[str]:
 def table(node: Node, out: Layout):
     """Cells side by side, padded to the width of their column; text outside
     of rows comes first."""
-    for child in node.children:
-        if isinstance(child, str) or not child.hidden and child.tag not in ("tr", "tbody", "thead", "tfoot"):
-            outer = Node("")
-            outer.children.append(child)
-            render(outer, out)
+    for child in _loose(node):
+        outer = Node("")
+        outer.children.append(child)
+        render(outer, out)
     rows = [[_cell(c) for c in row.children if isinstance(c, Node) and not c.hidden or isinstance(c, str) and c.strip()]
             for row in _wrapped(node)]
     widths: list[int] = []

@@ -27,6 +27,12 @@ CASES = {
     "<h1>T</h1>x<!-- no --><h2>U</h2>": "T\n\nx\n\nU",
     "<select><option>a<option>b</select>": "a\nb",
     "x <img alt=y> z": "x z",
+    # Cells and other content directly in a table or its sections.
+    "<table><thead><th>Name<th>Price</thead><tbody><td>A<td>B</table>": "Name | Price\nA    | B",
+    "<table><td>a<td>b<tr><td>c</table>": "a | b\nc",
+    "<table><tbody>loose<tr><td>a<td>b</tbody></table>": "loose\na | b",
+    "<table><tbody><form><tr><td>a<td>b</tr></form><tr><td>c</table>d": "a | b\nc\n\nd",
+    "<table><tbody><div>x<tr><td>a</table>": "x\na",
     # A head without an end tag, and no body tag.
     "<head><title>t</title><p>Hello": "Hello",
     "<html><head>\n<meta charset=utf-8><title>t</title>\n<script>x</script>Hello <b>you</b>": "Hello you",
