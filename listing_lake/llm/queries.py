@@ -6,11 +6,13 @@ over whole tables and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm import (
-    decontamination, html_text, mixing, near_duplicates, quality, repeats, sharding, vectors, warc,
+    byte_pairs, decontamination, html_text, mixing, near_duplicates, quality, repeats, sharding, vectors, warc,
 )
 from listing_lake.session import work_dir
 from listing_lake.sources.tables import read_table
@@ -63,3 +65,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archives all pages and lists the records read back."""
     return warc.archived_pages(read_table(spark, root, "pages"), f"{work_dir(spark, 'archives')}/pages")
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again.
+
+    ``tokenizers`` is the folder of the rank files, by default the one that
+    the environment names in TOKENIZER_DIR.
+    """
+    vocabulary = byte_pairs.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_pairs.tokenized(read_table(spark, root, "documents"), vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
