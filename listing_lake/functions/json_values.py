@@ -34,14 +34,26 @@ _WRAPPED = "one_json_value"
 _END = "end_of_one_json_value"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
+JSON_SPACE = " \t\r\n"
+# Spark reads these words as numbers; NaN is the only one that feeds may hold.
+_INFINITY = "INF|Infinity"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _has_infinity(text: Column) -> Column:
+    """True if a number of a JSON text is infinite."""
+    outside = F.regexp_replace(text, _STRING, "")
+    return F.when(text.rlike(_INFINITY), outside.rlike(_INFINITY)).otherwise(False)
+
 
 def parse_object(spark: SparkSession, text: Column, schema: str) -> Column:
     """``text`` as a struct of ``schema`` if it is exactly one JSON object,
-    else null.  An object may repeat a key; the last value counts."""
+    else null.  An object may repeat a key; the last value counts.  Only JSON
+    white space may surround it, and no number may be infinite."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit(f'{{"{_WRAPPED}":['), text, F.lit(f'],"{_END}":true}}'))
     parsed = F.from_json(
-        F.when(F.ltrim(text).startswith("{"), wrapped),
+        F.when(F.ltrim(text, F.lit(JSON_SPACE)).startswith("{") & ~_has_infinity(text), wrapped),
         f"{_WRAPPED} array<struct<{schema}>>, {_END} boolean, _corrupt string", _PARSE_OPTIONS,
     )
     return F.get(F.filter(F.array(parsed), lambda p: (
@@ -50,9 +62,11 @@ def parse_object(spark: SparkSession, text: Column, schema: str) -> Column:
 
 
 def needs_literal(v: Column) -> Column:
-    """True for a number whose text the parser may have changed, such as 1.50."""
+    """True for a number whose text the parser may have changed, such as 1.50
+    or -0."""
     t = _type_name(v)
-    return F.coalesce(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(False))
+    zero = t.isin(*_INTEGER_TYPES) & (F.try_variant_get(v, "$", "bigint") == 0)
+    return F.coalesce(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT") | zero, F.lit(False))
 
 
 def number_literals(text: Column, keys: dict[str, str], array_key: str | None = None) -> Column:
@@ -60,7 +74,8 @@ def number_literals(text: Column, keys: dict[str, str], array_key: str | None =
 
     ``keys`` maps column names to keys of the object, or of every element of
     its array ``array_key``; the result is then an array.  A null text gives
-    null, so callers pass only the texts that need it.
+    null, so callers pass only the texts that need it.  So does a text that
+    Python's parser refuses although Spark's reads it.
     """
     fields = ", ".join(f"{name}: string" for name in keys)
     kind = pa.struct([(name, pa.string()) for name in keys])
@@ -75,7 +90,10 @@ def number_literals(text: Column, keys: dict[str, str], array_key: str | None =
     def read(value: str | None):
         if value is None:
             return None
-        parsed = json.loads(value, parse_int=Literal, parse_float=Literal, parse_constant=Literal)
+        try:
+            parsed = json.loads(value, strict=False, parse_int=Literal, parse_float=Literal, parse_constant=Literal)
+        except (ValueError, RecursionError):
+            return None
         return written(parsed) if array_key is None else [written(i) for i in parsed.get(array_key) or []]
 
     @F.arrow_udf(f"struct<{fields}>" if array_key is None else f"array<struct<{fields}>>")

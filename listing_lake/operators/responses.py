@@ -16,7 +16,7 @@ from listing_lake.functions.schemas import (
     INTENDED_FIELD_MAP,
     PAGE_SIZE,
 )
-from listing_lake.functions.text import strip_ws, text_key
+from listing_lake.functions.text import text_key
 from listing_lake.operators.brands import brand_key_sql, with_brand_key
 from listing_lake.operators.computed import with_computed
 
@@ -27,7 +27,7 @@ OK_STATUS = 200
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Adds ``_doc`` (parsed body) and ``parsed`` (complete JSON object)."""
-    doc = jv.parse_object(pages.sparkSession, strip_ws(F.col("body")), _BODY_SCHEMA)
+    doc = jv.parse_object(pages.sparkSession, F.col("body"), _BODY_SCHEMA)
     return with_computed(pages, {"_doc": doc}).withColumn("parsed", F.col("_doc").isNotNull())
 
 
@@ -207,9 +207,10 @@ def crawl_yield_by_page(pages: DataFrame) -> DataFrame:
 
 
 def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per crawl: pages promised by paging, pages fetched, missing page
-    numbers and whether the crawl is complete.  Bodies are parsed once; the
-    page list of a crawl is bounded by its paging."""
+    """Per crawl: pages promised by paging, pages fetched, the missing page
+    numbers as ranges and whether the crawl is complete.  Bodies are parsed
+    once; a crawl has one range more than fetched pages at most, whatever
+    total its responses promise."""
     crawls = pages.select("crawl_id").distinct()
     good = usable_fetches(pages, ["crawl_id", "page"])
     total = F.coalesce(_paging_int(F.col("_doc"), "total"), F.lit(0).cast("bigint"))
@@ -218,22 +219,22 @@ def crawl_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     per_crawl = per_page.groupBy("crawl_id").agg(
         F.max("pages").alias("expected_pages"),
         F.count(F.lit(1)).alias("fetched_pages"),
-        F.collect_list("page").alias("_fetched"),
+        F.sort_array(F.collect_list(F.col("page").cast("bigint"))).alias("_fetched"),
     )
-    # A total below zero promises no page; sequence() would count down.
-    wanted = F.when(
-        F.col("expected_pages") >= 1, F.sequence(F.lit(1).cast("bigint"), F.greatest(F.lit(1), "expected_pages"))
-    ).when(F.col("expected_pages").isNotNull(), F.array().cast("array<bigint>"))
-    missing = F.array_sort(F.array_except(wanted, F.col("_fetched")))
-    out = crawls.join(per_crawl, "crawl_id", "left")
-    missing_pages = F.coalesce(missing, F.array().cast("array<bigint>"))
-    return out.select(
+    end = F.col("expected_pages") + 1
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0).cast("bigint")), "_fetched"), F.concat("_fetched", F.array(end)),
+        lambda before, after: F.struct(
+            (F.greatest(before, F.lit(0)) + 1).alias("first"), (F.least(after, end) - 1).alias("last")),
+    )
+    missing = F.coalesce(F.filter(gaps, lambda gap: gap["first"] <= gap["last"]), F.array().cast(
+        "array<struct<first: bigint, last: bigint>>"))
+    return crawls.join(per_crawl, "crawl_id", "left").select(
         "crawl_id",
         "expected_pages",
         F.coalesce(F.col("fetched_pages"), F.lit(0)).cast("bigint").alias("fetched_pages"),
-        missing_pages.alias("missing_pages"),
-        ((F.size(missing_pages) == 0) & F.col("expected_pages").isNotNull()).alias("complete"),
-    )
+        missing.alias("missing_pages"),
+    ).withColumn("complete", (F.size("missing_pages") == 0) & F.col("expected_pages").isNotNull())
 
 
 def fetch_status_summary(pages: DataFrame) -> DataFrame:
@@ -373,15 +374,15 @@ GROUP BY p.crawl_id, p.http_status
 CRAWL_COMPLETENESS_SQL = f"""
 WITH good AS (SELECT c.crawl_id, p.page, c.pages FROM ({PAGE_COUNTS_SQL}) c
               JOIN api_pages p USING (fetch_id) WHERE p.http_status = 200),
-e AS (SELECT crawl_id, max(pages) AS expected_pages, count(DISTINCT page) AS fetched_pages,
-        list(DISTINCT page) AS fetched FROM good GROUP BY crawl_id)
+e AS (SELECT crawl_id, max(pages) AS expected_pages, count(DISTINCT page) AS fetched_pages FROM good GROUP BY crawl_id),
+known AS (SELECT DISTINCT crawl_id, page FROM good UNION ALL SELECT crawl_id, greatest(expected_pages, 0) + 1 FROM e),
+gaps AS (SELECT crawl_id, greatest(lag(page, 1, 0) OVER (PARTITION BY crawl_id ORDER BY page), 0) + 1 AS first,
+           least(page, expected_pages + 1) - 1 AS last FROM known JOIN e USING (crawl_id)),
+m AS (SELECT crawl_id, list({{'first': first, 'last': last}} ORDER BY first) AS missing
+      FROM gaps WHERE first <= last GROUP BY crawl_id)
 SELECT c.crawl_id, e.expected_pages, coalesce(e.fetched_pages, 0) AS fetched_pages,
-  coalesce(list_sort(list_filter(range(1, e.expected_pages + 1),
-                                 lambda x: NOT list_contains(e.fetched, x))), []) AS missing_pages,
-  e.expected_pages IS NOT NULL
-    AND len(list_filter(range(1, e.expected_pages + 1), lambda x: NOT list_contains(e.fetched, x))) = 0
-    AS complete
-FROM (SELECT DISTINCT crawl_id FROM api_pages) c LEFT JOIN e USING (crawl_id)
+  coalesce(m.missing, []) AS missing_pages, e.expected_pages IS NOT NULL AND m.missing IS NULL AS complete
+FROM (SELECT DISTINCT crawl_id FROM api_pages) c LEFT JOIN e USING (crawl_id) LEFT JOIN m USING (crawl_id)
 """
 
 

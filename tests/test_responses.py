@@ -94,7 +94,7 @@ def test_latest_response_and_completeness(spark):
     latest = {(r["crawl_id"], r["page"]): r["fetch_id"] for r in latest_response_per_page(pages).collect()}
     assert latest == {("c", 1): 4}
     comp = {r["crawl_id"]: r for r in crawl_completeness(pages).collect()}
-    assert comp["c"]["expected_pages"] == 3 and comp["c"]["missing_pages"] == [2, 3]
+    assert comp["c"]["expected_pages"] == 3 and comp["c"]["missing_pages"] == [(2, 3)]
     assert comp["c"]["complete"] is False and comp["c"]["fetched_pages"] == 1
     assert comp["d"]["expected_pages"] is None and comp["d"]["complete"] is False
 

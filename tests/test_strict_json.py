@@ -15,6 +15,10 @@ ONE = '{"product_id":1}'
     ("{'product_id':1}", None), ('{"product_id":', None), ("5", None), ('["a"]', None),
     ('{"product_id":1,"product_id":2}', "2"), ('{"product_id":1.50}', "1.50"), ('{"product_id":1e5}', "1e5"),
     ('{"product_id":' + "7" * 41 + "}", "7" * 41), ('{"product_id":true}', None),
+    ('{"product_id":-0}', "-0"), ('{"product_id":0}', "0"), ('{"product_id":7,"price":-INF}', None),
+    ('{"product_id":1.50,"price":Infinity}', None), ('{"product_id":"INF","name":"a \\" Infinity"}', "INF"),
+    ('{"product_id":"' + "x\\n" * 9000 + 'INF"}', "x\n" * 9000 + "INF"), ('{"product_id":1.50,"price":NaN}', "1.50"),
+    ("\u00a0" + ONE, "1"),
 ])
 def test_lines(spark, line, product_id):
     lines = spark.createDataFrame([(line,)], "line string")
@@ -35,6 +39,24 @@ def test_bodies(spark):
     assert (found["c0"]["expected_pages"], found["c0"]["missing_pages"]) == (0, [])
 
 
+def test_odd_bodies_leave_others_alone(spark):
+    bodies = [
+        '\u00a0{"data":[{"id":1.5}]}', '\n {"data":[{"id":1.5},{"id":-0}],"paging":{"total":999999999999999}}\t',
+        '{"data":[{"id":1.5}],"paging":{"total":INF}}', '{"data":[{"id":2}],"paging":{"total":90}}',
+    ]
+    pages = spark.createDataFrame(
+        [(i, f"c{i}", 2, 200, b) for i, b in enumerate(bodies)],
+        "fetch_id long, crawl_id string, page long, http_status int, body string",
+    )
+    records = responses.extract_records(pages).select("fetch_id", "product_id").collect()
+    assert sorted(map(tuple, records)) == [(1, "-0"), (1, "1.5"), (3, "2")]
+    found = {r["crawl_id"]: (r["expected_pages"], r["missing_pages"], r["complete"]) for r in responses.crawl_completeness(pages).collect()}
+    assert found == {
+        "c0": (None, [], False), "c1": (25 * 10**12, [(1, 1), (3, 25 * 10**12)], False),
+        "c2": (None, [], False), "c3": (3, [(1, 1), (3, 3)], False),
+    }
+
+
 def test_building_a_report_starts_no_job(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
     joined = pages.join(pages.select("fetch_id").distinct(), "fetch_id")
