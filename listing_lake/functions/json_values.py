@@ -40,10 +40,14 @@ _INFINITY = "INF|Infinity"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+def outside_strings(text: Column) -> Column:
+    """A JSON text without its strings; an open string stays, with its quote."""
+    return F.regexp_replace(text, _STRING, "")
+
+
 def _has_infinity(text: Column) -> Column:
     """True if a number of a JSON text is infinite."""
-    outside = F.regexp_replace(text, _STRING, "")
-    return F.when(text.rlike(_INFINITY), outside.rlike(_INFINITY)).otherwise(False)
+    return F.when(text.rlike(_INFINITY), outside_strings(text).rlike(_INFINITY)).otherwise(False)
 
 
 def parse_object(spark: SparkSession, text: Column, schema: str) -> Column:

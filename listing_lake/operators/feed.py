@@ -52,19 +52,27 @@ def typed_fields() -> list[Column]:
     ]
 
 
+def _typed_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the typed bronze fields of parsed lines."""
+    changed = F.exists(F.array(*[jv.needs_literal(F.col("_rec")[n]) for n in _TEXT_FIELDS]), lambda x: x)
+    literal = jv.number_literals(F.when(changed, F.col("_text")), {n: n for n in _TEXT_FIELDS})
+    return with_computed(parsed.select(*keep, "_rec", literal.alias("_literal")), {
+        f.name: c for f, c in zip(BRONZE_SCHEMA.fields, typed_fields())
+    }).select(*keep, *BRONZE_SCHEMA.fieldNames())
+
+
 def read_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed bronze rows from a frame with a ``line`` column.
 
     Blank lines give no row; other lines give one row each.  ``keep`` names
     input columns to carry along (such as ``line_no``).
     """
-    keep = keep or []
-    parsed = with_parsed_line(lines.where(strip_ws(F.col("line")) != ""))
-    changed = F.exists(F.array(*[jv.needs_literal(F.col("_rec")[n]) for n in _TEXT_FIELDS]), lambda x: x)
-    literal = jv.number_literals(F.when(changed, F.col("_text")), {n: n for n in _TEXT_FIELDS})
-    return with_computed(parsed.select(*keep, "_rec", literal.alias("_literal")), {
-        f.name: c for f, c in zip(BRONZE_SCHEMA.fields, typed_fields())
-    }).select(*keep, *BRONZE_SCHEMA.fieldNames())
+    return _typed_lines(with_parsed_line(lines.where(strip_ws(F.col("line")) != "")), keep or [])
+
+
+def read_records(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Like :func:`read_lines`, but only of lines that are complete records."""
+    return _typed_lines(with_parsed_line(lines).where("_is_record"), keep)
 
 
 def read_bronze_batch(feed_lines: DataFrame, object_name: str) -> DataFrame:

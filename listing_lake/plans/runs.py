@@ -24,22 +24,28 @@ from listing_lake.operators import (
     approx,
     batches,
     brands,
+    change_points,
     clean,
     current,
     feed,
     gold,
     identity,
     models,
+    page_products,
     quality,
     responses,
+    retention,
+    rivals,
     sales,
+    salvage,
+    search_index,
     titles,
     trends,
     unified,
 )
 from listing_lake.plans import jobs
 from listing_lake.session import work_dir
-from listing_lake.sources import catalog, tables
+from listing_lake.sources import catalog, history_table, tables, versions
 from listing_lake.sources.bronze import read_bronze
 from listing_lake.sources.history import read_history
 
@@ -150,6 +156,32 @@ def run_read_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
     return feed.read_bronze_batch(lines, newest_feed_object(lines))
 
 
+def run_compact_silver_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every batch into a silver history and compacts that; returns the
+    rows and files of each date."""
+    listings, name = tables.listings(spark, root), f"{catalog.SILVER}.products_history"
+    catalog.create_namespaces(spark, [catalog.SILVER], f"{work_dir(spark, 'lake')}/warehouse")
+    history_table.create_history(spark, name)
+    history_table.load_objects(current.cleaned_rows(listings), listings, name)
+    history_table.compact(spark, name)
+    return history_table.stored_dates(spark, name)
+
+
+def run_expire_table_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes one version of silver per landing date and drops old ones."""
+    listings, name = tables.listings(spark, root), f"{catalog.SILVER}.dated_products"
+    catalog.create_namespaces(spark, [catalog.SILVER], f"{work_dir(spark, 'lake')}/warehouse")
+    landed = utc_date(F.col("landed_at"))
+    rows = clean.clean_products(listings, landed, keep=("landed_at",)).withColumn(versions.DATE, landed).drop("landed_at")
+    dates = [row[0] for row in listings.select(landed).distinct().collect()]
+    versions.publish_versions(rows, dates, name)
+    return versions.expire_versions(spark, name)
+
+
+def run_salvage_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    return salvage.salvage_records(tables.feed_lines(spark, root))
+
+
 def run_feed_framing_audit(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_framing_audit(tables.feed_lines(spark, root))
 
@@ -390,10 +422,44 @@ def run_unknown_brand_share(spark: SparkSession, root: str) -> DataFrame:
     return brands.unknown_brand_share(tables.listings(spark, root))
 
 
+def run_competing_products(spark: SparkSession, root: str) -> DataFrame:
+    return rivals.competing_products(tables.listings(spark, root))
+
+
+def run_ranked_product_search(spark: SparkSession, root: str, text: str = "giày thể thao nam", k: int = 40) -> DataFrame:
+    """Stores the index of current titles and answers one search from it."""
+    index = work_dir(spark, "search-index")
+    search_index.build_index(tables.listings(spark, root), index)
+    return search_index.search(spark, index, text, k)
+
+
+# ---------------------------------------------------------------------------
+# Result pages against batches and each other.
+
+
+def run_response_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    return page_products.response_price_drift(tables.api_pages(spark, root), tables.listings(spark, root))
+
+
+def run_products_listed_together(spark: SparkSession, root: str) -> DataFrame:
+    return page_products.products_listed_together(tables.api_pages(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Trends.
 
 
+def run_product_retention_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stores one sketch per crawl day and compares the days from these."""
+    sketches = work_dir(spark, "day-sketches")
+    retention.store_day_sketches(tables.listings(spark, root), sketches)
+    return retention.product_retention_by_day(retention.read_day_sketches(spark, sketches))
+
+
+def run_sales_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return change_points.sales_change_points(tables.listings(spark, root))
+
+
 def run_price_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return trends.price_history_scd2(tables.listings(spark, root))
 

@@ -39,6 +39,8 @@ def _norm(v):
         return (4, v.isoformat())
     if isinstance(v, dt.date):
         return (4, v.isoformat())
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return (5, tuple(_norm(x) for x in v))
     return (6, str(v))

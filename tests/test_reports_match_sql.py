@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from listing_lake.operators import batches, brands, current, quality, responses, sales, trends
+from listing_lake.operators import batches, brands, current, page_products, quality, responses, sales, trends
 from listing_lake.plans import runs
 from tests.compare import assert_same_rows
 
@@ -60,6 +60,8 @@ CASES = {
     "revenue_pareto": (runs.run_revenue_pareto, sales.REVENUE_PARETO_SQL),
     "price_elasticity_by_brand": (runs.run_price_elasticity_by_brand, sales.PRICE_ELASTICITY_BY_BRAND_SQL),
     "fill_sold_count_gaps": (runs.run_fill_sold_count_gaps, sales.FILL_SOLD_COUNT_GAPS_SQL),
+    "response_price_drift": (runs.run_response_price_drift, page_products.RESPONSE_PRICE_DRIFT_SQL),
+    "products_listed_together": (runs.run_products_listed_together, page_products.PRODUCTS_LISTED_TOGETHER_SQL),
     "merge_current_catalog": (runs.run_merge_current_catalog, current.CURRENT_CATALOG_SQL),
 }
 
