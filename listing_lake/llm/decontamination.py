@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.llm.words import SECOND, as_long, hash_words, mix, window_hashes, winnow
+from listing_lake.llm.rows import numbered_rows
 from listing_lake.session import work_dir
 
 WINDOW_WORDS = 13
@@ -189,7 +190,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns.  An id
-    goes with all its rows when one of them is contaminated."""
-    bad = contamination(documents, benchmark).where("contaminated").select("doc_id").distinct()
-    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    """The documents that are not contaminated, with their columns.  Each row
+    is judged by its own text, also where ids repeat or are null."""
+    rows = numbered_rows(documents)
+    bad = contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark).where("contaminated")
+    return rows.join(bad.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.llm.rows import numbered_rows
 from listing_lake.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,7 +80,8 @@ def _positions(rows: DataFrame, group: str, order: list[str], amount: Column) ->
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
-    """Ranked slots: ``number`` of the source and ``rank`` among its slots."""
+    """Every ``slot`` of the mix in order: ``number`` of the source that fills it
+    and the slot's ``rank`` among the source's."""
     spark = sources.sparkSession
     total = sources.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     scale = float(1 << POINT_BITS) / max(total, 1)
@@ -98,29 +100,37 @@ def _schedule(sources: DataFrame) -> DataFrame:
         "number", "slots", "slot", F.floor(F.col("slot") / SLOTS_PER_CELL).alias("cell")
     )
     ranked = _positions(filled, "number", ["slot"], F.lit(1)).where("position < slots").select(
-        "number", F.col("position").alias("rank")
+        "number", F.col("position").alias("rank"), "slot"
     )
     # The points give a source its slots but for a few; the mix ends with those.
     given = filled.groupBy("number").agg(F.count(F.lit(1)).alias("given"))
     rest = sources.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0)))
-    rest = rest.where("given < slots").select("number", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
-    return ranked.union(rest)
+    rest = rest.where("given < slots").select("number", "given", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
+    return ranked.union(rest.select("number", "rank", F.col("rank") - F.col("given") + total))
 
 
 def mix_sources(
     documents: DataFrame, weights=cyclic_weights, max_passes: int = MAX_PASSES, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """Per document ``size``, ``source_size``, its source's ``target``, the
-    words the mix has ``taken`` of it and its ``copies``: how often the mix
-    takes its first word.
+    words the mix has ``taken`` of it and the ``places`` in the mix, counted in
+    words, where it takes the document's first word.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``; ``weights`` gives
     the positive ``weight`` of every ``source`` of a one-column table.
     """
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text")
+    return _mixed(rows, weights, max_passes, block_words).drop("row")
+
+
+def _mixed(
+    documents: DataFrame, weights=cyclic_weights, max_passes: int = MAX_PASSES, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The mix of documents with a ``row`` number, which it returns as well."""
     spark = documents.sparkSession
     folder = work_dir(spark, "mixing")
     documents.select(
-        F.monotonically_increasing_id().alias("row"),
+        "row",
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -148,7 +158,7 @@ def mix_sources(
 
     last = (F.col("rank") == F.col("slots") - 1) & (F.col("rest_blocks") > 0)
     slots = _schedule(targets.select("number", "slots")).join(targets, "number").select(
-        "number", (F.col("rank") % F.col("blocks")).alias("block"),
+        "number", "slot", (F.col("rank") % F.col("blocks")).alias("block"),
         F.when(last, F.col("last_words")).otherwise(block).alias("words"),
     )
 
@@ -169,26 +179,26 @@ def mix_sources(
     )
     taken = pieces.join(slots, ["number", "block"]).groupBy("row").agg(
         F.sum(F.greatest(F.lit(0), F.least("high", "words") - F.col("low"))).alias("taken"),
-        F.count_if(F.col("begins") & (F.col("low") < F.col("words"))).alias("copies"),
+        F.sort_array(F.collect_list(
+            F.when(F.col("begins") & (F.col("low") < F.col("words")), F.col("slot") * block + F.col("low"))
+        )).alias("places"),
     )
     own = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (
         sizes.join(taken, "row", "left").join(own, F.col("source").eqNullSafe(F.col("_source")))
         .select(
-            "doc_id", "size", "source_size", "target",
+            "row", "doc_id", "size", "source_size", "target",
             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-            F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
+            F.coalesce("places", F.array().cast("array<bigint>")).alias("places"),
         )
     )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """Whole documents as often as the mix begins them.  Rows that share an
-    id are repeated as often as the one that is taken most."""
-    copies = mix_sources(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    repeated = documents.withColumnRenamed("doc_id", "_id").join(
-        copies, F.col("_id").eqNullSafe(F.col("doc_id"))
-    )
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        [F.col("_id").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in documents.columns]
+    """Whole documents as often as the mix begins them, stored in its order."""
+    rows = numbered_rows(documents)
+    places = _mixed(rows.select("row", "document.doc_id", "document.source", "document.text")).select(
+        "row", F.explode("places").alias("place")
     )
+    mixed = rows.join(places, "row").select("place", "document")
+    return mixed.repartitionByRange("place").sortWithinPartitions("place").select("document.*")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from listing_lake.llm.words import as_long, hash_words, mix, window_hashes
+from listing_lake.llm.rows import numbered_rows
 from listing_lake.operators.components import connected_components
 from listing_lake.session import work_dir
 
@@ -258,8 +259,9 @@ def _confirmed_links(rows: DataFrame, classes: DataFrame, similarity: int, folde
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the
-    smallest doc_id stays, once.  Columns and other rows are unchanged."""
-    kept = near_duplicates(documents).where("kept").select("doc_id").distinct()
-    with_id = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return with_id.select(documents.columns).union(documents.where(F.col("doc_id").isNull()))
+    """The documents without near copies: of each group the first row stays.
+    Each row is judged by its own text, also where ids repeat or are null."""
+    rows = numbered_rows(documents)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from listing_lake.llm import mixing
+from listing_lake.llm.rows import stored_place
 
 
 def _targets(sizes, weights, passes=3):
@@ -49,10 +50,37 @@ def test_sources_reach_their_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, again))
 
 
+def _farthest(order, shares, stretch):
+    """How far the share of a source in any stretch is off its own."""
+    return max(
+        abs(order[at:at + stretch].count(source) / stretch - share)
+        for at in range(len(order) - stretch + 1) for source, share in shares.items()
+    )
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     sources = spark.createDataFrame([(0, 100), (1, 300), (2, 600)], "number long, slots long")
-    slots = mixing._schedule(sources).groupBy("number").count().collect()
-    assert {r["number"]: r["count"] for r in slots} == {0: 100, 1: 300, 2: 600}
+    slots = mixing._schedule(sources).orderBy("slot", "number").collect()
+    order = [r["number"] for r in slots]
+    assert [order.count(n) for n in range(3)] == [100, 300, 600]
+    assert _farthest(order[:990], {0: 0.1, 1: 0.3, 2: 0.6}, 50) < 0.06
+    for number in range(3):
+        assert [r["rank"] for r in slots if r["number"] == number] == list(range(order.count(number)))
+
+
+def test_documents_are_stored_in_the_order_of_the_mix(spark, scratch):
+    words = " ".join(["w"] * mixing.BLOCK_WORDS)
+    frame = spark.range(900).selectExpr("id as doc_id", f"'{words}' as text", "if(id % 3 = 0, 'a', 'b') as source")
+    mixing.mixed_documents(frame).write.parquet(f"{scratch}/mixed")
+    stored = spark.read.parquet(f"{scratch}/mixed").withColumn("place", stored_place()).orderBy("place").collect()
+    order = [r["source"] for r in stored]
+    assert len(order) == 900
+    assert _farthest(order[:880], {"a": order.count("a") / 900, "b": order.count("b") / 900}, 60) < 0.06
+
+
+def test_rows_with_the_same_id_are_taken_by_themselves(spark):
+    frame = spark.range(60).selectExpr("if(id % 2 = 0, 7L, null) as doc_id", "concat('word ', id) as text", "'s' as source")
+    assert sorted(mixing.mixed_documents(frame).collect(), key=str) == sorted(frame.collect(), key=str)
 
 
 def test_documents_repeat_whole(spark):
