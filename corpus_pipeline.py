@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.llm import decontamination, mixing, near_duplicates, quality, sharding
+from listing_lake.llm.rows import stored_place
 from listing_lake.session import work_dir
 from listing_lake.sources.tables import read_table
 
@@ -33,7 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sharding.assign_shards(docs)
+    """Adds the shard and the document's ``mix_place``, by which the documents
+    of a shard keep the order of the mix."""
+    return sharding.assign_shards(docs.withColumn("mix_place", stored_place()))
 
 
 STAGES = [
