@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.operators.computed import with_computed
+
 # Contractions, then words, numbers and other signs with a space before them,
 # then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,69 +39,73 @@ REMEMBERED_CHARS = 64
 NO_PAIR = 1 << 62
 
 
+class Pieces(dict):
+    """Token ids of pieces, as bytes of 32-bit numbers, worked out when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode("utf-8", "replace")
+        rank = self.ranks.get(data)
+        ids = array("i", merged(data, self.ranks) if rank is None else (rank,)).tobytes()
+        if len(piece) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class BytePairEncoder:
     """Encodes with the tokens of a vocabulary, which holds every single byte."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pieces = regex.compile(pattern).findall
-        self.remembered = lru_cache(REMEMBERED)(self.encode_piece)
+        self.split = regex.compile(pattern).findall
+        self.known = Pieces(ranks)
 
     def encode(self, text: str) -> array:
-        ids = array("i")
-        for piece in self.pieces(text):
-            ids += self.remembered(piece) if len(piece) <= REMEMBERED_CHARS else self.encode_piece(piece)
-        return ids
+        return array("i", b"".join(map(self.known.__getitem__, self.split(text))))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def encode_piece(self, piece: str) -> array:
-        data = piece.encode("utf-8", "replace")
-        rank = self.ranks.get(data)
-        return array("i", merged(data, self.ranks) if rank is None else (rank,))
-
 
 def merged(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of ``data`` after all merges, lowest rank and leftmost first."""
-    length = len(data)
+    length, get = len(data), ranks.get
     leaves = 1 << (length - 1).bit_length()
     # A node holds rank * length + position, so the smaller one is the pair of
     # lower rank, and of equal ranks the one further left.
     tree = [NO_PAIR] * (2 * leaves)
-    # Where the token that begins at a position ends, and the reverse.
-    end = list(range(1, length + 1))
-    begin = list(range(-1, length))
-
-    def pair(at: int) -> int:
-        after = end[at]
-        rank = ranks.get(data[at:end[after]]) if after < length else None
-        return NO_PAIR if rank is None else rank * length + at
-
-    def update(at: int, value: int) -> None:
-        node = leaves + at
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            value = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == value:
-                break
-            tree[node] = value
-
     for at in range(length - 1):
-        tree[leaves + at] = pair(at)
+        if (rank := get(data[at:at + 2])) is not None:
+            tree[leaves + at] = rank * length + at
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] != NO_PAIR:
-        at = tree[1] % length
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
+    # Where the token that begins at a position ends, and the reverse.
+    end, begin = list(range(1, length + 1)), list(range(-1, length))
+    while (top := tree[1]) != NO_PAIR:
+        at = top % length
         gone = end[at]
-        end[at] = end[gone]
-        begin[end[at]] = at
-        update(gone, NO_PAIR)
-        update(at, pair(at))
+        end[at] = after = end[gone]
+        begin[after] = at
+        changed = [(gone, None), (at, get(data[at:end[after]]) if after < length else None)]
         if at:
-            update(begin[at], pair(begin[at]))
+            before = begin[at]
+            changed.append((before, get(data[before:after])))
+        for place, rank in changed:
+            node = leaves + place
+            tree[node] = NO_PAIR if rank is None else rank * length + place
+            while node > 1:
+                node >>= 1
+                left, right = tree[2 * node], tree[2 * node + 1]
+                least = left if left < right else right
+                if tree[node] == least:
+                    break
+                tree[node] = least
     ids, at = [], 0
     while at < length:
         ids.append(ranks[data[at:end[at]]])
@@ -141,7 +147,8 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = encoder(vocabulary)
-        return pa.array([None if row is None else coder.decode(row) for row in rows.to_pylist()], pa.binary())
+        # Row by row: as Python numbers, the ids of a whole batch take much memory.
+        return pa.array((coder.decode(row.as_py()) if row.is_valid else None for row in rows), pa.binary())
 
     return decode(ids)
 
@@ -149,5 +156,6 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
 def tokenized(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id`` of every row with its ``token_ids`` and the ``bytes`` that
     these give back."""
-    ids = documents.select("doc_id", encoded(F.col("text"), vocabulary).alias("token_ids"))
-    return ids.withColumn("bytes", decoded(F.col("token_ids"), vocabulary))
+    # The ids are worked out once, although they are returned and decoded.
+    ids = with_computed(documents.select("doc_id", "text"), {"token_ids": encoded(F.col("text"), vocabulary)})
+    return ids.select("doc_id", "token_ids", decoded(F.col("token_ids"), vocabulary).alias("bytes"))
