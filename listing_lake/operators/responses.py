@@ -82,11 +82,12 @@ def item_fields(field_map: dict[str, str] = INTENDED_FIELD_MAP) -> list[Column]:
     ]
 
 
-def with_literals(parsed: DataFrame, field_map: dict[str, str]) -> DataFrame:
+def with_literals(parsed: DataFrame, field_map: dict[str, str], items: Column | None = None) -> DataFrame:
     """Adds ``_literals``: per item the written numbers of text fields, null
-    for bodies without such a number.  Text fields are top-level keys."""
+    for bodies without such a number.  Text fields are top-level keys.
+    ``items`` is the unpacked data array where the caller has it."""
     paths = {name: field_map[name] for name, kind in BRONZE_FIELDS if kind == jv.TEXT}
-    changed = F.exists(_items(F.col("_doc")), lambda item: F.exists(
+    changed = F.exists(_items(F.col("_doc")) if items is None else items, lambda item: F.exists(
         F.array(*[jv.needs_literal(F.try_variant_get(item, path, "variant")) for path in paths.values()]), lambda x: x
     ))
     keys = {name: path.removeprefix("$.") for name, path in paths.items()}
@@ -100,8 +101,9 @@ def extract_records(
 ) -> DataFrame:
     """Nine-field product records from every item of every parseable body."""
     parsed = with_parsed_body(pages.select(*keep, "body")).where(F.col("parsed"))
-    items = with_literals(parsed, field_map).select(
-        *keep, "_literals", F.posexplode(_items(F.col("_doc"))).alias("item_index", "item")
+    unpacked = with_computed(parsed.select(*keep, "body", "_doc"), {"_data": _items(F.col("_doc"))})
+    items = with_literals(unpacked, field_map, F.col("_data")).select(
+        *keep, "_literals", F.posexplode("_data").alias("item_index", "item")
     ).withColumn("literal", F.get("_literals", F.col("item_index")))
     return items.select(*keep, F.col("item_index").cast("int").alias("item_index"), *item_fields(field_map))
 

@@ -53,12 +53,15 @@ from listing_lake.sources.history import read_history
 SEARCH_URL_PREFIX = "https://search.example.invalid/listings?term=gi%C3%A0y%20da&page="
 
 # ---------------------------------------------------------------------------
-# Default parameters, read from the data.
+# Default parameters, read from the data.  An empty table has no newest object,
+# which then has no name, and dates from the day the calendar starts.
+
+NOTHING = ("", dt.date(1970, 1, 1))
 
 
 def newest_crawl(pages: DataFrame) -> str:
     """The crawl that started last (crawl ids begin with their start time)."""
-    return pages.agg(F.max("crawl_id")).first()[0]
+    return pages.agg(F.max("crawl_id")).first()[0] or NOTHING[0]
 
 
 def newest_feed_object(lines: DataFrame) -> str:
@@ -71,7 +74,7 @@ def newest_feed_object_and_date(lines: DataFrame) -> tuple[str, dt.date]:
     aggregation."""
     newest = F.max(F.struct("landed_at", "object_name", utc_date(F.col("landed_at")).alias("day")))
     row = lines.agg(newest).first()[0]
-    return row["object_name"], row["day"]
+    return (row["object_name"], row["day"]) if row else NOTHING
 
 
 def newest_listings_object(listings: DataFrame) -> str:
@@ -86,13 +89,13 @@ def newest_listings_object_and_date(listings: DataFrame) -> tuple[str, dt.date]:
         F.struct("batch_ts", "object_name", utc_date(F.col("landed_at")).alias("day"))
     )
     row = listings.agg(newest).first()[0]
-    return row["object_name"], row["day"]
+    return (row["object_name"], row["day"]) if row else NOTHING
 
 
 def landing_date(df: DataFrame, column: str) -> dt.date:
     """UTC date of the newest value of a time column: the day the data was
     there to process."""
-    return df.agg(F.max(utc_date(F.col(column)))).first()[0]
+    return df.agg(F.max(utc_date(F.col(column)))).first()[0] or NOTHING[1]
 
 
 def _one_object(listings: DataFrame, object_name: str) -> DataFrame:
@@ -250,7 +253,7 @@ def _crawl_defaults(pages: DataFrame) -> tuple[str, dt.datetime, dt.date]:
     time zones of the session and of this machine."""
     crawl = newest_crawl(pages)
     seconds = pages.where(F.col("crawl_id") == F.lit(crawl)).agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
-    last = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+    last = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds or 0)
     return crawl, last, last.date()
 
 
