@@ -40,17 +40,21 @@ NO_PAIR = 1 << 62
 
 
 class Pieces(dict):
-    """Token ids of pieces, as bytes of 32-bit numbers, worked out when first asked for."""
+    """Token ids of pieces, as bytes of 32-bit numbers, worked out when first
+    asked for.  When it is full, what was asked for lately stays known."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8", "replace")
-        rank = self.ranks.get(data)
-        ids = array("i", merged(data, self.ranks) if rank is None else (rank,)).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode("utf-8", "replace")
+            rank = self.ranks.get(data)
+            ids = array("i", merged(data, self.ranks) if rank is None else (rank,)).tobytes()
         if len(piece) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -92,20 +96,27 @@ def merged(data: bytes, ranks: dict[bytes, int]) -> list[int]:
         gone = end[at]
         end[at] = after = end[gone]
         begin[after] = at
-        changed = [(gone, None), (at, get(data[at:end[after]]) if after < length else None)]
+        rank = get(data[at:end[after]]) if after < length else None
+        first = middle = leaves + at
+        last = leaves + gone
+        tree[middle] = NO_PAIR if rank is None else rank * length + at
+        tree[last] = NO_PAIR
         if at:
             before = begin[at]
-            changed.append((before, get(data[before:after])))
-        for place, rank in changed:
-            node = leaves + place
-            tree[node] = NO_PAIR if rank is None else rank * length + place
-            while node > 1:
-                node >>= 1
-                left, right = tree[2 * node], tree[2 * node + 1]
-                least = left if left < right else right
-                if tree[node] == least:
-                    break
-                tree[node] = least
+            rank = get(data[before:after])
+            first = leaves + before
+            tree[first] = NO_PAIR if rank is None else rank * length + before
+        # The three paths to the root soon meet.
+        while first > 1:
+            first, middle, last = first >> 1, middle >> 1, last >> 1
+            left, right = tree[2 * first], tree[2 * first + 1]
+            tree[first] = left if left < right else right
+            if middle != first:
+                left, right = tree[2 * middle], tree[2 * middle + 1]
+                tree[middle] = left if left < right else right
+            if last != middle:
+                left, right = tree[2 * last], tree[2 * last + 1]
+                tree[last] = left if left < right else right
     ids, at = [], 0
     while at < length:
         ids.append(ranks[data[at:end[at]]])
