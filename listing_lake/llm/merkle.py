@@ -16,7 +16,8 @@ by group, form the tree above, which ends in the root.
    second level on and climb as one row, each with its own digest, which moves an
    eighth of the neighbours' digests.
 
-Nulls come first in every order.  Rows with the same key are leaves of their own,
+Digests are stored as 32 bytes; where one enters another, it is text.  Nulls come
+first in every order.  Rows with the same key are leaves of their own,
 ordered by digest.  An empty table has no nodes and no proofs.
 """
 
@@ -37,10 +38,10 @@ POSITION_BITS = 33
 
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-    SELECT node AS run, node, folded, '' AS above FROM {runs}
+    SELECT node AS run, node, folded, X'' AS above FROM {runs}
     UNION ALL
     SELECT climb.run, nodes.parent,
-           transform(climb.folded, digest -> sha2(concat(nodes.before, digest, nodes.after), 256)),
+           transform(climb.folded, digest -> unhex(sha2(lower(hex(concat(nodes.before, digest, nodes.after))), 256))),
            concat(climb.above, nodes.before, nodes.after)
     FROM climb JOIN {nodes} AS nodes ON climb.node = nodes.node
 )
@@ -55,7 +56,7 @@ def leaf_digest(row: Column, fields: list[str]) -> Column:
         value = row[name].cast("string")
         return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
 
-    return F.sha2(F.concat(*[part(name) for name in fields]), 256)
+    return F.unhex(F.sha2(F.concat(*[part(name) for name in fields]), 256))
 
 
 def numbered(rows: DataFrame, order: list[str], folder: str) -> DataFrame:
@@ -79,7 +80,17 @@ def _next_size(size: Column) -> Column:
 
 
 def _joined(digests: Column) -> Column:
-    return F.array_join(digests, "")
+    return F.aggregate(digests, F.unhex(F.lit("")), lambda joined, digest: F.concat(joined, digest))
+
+
+def _text(digests: Column) -> Column:
+    """Digests as text: lower-case hexadecimal digits."""
+    return F.lower(F.hex(digests))
+
+
+def _node_digest(children: Column) -> Column:
+    """The digest of the joint text of digests."""
+    return F.unhex(F.sha2(_text(children), 256))
 
 
 def _node_rows(nodes: DataFrame, level: str) -> DataFrame:
@@ -92,7 +103,7 @@ def _node_rows(nodes: DataFrame, level: str) -> DataFrame:
     slot = F.col("_slot")
     return runs.select(
         "tree", F.col("_above").alias("place"), _next_size(F.col("size")).alias("size"),
-        F.concat_ws("/", F.lit(level), "tree", "_above").alias("parent"), F.sha2(_joined(digests), 256).alias("parent_digest"),
+        F.concat_ws("/", F.lit(level), "tree", "_above").alias("parent"), _node_digest(_joined(digests)).alias("parent_digest"),
         digests.alias("_digests"), F.posexplode("_run").alias("_slot", "_node"),
     ).select(
         "_node.node", "_node.digest", "parent", "parent_digest", "tree", "place", "size", (slot == 0).alias("first"),
@@ -144,10 +155,10 @@ def proofs(rows: DataFrame, group: str, key: str, fields: list[str]) -> DataFram
     alone = F.col("size") == 1
     runs.select(
         F.concat_ws("/", F.lit("run"), "tree", "place").alias("node"), "tree", "place", _next_size(F.col("size")).alias("runs"),
-        "leaves", F.when(alone, digests[0]).otherwise(F.sha2(_joined(digests), 256)).alias("digest"),
-        F.transform("leaves", lambda leaf, slot: F.when(alone, leaf["copy"]).otherwise(F.sha2(F.concat(
+        "leaves", F.when(alone, digests[0]).otherwise(_node_digest(_joined(digests))).alias("digest"),
+        F.transform("leaves", lambda leaf, slot: F.when(alone, leaf["copy"]).otherwise(_node_digest(F.concat(
             _joined(F.slice(digests, 1, slot)), leaf["copy"], _joined(F.slice(digests, slot + 2, F.lit(FAN_OUT)))
-        ), 256))).alias("folded"),
+        )))).alias("folded"),
     ).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
 
@@ -157,22 +168,22 @@ def proofs(rows: DataFrame, group: str, key: str, fields: list[str]) -> DataFram
     top, top_levels = _build(subroots.select(
         "node", "digest", F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(sizes[1]).alias("size")
     ), sizes[1], "top", folder)
-    root = top.select("node", "digest").first() or ("", "")
+    root = top.select("node", _text(F.col("digest"))).first() or ("", "")
     stored = [spark.read.parquet(path) for path in levels + top_levels]
     links = [rows.select("node", "parent", "before", "after") for rows in stored]
-    nodes = reduce(DataFrame.union, links) if links else runs.limit(0).selectExpr("node", "'' parent", "'' before", "'' after")
+    nodes = reduce(DataFrame.union, links) if links else runs.limit(0).selectExpr("node", "'' parent", "X'' before", "X'' after")
     _climb(runs.select("node", "folded"), nodes, root[0], f"{folder}/climb")
 
-    beside = lambda slot: F.when(F.size("leaves") == 1, "").otherwise(
+    beside = lambda slot: F.when(F.size("leaves") == 1, F.unhex(F.lit(""))).otherwise(
         F.concat(_joined(F.slice(digests, 1, slot)), _joined(F.slice(digests, slot + 2, F.lit(FAN_OUT))))
     )
-    tops = subroots.select(F.col("tree").alias("_tree"), F.col("digest").alias("subroot"))
+    tops = subroots.select(F.col("tree").alias("_tree"), _text(F.col("digest")).alias("subroot"))
     return (
         runs.select("node", "tree", "leaves").join(spark.read.parquet(f"{folder}/climb"), F.col("node") == F.col("run"))
         .join(tops, F.col("tree") == F.col("_tree"))
         .select("subroot", F.inline(F.transform("leaves", lambda leaf, slot: F.struct(
-            leaf["key"].alias(key), leaf["leaf"].alias("leaf"), F.concat(beside(slot), "above").alias("proof"),
-            F.get("folded", slot).alias("folded_root"),
+            leaf["key"].alias(key), _text(leaf["leaf"]).alias("leaf"), _text(F.concat(beside(slot), "above")).alias("proof"),
+            _text(F.get("folded", slot)).alias("folded_root"),
         ))))
         .select(key, "leaf", "subroot", F.lit(root[1]).alias("root"), "proof", "folded_root")
         .withColumn("verified", F.col("folded_root") == F.col("root"))
