@@ -6,6 +6,7 @@
 ``load_history`` / ``backfill_history``  cleaned batches -> silver history
 ``merge_current_catalog``  batches -> keyed current catalog
 ``publish_catalog_changes``  batches -> what changed per landing day
+``guarded_silver_load``  batches -> silver, unless a batch looks broken
 
 A load costs two actions: one aggregation computes both quality checks and
 the row count, and one write stores the result.  The cleaned rows are
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import FACT_PRODUCT_COLUMNS, ROWS_PER_PARTITION
-from listing_lake.operators import gold
+from listing_lake.operators import gold, guard
 from listing_lake.operators.clean import clean_products
 from listing_lake.operators.current import CATALOG_STATE_COLUMNS, catalog_changes, cleaned_rows, merge_catalog
 from listing_lake.operators.gold import GOLD_MODELS
@@ -238,3 +239,49 @@ def build_keyed_gold(listings: DataFrame, dimension: str, fact: str) -> DataFram
     return numbers.join(products, "product_id").select(
         "product_id", "batch_date", "name", "brand_name", *FACT_PRODUCT_COLUMNS
     )
+
+
+# ---------------------------------------------------------------------------
+# Silver behind a guard.
+
+# View property that names the log of decisions, so that silver and its log are
+# published in one step.
+DECISIONS = "listing_lake.decisions"
+
+
+def guarded_silver_load(listings: DataFrame, silver_table: str, min_share: float = guard.MIN_SHARE) -> DataFrame:
+    """Replaces silver with each batch not judged before, in order of landing,
+    unless the guard rejects it.  Returns the decisions on all batches so far.
+
+    Only the last batch to be published is written, as the earlier ones would
+    be replaced at once.  Silver and the log change together, so readers never
+    see a rejected or half-written batch, and a run that stopped can be repeated.
+    """
+    spark = listings.sparkSession
+    log, base = None, None
+    if spark.catalog.tableExists(silver_table):
+        version = catalog.view_property(spark, silver_table, catalog.VERSION)
+        log = spark.table(catalog.view_property(spark, silver_table, DECISIONS))
+        listings = listings.join(log.select("object_name"), "object_name", "left_anti")
+        base = _last_published(log)
+    else:
+        version = None
+    decisions = guard.judge_batches(guard.batch_summaries(listings), base, min_share)
+    log_version = catalog.new_version_name(f"{silver_table}__decisions")
+    (decisions if log is None else log.unionByName(decisions)).write.format("parquet").saveAsTable(log_version)
+    log = spark.table(log_version)
+    newest = _last_published(log)
+    if version is None or newest != base:
+        batch = listings.where(F.col("object_name") == F.lit(newest.object_name if newest else None))
+        version = catalog.new_version_name(silver_table)
+        clean_products(batch, utc_date(F.col("landed_at"))).hint("rebalance").write.format("parquet").saveAsTable(version)
+    catalog.publish(spark, silver_table, version, {DECISIONS: log_version})
+    return log.select(
+        "object_name", F.timestamp_micros("landed_us").alias("landed_at"), "products", "base_object", "decision"
+    )
+
+
+def _last_published(log: DataFrame):
+    """Summary of the batch that silver holds, or None."""
+    published = log.where(F.col("decision") == guard.PUBLISHED)
+    return published.orderBy(F.desc("landed_us"), F.desc("object_name")).first()

@@ -27,6 +27,8 @@ from listing_lake.operators import (
     change_points,
     clean,
     current,
+    discounts,
+    drift,
     feed,
     gold,
     identity,
@@ -34,6 +36,7 @@ from listing_lake.operators import (
     page_products,
     quality,
     responses,
+    restatements,
     retention,
     rivals,
     sales,
@@ -310,6 +313,24 @@ def run_merge_current_catalog(spark: SparkSession, root: str) -> DataFrame:
     return merged.select(*current.CATALOG_COLUMNS)
 
 
+def run_guarded_silver_load(spark: SparkSession, root: str) -> DataFrame:
+    catalog.create_namespaces(spark, [catalog.SILVER], f"{work_dir(spark, 'lake')}/warehouse")
+    table = f"{catalog.SILVER}.guarded_products_{uuid.uuid4().hex[:12]}"
+    return jobs.guarded_silver_load(tables.listings(spark, root), table)
+
+
+def run_batch_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.batch_value_drift(tables.listings(spark, root))
+
+
+def run_real_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return discounts.real_discounts(tables.listings(spark, root))
+
+
+def run_weekly_sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return restatements.weekly_sales_restatements(tables.listings(spark, root))
+
+
 def run_catalog_change_feed(spark: SparkSession, root: str) -> DataFrame:
     changes = jobs.publish_catalog_changes(tables.listings(spark, root), work_dir(spark, "catalog-changes"))
     return changes.select("product_id", "change_date", *[c for c in changes.columns if c not in ("product_id", "change_date")])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from listing_lake.operators import batches, brands, current, page_products, quality, responses, sales, trends
+from listing_lake.operators import (
+    batches, brands, current, discounts, drift, page_products, quality, responses, restatements, sales, trends,
+)
 from listing_lake.plans import runs
 from tests.compare import assert_same_rows
 
@@ -62,6 +64,10 @@ CASES = {
     "fill_sold_count_gaps": (runs.run_fill_sold_count_gaps, sales.FILL_SOLD_COUNT_GAPS_SQL),
     "response_price_drift": (runs.run_response_price_drift, page_products.RESPONSE_PRICE_DRIFT_SQL),
     "products_listed_together": (runs.run_products_listed_together, page_products.PRODUCTS_LISTED_TOGETHER_SQL),
+    "batch_value_drift": (runs.run_batch_value_drift, drift.BATCH_VALUE_DRIFT_SQL),
+    "real_discounts": (runs.run_real_discounts, discounts.REAL_DISCOUNTS_SQL),
+    "weekly_sales_restatements": (
+        runs.run_weekly_sales_restatements, restatements.WEEKLY_SALES_RESTATEMENTS_SQL),
     "merge_current_catalog": (runs.run_merge_current_catalog, current.CURRENT_CATALOG_SQL),
 }
 
