@@ -34,3 +34,15 @@ def test_odd_rows_and_missing_labels(spark):
     unlabelled = quality.score_documents(documents, labels.where(F.lit(False))).select("score").distinct().collect()
     assert [r["score"] for r in unlabelled] == [0.5]
     assert quality.score_documents(documents.limit(0), labels).count() == 0
+
+
+def test_words_alone_tell_texts_apart(spark):
+    # All words have the same letters, so both kinds of text have one form.
+    rng, words = random.Random(3), {1: ["stone", "notes", "onset"], 0: ["tones", "seton", "steno"]}
+    common = ["".join(rng.sample("stone", 5)) for _ in range(20)]
+    rows = [(i, " ".join(rng.choice(common + words[i % 2]) for _ in range(60))) for i in range(1200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    found = quality.score_documents(documents, labels).where("held_out").collect()
+    assert len(found) > 300
+    assert sum(r["predicted"] == r["doc_id"] % 2 for r in found) >= 0.95 * len(found)
