@@ -37,11 +37,11 @@ from listing_lake.operators.computed import with_computed
 # then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a Python worker remembers, and the length of the longest.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 REMEMBERED_CHARS = 64
 # Texts are split together up to this many characters, and the trees of new
 # pieces have this many leaves together, which fit a processor's cache.
-GROUP_CHARS = 1 << 21
+GROUP_CHARS = 1 << 19
 TREE_LEAVES = 1 << 16
 # Above every rank, at any position.
 NO_PAIR = 1 << 62
