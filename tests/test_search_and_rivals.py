@@ -77,3 +77,21 @@ def test_no_products(spark, scratch):
     assert rivals.competing_products(empty).count() == 0
     search_index.build_index(empty, f"{scratch}/none")
     assert search_index.search(spark, f"{scratch}/none", "giày").count() == 0
+
+
+def test_blocks_return_only_the_best_rivals(spark, products, monkeypatch):
+    whole = {tuple(r) for r in rivals.competing_products(_listings(spark, products), 2).collect()}
+    stored = []
+    nearest = rivals._nearest
+
+    def counted(sets, others, k, similarity):
+        found = nearest(sets, others, k, similarity)
+        stored.append((found.groupBy("set_id").count().agg({"count": "max"}).first()[0] or 0, k))
+        return found
+
+    monkeypatch.setattr(rivals, "BLOCK", 40)
+    monkeypatch.setattr(rivals, "RARE", 10)
+    monkeypatch.setattr(rivals, "_nearest", counted)
+    assert {tuple(r) for r in rivals.competing_products(_listings(spark, products), 2).collect()} == whole
+    # A title has at most 6 words, and a word's sets fill at most 3 blocks.
+    assert stored and all(most <= 6 * 3 * k for most, k in stored)
