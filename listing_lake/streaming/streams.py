@@ -14,7 +14,7 @@ writes to a sink that tolerates replays:
   the same table);
 * ``brand_counts_stream``    listings -> rows per brand and crawl day in
   streaming state, with a watermark that drops rows more than two days
-  older than the newest crawl time seen in earlier micro-batches;
+  older than the newest crawl time that had landed before them;
 * ``price_drop_stream``      listings -> per product and batch price
   points, and an append-only log of price-drop alerts.
 
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from listing_lake.functions.dates import utc_date
 from listing_lake.functions.schemas import SILVER_COLUMNS
 from listing_lake.functions.text import brand_key
 from listing_lake.operators.clean import clean_products
@@ -175,58 +176,22 @@ def compact_upsert_log(spark: SparkSession, upsert_log: str, compacted_log: str)
 # Watermarked counts per brand and day.
 
 
-# Groups of one brand and crawl time are split this many ways, so a brand
-# that fills a third of a batch is counted by several tasks.
-BRAND_COUNT_SALT = 16
-
-_COUNT_OUTPUT = StructType(
-    [
-        StructField("brand_key", StringType()),
-        StructField("batch_us", LongType()),
-        StructField("salt", IntegerType()),
-        StructField("rows", LongType()),
-    ]
-)
-_COUNT_STATE = StructType([StructField("rows", LongType())])
-
-
-def _count_unless_late(key, batches, state):
-    """Counts a group's rows unless its crawl time is behind the watermark
-    (rows more than two days older than the newest crawl time seen in
-    earlier micro-batches); forgets the group once the watermark passes it."""
-    import pandas as pd
-
-    brand, batch_us, salt = key[0], int(key[1]), int(key[2])
-    if state.hasTimedOut:
-        state.remove()
-        return
-    arrived = int(sum(len(b) for b in batches))
-    if batch_us // 1000 < state.getCurrentWatermarkMs():
-        return
-    total = int(state.get[0] if state.exists else 0) + arrived
-    state.update((total,))
-    state.setTimeoutTimestamp(batch_us // 1000 + 1)
-    yield pd.DataFrame({"brand_key": [brand], "batch_us": [batch_us], "salt": [salt], "rows": [total]})
-
-
 def brand_counts_stream(
     listings: DataFrame, counts_log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Counts listed rows per brand and crawl time in checkpointed streaming
-    state, with a two-day watermark on the crawl time.  Running totals of
-    the groups that changed are appended to ``counts_log``."""
-    rows = listings.withWatermark("batch_ts", BRAND_COUNT_WATERMARK).where(
-        F.col("product_id").isNotNull()
-    )
-    salt = F.pmod(F.xxhash64("object_name", "slot", "product_id"), F.lit(BRAND_COUNT_SALT))
-    keyed = rows.select(
-        brand_key(F.col("brand_name")).alias("brand_key"),
-        F.unix_micros("batch_ts").alias("batch_us"),
-        salt.cast("int").alias("salt"),
-        "batch_ts",
-    )
-    counts = keyed.groupBy("brand_key", "batch_us", "salt").applyInPandasWithState(
-        _count_unless_late, _COUNT_OUTPUT, _COUNT_STATE, "update", "EventTimeTimeout"
+    """Counts listed rows per brand, crawl time and time of landing in
+    checkpointed streaming state.  Running totals of the groups that changed are
+    appended to ``counts_log``.
+
+    The watermark on the crawl time drops rows behind earlier micro-batches and
+    frees their state.  A micro-batch may hold many landings, so which of its own
+    rows came too late is told by :func:`read_brand_counts`.  The files of one
+    landing belong in one micro-batch, or in two that follow each other.
+    """
+    counts = (
+        listings.withWatermark("batch_ts", f"{BRAND_COUNT_WATERMARK} 1 millisecond")  # rows at the watermark itself count
+        .groupBy(brand_key(F.col("brand_name")).alias("brand_key"), "batch_ts", "landed_at")
+        .agg(F.count("product_id").alias("rows"))
     )
     writer = (
         counts.writeStream.outputMode("update")
@@ -237,14 +202,21 @@ def brand_counts_stream(
 
 
 def read_brand_counts(spark: SparkSession, counts_log: str) -> DataFrame:
-    """Rows per brand and crawl day: the last running total of every group
-    in the log, summed per UTC day."""
-    log = spark.read.parquet(counts_log)
-    last = log.groupBy("brand_key", "batch_us", "salt").agg(F.max("rows").alias("rows"))
-    day = F.date_from_unix_date(F.floor(F.col("batch_us") / F.lit(86_400_000_000)).cast("int"))
-    return last.groupBy("brand_key", day.alias("batch_date")).agg(
-        F.sum("rows").cast("bigint").alias("rows")
+    """Rows per brand and crawl day: the last running total of every group in the
+    log, summed per UTC day, without groups more than two days older than the
+    newest crawl time that had landed before them."""
+    last = spark.read.parquet(counts_log).groupBy("brand_key", "batch_ts", "landed_at").agg(
+        F.max("rows").alias("rows"), F.min("batch_id").alias("batch_id")
+    )
+    earlier = Window.orderBy("arrived", "landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per landing, in order of micro-batches and of landing within them.
+    landings = last.groupBy("landed_at").agg(F.max("batch_ts").alias("newest"), F.min("batch_id").alias("arrived")).select(
+        "landed_at", F.max("newest").over(earlier).alias("seen")
     )
+    late = F.col("batch_ts") < F.col("seen") - F.expr(f"INTERVAL {BRAND_COUNT_WATERMARK}")
+    return last.where(F.col("rows") > 0).join(landings, "landed_at").where(~F.coalesce(late, F.lit(False))).groupBy(
+        "brand_key", utc_date(F.col("batch_ts")).alias("batch_date")
+    ).agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
 # ---------------------------------------------------------------------------

@@ -60,6 +60,23 @@ def test_watermark_drops_batches_two_days_late(spark, scratch):
     assert got == {("acme", 10): 1, ("acme", 20): 1, ("bolt", 20): 1, ("bolt", 19): 1}
 
 
+def test_watermark_holds_between_landings_of_one_micro_batch(spark, scratch):
+    landing, log = f"{scratch}/in", f"{scratch}/counts"
+    hour = lambda n: dt.datetime(2025, 5, 21, n, tzinfo=UTC)
+    nobody = _batch(20, "b", [(None, "Acme", 1.0)], hour(2))  # rows without a product move the watermark too
+    for n, rows in enumerate([
+        _batch(10, "a", [("1", "Acme", 1.0)], hour(1)), nobody, _batch(17, "c", [("1", "Acme", 1.0)], hour(3)),
+        _batch(18, "d", [("1", "Acme", 1.0), ("1", "acme", 1.0)], hour(4)),  # two days late to the second
+    ]):
+        _land(landing, n, rows, LISTING_TYPES)
+    for _ in range(2):
+        query = streams.brand_counts_stream(streams.read_landing(spark, landing, LISTINGS_SCHEMA), log, f"{scratch}/ck")
+        _run(query)
+    assert {r["batch_id"] for r in spark.read.parquet(log).where("rows > 0").collect()} == {0}
+    got = {(r["brand_key"], r["batch_date"].day): r["rows"] for r in streams.read_brand_counts(spark, log).collect()}
+    assert got == {("acme", 10): 1, ("acme", 18): 2}
+
+
 def test_latest_state_ignores_late_older_batches(spark, scratch):
     landing, log, ck = f"{scratch}/in", f"{scratch}/upserts", f"{scratch}/ck"
     batches = [
