@@ -44,6 +44,19 @@ def test_near_duplicates_match_all_pairs(spark, sf001):
     assert all(math.isclose(got[k], want[k]) for k in want)
 
 
+def test_near_duplicates_are_judged_where_they_meet(spark, sf001, monkeypatch):
+    listings = tables.listings(spark, sf001)
+    want = sorted(map(tuple, titles.near_duplicate_listings(listings).collect()))
+    monkeypatch.setattr(titles, "PRODUCTS_AT_ONCE", 2)
+    monkeypatch.setattr(titles, "SETS_AT_ONCE", 5)
+    found = titles.near_duplicate_listings(listings)
+    assert sorted(map(tuple, found.collect())) == want
+    # The last join is that of the words; no pair is stored or joined after it.
+    plan = titles.near_duplicate_listings(listings)._jdf.queryExecution().optimizedPlan().toString()
+    top = plan[:plan.index("Join ")]
+    assert "Aggregate" not in top and "token" in plan[len(top):].splitlines()[0]
+
+
 def test_identity_matches_union_find(spark, sf001):
     listings = tables.listings(spark, sf001)
     rows = listings.where(F.col("product_id").isNotNull()).select(
