@@ -75,16 +75,22 @@ def stored_dates(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
+def _shown(table: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows of the newest loads, numbered as scanned, so that equal rows are
+    dealt to all files alike.  ``newest`` has one row per object and goes to every
+    task, so the history itself stays in place."""
+    return table.where(F.col(DATE).isNotNull()).withColumn("_row", F.monotonically_increasing_id()).join(
+        F.broadcast(newest), ["object_name", "load_id"], "left_semi"
+    )
+
+
 def compact(spark: SparkSession, name: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
     """Rewrites the history so that a date has one file per full
     ``rows_per_file`` rows, and one at least.  Returns whether it had to."""
     stored = view_property(spark, name, VERSION)
     table = spark.table(stored)
     newest = table.where(F.col(DATE).isNull()).groupBy("object_name").agg(F.max("load_id").alias("load_id"))
-    # Numbered as scanned, so that equal rows are dealt to all files alike.
-    shown = table.where(F.col(DATE).isNotNull()).withColumn("_row", F.monotonically_increasing_id()).join(
-        newest, ["object_name", "load_id"], "left_semi"
-    )
+    shown = _shown(table, newest)
     wanted = F.greatest(F.lit(1), F.floor(F.col("rows") / rows_per_file)).cast("int")
     dates = shown.groupBy(DATE).agg(F.count(F.lit(1)).alias("rows")).select(DATE, "rows", wanted.alias("_files"))
     found = stored_dates(spark, name).withColumnsRenamed({"rows": "_rows", "files": "_found"})
@@ -98,7 +104,7 @@ def compact(spark: SparkSession, name: str, rows_per_file: int = ROWS_PER_FILE)
     # have neighbouring numbers and so go to different tasks.
     tasks = max(state[1] or 1, min(state[2] or 1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     place = F.pmod(F.datediff(DATE, F.lit("1970-01-01").cast("date")) * 7919 + F.pmod("_row", "_files"), F.lit(tasks)).cast("int")
-    dealt = shown.join(dates.select(DATE, "_files"), DATE).select(*_COLUMNS, place.alias("_task"))
+    dealt = shown.join(F.broadcast(dates.select(DATE, "_files")), DATE).select(*_COLUMNS, place.alias("_task"))
     ends = _finished(newest, F.col("load_id")).withColumn("_task", F.lit(0))
     target = new_version_name(name)
     dealt.union(ends).repartitionById(tasks, "_task").drop("_task").write.option("maxRecordsPerFile", 0).partitionBy(DATE).saveAsTable(target)

@@ -91,3 +91,16 @@ def test_registered_runs(spark, sf0001):
     dates = runs.run_compact_silver_history(spark, sf0001).collect()
     assert sum(r["rows"] for r in dates) == cleaned_rows(tables.listings(spark, sf0001)).count()
     assert runs.run_expire_table_versions(spark, sf0001).where("published").count() == 1
+
+
+def test_compaction_leaves_the_history_in_place_to_find_newest_loads(spark):
+    loads = "object_name string, load_id string"
+    table = spark.createDataFrame([("a", "1", None), ("a", "2", None)], f"{loads}, ingestion_date date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shown = history_table._shown(table, spark.createDataFrame([("a", "2")], loads))
+        plan = shown._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
