@@ -27,7 +27,7 @@ def real_discounts(listings: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame
     points are put in order.
     """
     asked = cleaned_rows(listings).select(*CURRENT_COLUMNS).where((F.col("price") > 0) & ~F.isnan("price"))
-    points = first_by(asked, ["product_id", "batch_ts"], ORDER_AFTER_BATCH)
+    points = first_by(asked, ["product_id", "batch_ts"], ORDER_AFTER_BATCH, small_groups=True)
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("batch_ts"))
     newest = F.first(F.struct("price", "original_price")).over(newest_first)
     points = points.select("product_id", "batch_ts", F.col("price").alias("asked"), newest.alias("now")).select(

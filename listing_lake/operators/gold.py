@@ -38,4 +38,4 @@ def keyed_fact(listings: DataFrame) -> DataFrame:
     """One row per product and crawl day: the numbers of its first row of that
     day by the order of the current state."""
     rows = cleaned_rows(listings).select(*CURRENT_COLUMNS, utc_date(F.col("batch_ts")).alias("batch_date"))
-    return first_by(rows, ["product_id", "batch_date"]).select("product_id", "batch_date", *FACT_PRODUCT_COLUMNS)
+    return first_by(rows, ["product_id", "batch_date"], small_groups=True).select("product_id", "batch_date", *FACT_PRODUCT_COLUMNS)

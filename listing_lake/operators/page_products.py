@@ -11,7 +11,7 @@ from listing_lake.operators.current import (
     CLEANED_LISTINGS_SQL, ORDER_AFTER_BATCH, ORDER_AFTER_BATCH_SQL, cleaned_rows, first_by,
 )
 from listing_lake.operators.responses import (
-    EXTRACT_LISTING_RECORDS_SQL, LATEST_RESPONSE_PER_PAGE_SQL, document_items, item_fields, latest_documents,
+    EXTRACT_LISTING_RECORDS_SQL, LATEST_RESPONSE_PER_PAGE_SQL, document_items, fields, latest_documents,
 )
 
 
@@ -19,10 +19,14 @@ def _valid(price: str) -> Column:
     return (F.col(price) > 0) & ~F.isnan(price)
 
 
+def _day(time: str) -> Column:
+    return F.unix_date(utc_date(F.col(time))).alias("day")
+
+
 def _batch_prices(listings: DataFrame) -> DataFrame:
     """One price per product and crawl time."""
     rows = cleaned_rows(listings).where(_valid("price"))
-    return first_by(rows, ["product_id", "batch_ts"], ORDER_AFTER_BATCH).select("product_id", "batch_ts", "price")
+    return first_by(rows, ["product_id", "batch_ts"], ORDER_AFTER_BATCH, small_groups=True).select("product_id", "batch_ts", "price")
 
 
 def response_price_drift(pages: DataFrame, listings: DataFrame) -> DataFrame:
@@ -31,23 +35,22 @@ def response_price_drift(pages: DataFrame, listings: DataFrame) -> DataFrame:
     A product's prices are gathered per day on which it was crawled: the last one
     before that day and those of the day.  A crawled price picks from that short
     list, so a product on every page is joined by day and not gathered in one task.
+    The days asked for are put among the prices, which one sort by day then serves.
     """
-    documents = latest_documents(pages.withColumn("_fetch", F.col("fetch_id")), ["_fetch", "fetched_at"])
-    crawled = document_items(documents, ["_fetch", "fetched_at"]).select(
-        F.col("_fetch").alias("fetch_id"), "fetched_at", F.col("_place").cast("int").alias("item_index"), *item_fields()
-    ).where(F.col("product_id").isNotNull() & _valid("price")).select(
-        "fetch_id", "item_index", "product_id", "price", "fetched_at", utc_date(F.col("fetched_at")).alias("day")
+    documents = latest_documents(pages.withColumn("_fetch", F.col("fetch_id")), ["_fetch", "fetched_at"], fields("product_id", "price"))
+    crawled = document_items(documents, ["_fetch", "fetched_at"]).where(F.col("product_id").isNotNull() & _valid("price")).select(
+        F.col("_fetch").alias("fetch_id"), F.col("_place").cast("int").alias("item_index"), "product_id", "price", "fetched_at", _day("fetched_at")
     )
     prices = _batch_prices(listings).select(
-        "product_id", utc_date(F.col("batch_ts")).alias("day"), F.struct("batch_ts", F.col("price").alias("batch_price")).alias("point")
+        "product_id", _day("batch_ts"), F.struct("batch_ts", F.col("price").alias("batch_price")).alias("point")
     )
-    of_day = prices.groupBy("product_id", "day").agg(F.sort_array(F.collect_list("point")).alias("points"))
-    asked = crawled.select("product_id", "day").distinct().withColumn("asked", F.lit(True))
-    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    known = of_day.join(asked, ["product_id", "day"], "full").withColumn(
-        "before", F.last(F.element_at("points", -1), ignorenulls=True).over(earlier)
-    ).where("asked").select(
-        "product_id", "day", F.array_compact(F.concat(F.array("before"), F.coalesce("points", F.array().cast(of_day.schema["points"].dataType)))).alias("points")
+    asked = crawled.select("product_id", "day").distinct()
+    earlier = Window.partitionBy("product_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    known = prices.unionByName(asked, allowMissingColumns=True).repartition("product_id").select(
+        "product_id", "day", "point", F.max("point").over(earlier).alias("before"),
+        F.collect_list("point").over(Window.partitionBy("product_id", "day")).alias("points"),
+    ).where(F.col("point").isNull()).select(
+        "product_id", "day", F.array_compact(F.concat(F.array("before"), F.sort_array("points"))).alias("points")
     )
     return crawled.join(known, ["product_id", "day"]).withColumn("held", F.when(F.size("points") > 0, F.try_element_at(
         F.filter("points", lambda point: point["batch_ts"] <= F.col("fetched_at")), F.lit(-1)))).select(
@@ -63,7 +66,7 @@ def products_listed_together(pages: DataFrame, least: int = 3) -> DataFrame:
     Products on fewer pages can't be in such a pair and are left out before
     pairing, which leaves few of the many products that are listed once.
     """
-    found = document_items(latest_documents(pages, []), ["crawl_id", "page"]).select("crawl_id", "page", *item_fields()[:1])
+    found = document_items(latest_documents(pages, [], fields("product_id")), ["crawl_id", "page"]).drop("_place")
     listed = found.where(F.col("product_id").isNotNull()).distinct()
     number = listed.select("crawl_id", "page").distinct().agg(F.count(F.lit(1)).alias("_n"))
     counts = listed.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)

@@ -68,17 +68,15 @@ def explode_items(pages: DataFrame, keep: list[str]) -> DataFrame:
     ).withColumn("item_index", F.col("item_index").cast("int"))
 
 
-def item_fields(field_map: dict[str, str] = INTENDED_FIELD_MAP) -> list[Column]:
-    """The nine bronze fields of an ``item`` variant, typed by the bronze
-    rules; ``field_map`` gives the JSON path read for each field.  Numbers in
-    text fields come from ``literal`` where the parser may have changed them."""
-    typed = {
-        name: jv.typed(F.try_variant_get(F.col("item"), field_map[name], "variant"), kind)
-        for name, kind in BRONZE_FIELDS
-    }
+def item_fields(item: Column, literal: Column, field_map: dict[str, str] = INTENDED_FIELD_MAP) -> list[Column]:
+    """The bronze fields of an ``item`` variant that ``field_map`` gives a JSON
+    path for, typed by the bronze rules.  Numbers in text fields come from
+    ``literal`` where the parser may have changed them."""
+    kinds = {name: kind for name, kind in BRONZE_FIELDS if name in field_map}
+    typed = {name: jv.typed(F.try_variant_get(item, field_map[name], "variant"), kind) for name, kind in kinds.items()}
     return [
-        (F.coalesce(F.col("literal")[name], typed[name]) if kind == jv.TEXT else typed[name]).alias(name)
-        for name, kind in BRONZE_FIELDS
+        (F.coalesce(literal[name], typed[name]) if kind == jv.TEXT else typed[name]).alias(name)
+        for name, kind in kinds.items()
     ]
 
 
@@ -86,7 +84,7 @@ def with_literals(parsed: DataFrame, field_map: dict[str, str], items: Column |
     """Adds ``_literals``: per item the written numbers of text fields, null
     for bodies without such a number.  Text fields are top-level keys.
     ``items`` is the unpacked data array where the caller has it."""
-    paths = {name: field_map[name] for name, kind in BRONZE_FIELDS if kind == jv.TEXT}
+    paths = {name: field_map[name] for name, kind in BRONZE_FIELDS if kind == jv.TEXT and name in field_map}
     changed = F.exists(_items(F.col("_doc")) if items is None else items, lambda item: F.exists(
         F.array(*[jv.needs_literal(F.try_variant_get(item, path, "variant")) for path in paths.values()]), lambda x: x
     ))
@@ -105,7 +103,9 @@ def extract_records(
     items = with_literals(unpacked, field_map, F.col("_data")).select(
         *keep, "_literals", F.posexplode("_data").alias("item_index", "item")
     ).withColumn("literal", F.get("_literals", F.col("item_index")))
-    return items.select(*keep, F.col("item_index").cast("int").alias("item_index"), *item_fields(field_map))
+    return items.select(
+        *keep, F.col("item_index").cast("int").alias("item_index"), *item_fields(F.col("item"), F.col("literal"), field_map)
+    )
 
 
 def page_counts(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -163,36 +163,48 @@ def crawl_records(
     pages: DataFrame, crawl_id: str, field_map: dict[str, str] = INTENDED_FIELD_MAP
 ) -> DataFrame:
     """Records of one crawl: status 200, parseable, last fetch per page.
-    Each body is parsed once; the newest usable document of every page is
-    kept by an aggregation and its items are extracted from it."""
+    Each body is parsed once; the records of every page's newest usable
+    document are kept by an aggregation."""
     one = pages.where(F.col("crawl_id") == F.lit(crawl_id))
-    items = document_items(latest_documents(one, [], field_map), ["crawl_id"])
-    return items.select(*item_fields(field_map))
+    return document_items(latest_documents(one, [], field_map), []).drop("_place")
 
 
 def latest_documents(pages: DataFrame, keep: list[str], field_map: dict[str, str] = INTENDED_FIELD_MAP) -> DataFrame:
-    """Per (crawl, page) the document of the usable fetch with the largest
-    fetch_id, with its ``keep`` columns.  Each body is parsed once."""
-    usable = with_literals(usable_fetches(pages, ["crawl_id", "page", "fetch_id", *keep]), field_map)
-    page = F.struct(*keep, "_doc", "_literals")
-    return usable.select("crawl_id", "page", "fetch_id", page.alias("_page")).groupBy("crawl_id", "page").agg(
+    """Per (crawl, page) the records of the usable fetch with the largest
+    fetch_id, with its ``keep`` columns.  Each body is parsed once.
+
+    Only the fields of ``field_map`` are taken from the items, and before pages
+    are compared: sorting and shuffling whole documents would take many times
+    the memory.
+    """
+    usable = with_computed(usable_fetches(pages, ["crawl_id", "page", "fetch_id", *keep]), {"_data": _items(F.col("_doc"))})
+    record = lambda item, place: F.struct(*item_fields(item, F.get("_literals", place), field_map))
+    records = with_computed(
+        with_literals(usable, field_map, F.col("_data")), {"_records": F.transform("_data", record)}
+    )
+    page = F.struct(*keep, "_records")
+    return records.select("crawl_id", "page", "fetch_id", page.alias("_page")).groupBy("crawl_id", "page").agg(
         F.max_by("_page", "fetch_id").alias("_page")
     ).select("crawl_id", "page", "_page.*")
 
 
 def document_items(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per item of parsed documents, ready for :func:`item_fields`."""
-    return documents.select(
-        *keep, "_literals", F.posexplode(_items(F.col("_doc"))).alias("_place", "item")
-    ).withColumn("literal", F.get("_literals", F.col("_place")))
+    """One row per record of :func:`latest_documents`, with its ``_place``."""
+    return documents.select(*keep, F.posexplode("_records").alias("_place", "_record")).select(
+        *keep, "_place", "_record.*")
+
+
+def fields(*names: str) -> dict[str, str]:
+    """The JSON paths of some of the bronze fields."""
+    return {name: INTENDED_FIELD_MAP[name] for name in names}
 
 
 def crawl_yield_by_page(pages: DataFrame) -> DataFrame:
     """Per crawled page its distinct products, and those that no earlier page
     of any crawl had.  Crawls are ordered by their first fetch."""
-    documents = latest_documents(pages, ["search_term"])
+    documents = latest_documents(pages, ["search_term"], fields("product_id"))
     starts = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("_start"))
-    found = document_items(documents, ["crawl_id", "page"]).select("crawl_id", "page", *item_fields()[:1])
+    found = document_items(documents, ["crawl_id", "page"]).select("crawl_id", "page", "product_id")
     found = found.where(F.col("product_id").isNotNull()).distinct()
     first = found.join(starts, "crawl_id").groupBy("product_id").agg(
         F.min(F.struct("_start", "crawl_id", "page")).alias("_first")
@@ -284,7 +296,8 @@ def search_term_summary(pages: DataFrame) -> DataFrame:
     found = good.select(
         "term_key", "crawl_id", "page", "_literals", F.posexplode_outer(_items(F.col("_doc"))).alias("_place", "item")
     ).withColumn("literal", F.get("_literals", F.col("_place")))
-    counts = found.select("term_key", "crawl_id", "page", *item_fields()[:1]).groupBy("term_key").agg(
+    product_id = item_fields(F.col("item"), F.col("literal"), fields("product_id"))
+    counts = found.select("term_key", "crawl_id", "page", *product_id).groupBy("term_key").agg(
         F.count_distinct("crawl_id", "page").alias("good_pages"), F.count_distinct("product_id").alias("products")
     )
     return (
@@ -301,8 +314,8 @@ def search_term_summary(pages: DataFrame) -> DataFrame:
 def brand_share_of_search(pages: DataFrame) -> DataFrame:
     """Each brand's share of result slots per search term, over the chosen
     response of every crawled page."""
-    items = document_items(latest_documents(pages, ["search_term"]), ["search_term"])
-    raw = items.select("search_term", *item_fields()).groupBy("search_term", "brand_name").agg(
+    items = document_items(latest_documents(pages, ["search_term"], fields("brand_name")), ["search_term"])
+    raw = items.groupBy("search_term", "brand_name").agg(
         F.count(F.lit(1)).alias("slots")
     )
     slots = with_brand_key(raw).groupBy(text_key(F.col("search_term")).alias("term_key"), "brand_key").agg(

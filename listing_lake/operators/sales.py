@@ -31,7 +31,7 @@ def _priced_sales(listings: DataFrame, priced_on: str) -> DataFrame:
     """Positive sales with the price of the day named by ``priced_on``; those
     without a usable price are left out."""
     rows = cleaned_rows(listings).select(*CURRENT_COLUMNS).withColumn(priced_on, utc_date(F.col("batch_ts")))
-    prices = first_by(rows, ["product_id", priced_on]).select("product_id", priced_on, "price")
+    prices = first_by(rows, ["product_id", priced_on], small_groups=True).select("product_id", priced_on, "price")
     return (
         daily_sales_estimate(listings).where(F.col("sold_since_prev") > 0)
         .join(prices, ["product_id", priced_on])

@@ -28,7 +28,7 @@ from listing_lake.operators.current import (
 def _per_object(listings: DataFrame) -> DataFrame:
     """Each product's first cleaned row by R within each object."""
     rows = cleaned_rows(listings).select(*CURRENT_COLUMNS)
-    return first_by(rows, ["product_id", "object_name"])
+    return first_by(rows, ["product_id", "object_name"], small_groups=True)
 
 
 def _batch_order() -> Window:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listing_lake.operators.clean import clean_products
 from listing_lake.operators.current import first_by, latest_product_state
 from listing_lake.operators.feed import read_lines
-from listing_lake.operators.responses import document_items, item_fields, latest_documents
+from listing_lake.operators.responses import document_items, latest_documents
 
 VALUE_COLUMNS = [
     "name", "brand_name", "price", "original_price", "rating_average", "review_count", "quantity_sold", "available",
@@ -41,9 +41,7 @@ def unified_catalog(listings: DataFrame, feed_lines: DataFrame, pages: DataFrame
     feed = _latest(records.withColumn("seen_at", seen_at), "object_name", "line_no")
 
     documents = latest_documents(pages.withColumn("fetch", F.col("fetch_id")), ["fetch", "fetched_at"])
-    items = document_items(documents, ["fetch", "fetched_at"]).select(
-        F.col("fetched_at").alias("seen_at"), "fetch", F.col("_place").alias("place"), *item_fields()
-    )
+    items = document_items(documents, ["fetch", "fetched_at"]).withColumnsRenamed({"fetched_at": "seen_at", "_place": "place"})
     responses = _latest(items, "fetch", "place")
 
     named = [

@@ -3,9 +3,11 @@ shuffles."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from listing_lake.operators import brands, current, feed, gold
+from listing_lake.operators import brands, current, feed, gold, page_products, responses
 from listing_lake.operators.clean import clean_products
 from listing_lake.plans import jobs
 from listing_lake.sources import tables
@@ -52,6 +54,19 @@ def test_first_row_per_product_aggregates_before_shuffle(spark, sf001):
     assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(product_id")
 
 
+def test_rows_per_product_and_batch_are_shuffled_before_sorting(spark, sf001):
+    pages, listings = tables.api_pages(spark, sf001), tables.listings(spark, sf001)
+    plan = _plan(page_products.response_price_drift(pages, listings))
+    below = re.split(r"Exchange hashpartitioning\(product_id#\d+, batch_ts#\d+", plan)
+    assert len(below) == 2
+    assert "Sort" not in below[1][:below[1].index("FileScan")]
+
+
+def test_pages_are_compared_without_their_documents(spark, sf001):
+    documents = responses.latest_documents(tables.api_pages(spark, sf001), ["fetched_at"])
+    assert "variant" not in documents.schema.simpleString()
+
+
 def test_top_k_per_brand_limits_before_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
