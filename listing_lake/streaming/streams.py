@@ -241,7 +241,7 @@ def price_drop_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = cleaned_rows(batch).select(*CURRENT_COLUMNS)
-        points = first_by(rows, ["product_id", "object_name"])
+        points = first_by(rows, ["product_id", "object_name"], small_groups=True)
         points.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(points_log)
         log = spark.read.parquet(points_log)
         arrived = log.where(F.col("batch_id") == batch_id).select("product_id").distinct()
@@ -267,8 +267,9 @@ def read_price_drops(spark: SparkSession, points_log: str) -> DataFrame:
 
 def _price_drops(log: DataFrame) -> DataFrame:
     """Drops between consecutive price points, placed by crawl time and not by
-    arrival."""
-    points = first_by(log.select(*CURRENT_COLUMNS), ["product_id", "object_name"])
+    arrival.  The log has few rows per product and batch, so one shuffle by product
+    serves every step."""
+    points = first_by(log.select(*CURRENT_COLUMNS).repartition("product_id"), ["product_id", "object_name"])
     w = Window.partitionBy("product_id").orderBy("batch_ts", "object_name")
     old = F.lag("price").over(w)
     pairs = points.select(

@@ -126,6 +126,14 @@ def test_price_drop_of_an_object_in_two_files(spark, scratch):
     assert [r["new_price"] for r in streams.read_price_drops(spark, log).collect()] == [50.0]
 
 
+def test_price_drops_shuffle_the_log_once(spark, scratch):
+    for seq, (day, price) in enumerate([(10, 100.0), (20, 60.0)]):
+        _land(f"{scratch}/points", seq, _batch(day, str(day), [("1", "Acme", price)]), LISTING_TYPES)
+    drops = streams.read_price_drops(spark, f"{scratch}/points")
+    assert [(r["old_price"], r["new_price"]) for r in drops.collect()] == [(100.0, 60.0)]
+    assert drops._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1
+
+
 def test_alerts_are_appended_once_and_stay(spark, scratch):
     landing, log, alerts_log = f"{scratch}/in", f"{scratch}/points", f"{scratch}/alerts"
 
