@@ -37,10 +37,8 @@ from listing_lake.functions.text import brand_key
 from listing_lake.operators.clean import clean_products
 from listing_lake.operators.current import (
     CURRENT_COLUMNS,
-    ORDER_R,
     cleaned_rows,
     first_by,
-    order_key,
 )
 from listing_lake.operators.feed import quarantine_bad_lines, read_lines
 
@@ -135,21 +133,14 @@ def _append_batch(path: str):
     return write
 
 
-_STATE_VALUES = [c for c in CURRENT_COLUMNS if c != "product_id"]
-
-
 def latest_state_stream(
     listings: DataFrame, upsert_log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps the first row by R of every product in streaming state and
     appends the rows that changed in each micro-batch to ``upsert_log``."""
     rows = cleaned_rows(listings).select(*CURRENT_COLUMNS)
-    best = F.min(F.struct(*order_key(rows, ORDER_R), *[F.col(c) for c in _STATE_VALUES]))
-    state = rows.groupBy("product_id").agg(best.alias("_first")).select(
-        "product_id", *[F.col("_first")[c].alias(c) for c in _STATE_VALUES]
-    )
     writer = (
-        state.writeStream.outputMode("update")
+        first_by(rows, ["product_id"]).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batch(upsert_log))
     )
