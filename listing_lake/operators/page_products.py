products_listed_together: send products to be paired, not their pairs

Symptom: The report shuffled a row for nearly every pair of products on a result page, and parsed every response twice, once only to count the pages; tasks that build pairs held far more than the small partitions they read.
Evidence: 10,001 fetches gave 4.9 million shuffled pair rows (58 of 76 MB), although 55 thousand pairs are in the result, and 20,002 fetches were read.
Fix: Each page now sends each product once, with the commoner products beside it, and pairs are counted where their rarer product is, so a product on every page fills no task. The number of pages comes from the same parse, and partitions that grow into pairs are no longer merged by size.
Effect: at 1 GB of input CPU 644 -> 486 s, shuffle 1.19 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 155 MB; at 6 GB of input CPU 2716 -> 1437 s, shuffle 6.46 -> 4.73 GB, spill 3.70 -> 0.00 GB, read 3.18 -> 1.59 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 1611 -> 673 MB; with hot keys, at 1 GB of input CPU 646 -> 490 s, shuffle 1.19 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 503 -> 155 MB.

@@ -64,24 +64,30 @@ def products_listed_together(pages: DataFrame, least: int = 3) -> DataFrame:
     much more often they meet than by chance.
 
     Products on fewer pages can't be in such a pair and are left out before
-    pairing, which leaves few of the many products that are listed once.
+    pairing.  A page sends each of its products once, with those to pair it with,
+    and every pair is counted where its rarer product is: one that is on every
+    page has no more common ones to be paired with.
     """
     found = document_items(latest_documents(pages, [], fields("product_id")), ["crawl_id", "page"]).drop("_place")
     listed = found.where(F.col("product_id").isNotNull()).distinct()
-    number = listed.select("crawl_id", "page").distinct().agg(F.count(F.lit(1)).alias("_n"))
+    number = listed.select("crawl_id", "page").distinct().agg(F.count(F.lit(1)).alias("_all"))
     counts = listed.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    kept = listed.join(counts.select("product_id"), "product_id").groupBy("crawl_id", "page").agg(
-        F.sort_array(F.collect_list("product_id")).alias("products")
+    kept = listed.join(counts, "product_id").groupBy("crawl_id", "page").agg(
+        F.sort_array(F.collect_list(F.struct("n", "product_id"))).alias("products")
     )
-    later = lambda place: F.slice("products", place + 2, F.size("products"))
-    pairs = F.flatten(F.transform("products", lambda a, place: F.transform(later(place), lambda b: F.struct(
-        a.alias("product_a"), b.alias("product_b")))))
-    met = kept.select(F.inline(pairs)).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pages")).where(
-        F.col("pages") >= least)
-    of = lambda name: counts.select(F.col("product_id").alias(f"product_{name}"), F.col("n").alias(f"_{name}"))
-    return met.join(of("a"), "product_a").join(of("b"), "product_b").select(
-        "product_a", "product_b", "pages",
-        (F.col("pages") * F.lit(number.first()[0]) / (F.col("_a") * F.col("_b"))).alias("lift"),
+    commoner = F.slice("products.product_id", F.col("place") + 2, F.size("products"))
+    rarer = kept.select("products", F.posexplode("products").alias("place", "rarer")).select(
+        F.col("rarer.product_id").alias("rarer"), F.col("rarer.n").alias("_rarer"), commoner.alias("commoner"))
+    # Each row grows into many pairs, so small partitions are not to be merged.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (
+        rarer.repartition(partitions, "rarer").select("rarer", "_rarer", F.explode("commoner").alias("commoner"))
+        .groupBy("rarer", "_rarer", "commoner").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least)
+    )
+    other = counts.select(F.col("product_id").alias("commoner"), F.col("n").alias("_commoner"))
+    return met.join(other, "commoner").crossJoin(number).select(
+        F.least("rarer", "commoner").alias("product_a"), F.greatest("rarer", "commoner").alias("product_b"), "pages",
+        (F.col("pages") * F.col("_all") / (F.col("_rarer") * F.col("_commoner"))).alias("lift"),
     )
 
 

@@ -67,6 +67,12 @@ def test_pages_are_compared_without_their_documents(spark, sf001):
     assert "variant" not in documents.schema.simpleString()
 
 
+def test_products_are_sent_to_be_paired_and_not_their_pairs(spark, sf001):
+    plan = _plan(page_products.products_listed_together(tables.api_pages(spark, sf001)))
+    assert re.search(r"Exchange hashpartitioning\(rarer#\d+, \d+\), REPARTITION", plan)
+    assert not re.search(r"Exchange hashpartitioning\((rarer|product_a)#\d+, [^)]*#", plan)
+
+
 def test_top_k_per_brand_limits_before_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -156,3 +156,21 @@ def test_crawl_records_equal_records_of_latest_fetches(spark):
         want = extract_records(latest_pages(one)).drop("fetch_id", "item_index")
         got = crawl_records(pages, crawl)
         assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.collect()))
+
+
+def test_pairs_of_products_on_result_pages(spark):
+    from itertools import combinations
+
+    from listing_lake.operators.page_products import products_listed_together
+
+    # "hot" is on every page with products; "c" and "m" meet too rarely, "x" is listed once.
+    listed = [["hot", "a", "b", "b"], ["b", "hot", "a", None], ["a", "b", "hot", "c"], ["hot", "c", "m"], ["m", "hot", "c", "b"],
+              ["hot", "m", "b", "x"], [], [None]]
+    pages = _pages(spark, [_body([{**ITEM, "id": i} for i in ids], None) for ids in listed])
+    on = {p: {n for n, ids in enumerate(listed) if p in ids} for ids in listed for p in ids if p}
+    want = {(a, b): (len(on[a] & on[b]), len(on[a] & on[b]) * 6 / (len(on[a]) * len(on[b])))
+            for a, b in combinations(sorted(on), 2) if len(on[a] & on[b]) >= 3}
+    assert len(want) == 5
+    for given in (pages, pages.withColumn("fetch_id", pages.fetch_id + 100).union(pages)):
+        got = products_listed_together(given).collect()
+        assert {(r["product_a"], r["product_b"]): (r["pages"], r["lift"]) for r in got} == want and len(got) == 5
