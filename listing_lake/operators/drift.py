batch_value_drift: let the counted values of all batches meet in one shuffle

Symptom: The report shuffled more than four times what it reads from storage: every counted value went to its own batch and to the next one, and again to have the sums of whole cells added.
Evidence: 1.87 million listings (48 MB) were scanned four times and gave 12.9 million shuffled rows, 215 MB.
Fix: Counted values are shuffled once by cell, where a batch meets the next one, and a cell passes on only its totals and its two extreme places. The order of the batches comes from a sum per batch, whose join Spark broadcasts only while it is small.
Effect: at 1 GB of input CPU 706 -> 366 s, shuffle 3.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 479 -> 370 MB; at 6 GB of input CPU 3497 -> 1296 s, shuffle 15.80 -> 2.89 GB, spill 4.10 -> 0.86 GB, read 4.00 -> 2.00 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 1477 -> 944 MB; with hot keys, at 1 GB of input CPU 685 -> 328 s, shuffle 3.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 479 -> 370 MB.

@@ -20,48 +20,67 @@ NUMBER_FIELDS = ("price", "original_price", "available", "rating_average", "revi
 CELLS_PER_FACTOR_E = 64
 
 
-def batch_value_drift(listings: DataFrame) -> DataFrame:
-    """Per object and field with values: their number, the nearest earlier
-    object with values in the field, and the distance between the two."""
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in NUMBER_FIELDS])
-    values = listings.where(F.col("product_id").isNotNull()).select("object_name", "batch_ts", F.inline(fields))
-    counts = values.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("object_name", "field", "value").agg(
-        F.min("batch_ts").alias("batch_ts"), F.count(F.lit(1)).alias("n")
-    )
+def _objects(rows: DataFrame) -> DataFrame:
+    """Per object and field with values: their number and the objects next to it in time."""
+    value = lambda f: F.when(~F.isnan(F.col(f).cast("double")), F.col(f))
+    summed = rows.groupBy("object_name").agg(*[
+        F.struct(F.lit(f).alias("field"), F.min(F.when(value(f).isNotNull(), F.col("batch_ts"))).alias("batch_ts"),
+                 F.count(value(f)).alias("value_count")).alias(f) for f in NUMBER_FIELDS
+    ])
     in_time = Window.partitionBy("field").orderBy("batch_ts", "object_name")
-    objects = counts.groupBy("object_name", "field").agg(
-        F.min("batch_ts").alias("batch_ts"), F.sum("n").alias("value_count")
-    ).select(
+    return summed.select("object_name", F.inline(F.array(*NUMBER_FIELDS))).where(F.col("value_count") > 0).select(
         "object_name", "field", "value_count",
         F.lag("object_name").over(in_time).alias("prev_object"),
         F.lag("value_count").over(in_time).alias("prev_count"),
         F.lead("object_name").over(in_time).alias("next_object"),
+        F.lead("value_count").over(in_time).alias("next_count"),
     )
+
+
+def batch_value_drift(listings: DataFrame) -> DataFrame:
+    """Per object and field with values: their number, the nearest earlier
+    object with values in the field, and the distance between the two.
+
+    Counted values are shuffled by cell, where those of every object meet.  A cell
+    then passes on only its two totals and the values at which the shares within it
+    are furthest apart either way: whatever lies below it moves all of them alike.
+    """
+    rows = listings.where(F.col("product_id").isNotNull())
+    objects = _objects(rows)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in NUMBER_FIELDS])
+    counts = rows.select("object_name", F.inline(fields)).where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(
+        "object_name", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    cell = F.floor(F.signum("value") * F.log1p(F.abs("value")) * CELLS_PER_FACTOR_E)
     # Every count stands for its own object and for the one compared with it.
     nothing = F.lit(0).cast("long")
+    side = lambda judged, own, prev, own_count, prev_count: F.struct(
+        F.col(judged).alias("judged"), own.alias("own"), prev.alias("prev"),
+        F.col(own_count).alias("own_count"), F.col(prev_count).alias("prev_count"))
     sides = F.array(
-        F.struct(F.col("object_name").alias("judged"), F.col("n").alias("own"), nothing.alias("prev")),
-        F.struct(F.col("next_object").alias("judged"), nothing.alias("own"), F.col("n").alias("prev")),
-    )
-    cell = F.floor(F.signum("value") * F.log1p(F.abs("value")) * CELLS_PER_FACTOR_E)
-    both = (
-        counts.join(objects.select("object_name", "field", "next_object"), ["object_name", "field"])
-        .select("field", "value", F.inline(sides)).where(F.col("judged").isNotNull())
-        .groupBy(F.col("judged").alias("object_name"), "field", cell.alias("cell"), "value")
-        .agg(F.sum("own").alias("own"), F.sum("prev").alias("prev"))
+        side("object_name", F.col("n"), nothing, "value_count", "prev_count"),
+        side("next_object", nothing, F.col("n"), "next_count", "value_count"),
     )
-    below = Window.partitionBy("object_name", "field").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = both.groupBy("object_name", "field", "cell").agg(F.sum("own").alias("own"), F.sum("prev").alias("prev")).select(
-        "object_name", "field", "cell",
-        *[F.coalesce(F.sum(side).over(below), nothing).alias(f"{side}_below") for side in ("own", "prev")],
+    both = counts.withColumn("cell", cell).repartition("field", "cell").join(
+        objects.drop("prev_object"), ["object_name", "field"]
+    ).select("field", "cell", "value", F.inline(sides)).where(F.col("judged").isNotNull())
+    up_to = Window.partitionBy("judged", "field", "cell").orderBy("value").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = both.select(
+        "judged", "field", "cell", "own_count", "prev_count",
+        F.sum("own").over(up_to).alias("own"), F.sum("prev").over(up_to).alias("prev"),
     )
-    inside = Window.partitionBy("object_name", "field", "cell").orderBy("value")
-    running = both.join(cells, ["object_name", "field", "cell"]).select(
-        "object_name", "field",
-        *[(F.col(f"{side}_below") + F.sum(side).over(inside)).alias(side) for side in ("own", "prev")],
+    place = F.struct((F.col("own") / F.col("own_count") - F.col("prev") / F.col("prev_count")).alias("gap"), "own", "prev")
+    # The window leaves the rows in the order of these groups.
+    cells = inside.groupBy("judged", "field", "cell").agg(
+        *[F.max(c).alias(c) for c in ("own", "prev", "own_count", "prev_count")],
+        F.min(place).alias("least"), F.max(place).alias("most"),
     )
-    gap = F.abs(F.col("own") / F.col("value_count") - F.col("prev") / F.col("prev_count"))
-    distances = running.join(objects, ["object_name", "field"]).groupBy("object_name", "field").agg(F.max(gap).alias("distance"))
+    below = Window.partitionBy("judged", "field").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda name: F.coalesce(F.sum(name).over(below), nothing).alias(f"{name}_below")
+    gap = lambda at: F.abs((F.col("own_below") + F.col(f"{at}.own")) / F.col("own_count")
+                           - (F.col("prev_below") + F.col(f"{at}.prev")) / F.col("prev_count"))
+    distances = cells.select("*", total("own"), total("prev")).groupBy(F.col("judged").alias("object_name"), "field").agg(
+        F.max(F.greatest(gap("least"), gap("most"))).alias("distance"))
     return objects.join(distances, ["object_name", "field"]).select(
         "object_name", "field", "value_count", "prev_object", "distance"
     )
