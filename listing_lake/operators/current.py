catalog_change_feed: shuffle listings once by product

Symptom: The feed shuffled nearly every listing twice with all its columns, first to pick a product's row per landing day and then to put its days in order.
Evidence: 1.87 million listings (48 MB) gave 413 MB of shuffled data; picking per day before the first shuffle left 1.61 million rows, as most products are listed once a day.
Fix: Listings go to their product in one shuffle, which serves both steps. Products with over a thousandth of all rows, fewer than 1,000 at any size, are reduced to a row per day before, so that one promoted on every page fills no task.
Effect: at 1 GB of input CPU 530 -> 468 s, shuffle 4.73 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.21 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2224 -> 1808 s, shuffle 30.48 -> 8.72 GB, spill 5.21 -> 0.00 GB, read 4.06 -> 7.26 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 973 -> 185 MB; with hot keys, at 1 GB of input CPU 447 -> 452 s, shuffle 3.82 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -203,6 +203,24 @@ COMPARED_COLUMNS = [
 ]
 
 
+# Share of all rows from which a product counts as frequent.  However large the
+# table is, fewer than 1,000 products are.
+FREQUENT_SHARE = 0.001
+
+
+def _rows_by_product(rows: DataFrame, day: str) -> DataFrame:
+    """``rows`` shuffled by product, once for all its days.
+
+    Most products have few rows a day, which are sent as they are.  Frequent ones,
+    such as a promoted product on every page, are first reduced to a row per day.
+    """
+    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    limit = FREQUENT_SHARE * counts.agg(F.sum("n")).scalar()
+    frequent = F.broadcast(counts.where(F.col("n") > limit).select("product_id"))
+    reduced = first_by(rows.join(frequent, "product_id", "left_semi"), ["product_id", day])
+    return rows.join(frequent, "product_id", "left_anti").unionByName(reduced).repartition("product_id")
+
+
 def catalog_changes(listings: DataFrame) -> DataFrame:
     """Products added to the current state, or changed in it, by the rows that
     landed on each UTC day, with the names of the changed fields.
@@ -210,25 +228,28 @@ def catalog_changes(listings: DataFrame) -> DataFrame:
     A product's rows are reduced to its first one by R per landing day before
     its days are put in order.
     """
-    rows = clean_products(
+    rows = _rows_by_product(clean_products(
         listings, utc_date(F.col("batch_ts")), keep=("batch_ts", "object_name", "slot", "landed_at")
-    ).select(utc_date(F.col("landed_at")).alias("change_date"), *CURRENT_COLUMNS)
-    best = F.min(F.struct(*order_key(rows, ORDER_R), *[F.col(c) for c in COMPARED_COLUMNS]))
+    ).select(utc_date(F.col("landed_at")).alias("change_date"), *CURRENT_COLUMNS), "change_date")
+    # As in first_by, columns that rank ascending are read back from their keys.
+    keys = {name: f"_key{i}" for i, (name, desc) in enumerate(ORDER_R) if not desc}
+    best = F.min(F.struct(*order_key(rows, ORDER_R), *[F.col(c) for c in COMPARED_COLUMNS if c not in keys]))
     days = Window.partitionBy("product_id").orderBy("change_date")
-    states = (
-        rows.groupBy("product_id", "change_date").agg(best.alias("_best"))
-        .withColumn("_now", F.min("_best").over(days.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_before", F.lag("_now").over(days))
+    states = rows.groupBy("product_id", "change_date").agg(best.alias("_best")).select(
+        "product_id", "change_date",
+        F.min("_best").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("_now"),
+        F.min("_best").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    now, before = F.col("_now"), F.col("_before")
+    now, before = ({c: F.col(state)[keys.get(c, c)] for c in COMPARED_COLUMNS} for state in ("_now", "_before"))
+    added = F.col("_before").isNull()
     differing = F.array_compact(F.array(*[
-        F.when(before.isNull() | ~now[c].eqNullSafe(before[c]), F.lit(c)) for c in COMPARED_COLUMNS
+        F.when(added | ~now[c].eqNullSafe(before[c]), F.lit(c)) for c in COMPARED_COLUMNS
     ]))
     values = [c for c in CATALOG_COLUMNS if c in COMPARED_COLUMNS]
     return states.select(
         "product_id",
         "change_date",
-        F.when(before.isNull(), "added").otherwise("changed").alias("change_type"),
+        F.when(added, "added").otherwise("changed").alias("change_type"),
         differing.alias("changed_fields"),
         *[now[c].alias(c) for c in values],
     ).where(F.size("changed_fields") > 0)

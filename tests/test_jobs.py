@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.functions.schemas import BRONZE_SCHEMA, LISTINGS_SCHEMA
+from listing_lake.operators import current
 from listing_lake.operators.current import latest_product_state
 from listing_lake.operators.quality import QualityCheckError
 from listing_lake.plans import jobs
@@ -230,3 +231,21 @@ def test_change_feed_appends_each_landing_day_once(spark, scratch):
     assert found(jobs.publish_catalog_changes(first, f"{scratch}/feed")) == added
     for _ in range(2):
         assert found(jobs.publish_catalog_changes(both, f"{scratch}/feed")) == sorted(added + [("3", 2, "added")])
+
+
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_changes_of_frequent_and_other_products(spark, monkeypatch, share):
+    # Listings made up for the test: "hot" fills most slots, "b" lands late, and "c" repeats earlier values.
+    monkeypatch.setattr(current, "FREQUENT_SHARE", share)
+    row = lambda day, landed, slot, product_id, price, rating=4.0: (
+        dt.datetime(2025, 7, day, 8), f"o{day}", dt.datetime(2025, 7, landed, 9), slot, product_id, "n", None, price, price, 1, rating, 1, 1)
+    rows = [row(day, day, slot, "hot", 10.0 * day + slot) for day in (1, 2, 4) for slot in range(30, 0, -1)]
+    rows += [row(2, 2, 31, "b", 5.0), row(1, 5, 31, "b", 9.0), row(1, 1, 32, "c", 7.0), row(2, 2, 32, "c", 7.0),
+             row(4, 4, 32, "c", 7.0, None), row(4, 4, 32, "c", 7.0, None), row(4, 4, 33, None, 1.0), row(4, 4, 34, "", float("nan"))]
+    changes = current.catalog_changes(spark.createDataFrame(rows, LISTINGS_SCHEMA).repartition(5)).collect()
+    assert all(len(r["changed_fields"]) == 8 and r["brand_name"] == "Unknown" for r in changes if r["change_type"] == "added")
+    assert sorted((r["product_id"], r["change_date"].day, str(r["price"]), r["change_type"]) for r in changes) == [
+        ("", 4, "nan", "added"), ("b", 2, "5.0", "added"), ("c", 1, "7.0", "added"), ("c", 4, "7.0", "changed"),
+        ("hot", 1, "11.0", "added"), ("hot", 2, "21.0", "changed"), ("hot", 4, "41.0", "changed")]
+    assert {(r["product_id"], *r["changed_fields"]) for r in changes if r["change_type"] == "changed"} == {
+        ("c", "rating_average"), ("hot", "original_price", "price")}

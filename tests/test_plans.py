@@ -54,6 +54,13 @@ def test_first_row_per_product_aggregates_before_shuffle(spark, sf001):
     assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(product_id")
 
 
+def test_days_of_a_product_are_put_in_order_where_its_rows_meet(spark, sf001):
+    plan = _plan(current.catalog_changes(tables.listings(spark, sf001)))
+    exchange = re.search(r"Exchange hashpartitioning\(([^)]*)", plan[plan.index("Window"):])
+    assert re.fullmatch(r"product_id#\d+, \d+", exchange[1])
+    assert "partial_min" in plan[plan.index("Window"):plan.index(exchange[0])]
+
+
 def test_rows_per_product_and_batch_are_shuffled_before_sorting(spark, sf001):
     pages, listings = tables.api_pages(spark, sf001), tables.listings(spark, sf001)
     plan = _plan(page_products.response_price_drift(pages, listings))
